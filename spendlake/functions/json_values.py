@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How false, zero and the empty containers print. Together with null and "" they mean "not set".
+# How false, zero and the empty containers print.
 _EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 _DECIMAL_TEXT = r"^(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
 _INTEGER_TEXT = r"^[+-]?\d+\z"
@@ -17,7 +17,7 @@ _INTEGER_TEXT = r"^[+-]?\d+\z"
 
 @dataclass(frozen=True)
 class JsonField:
-    """A field's VARIANT type name, null if it is absent, and its text, null if it is not set."""
+    """A field's VARIANT type name, null if it is absent, and its value as text."""
 
     kind: Column
     text: Column
@@ -25,15 +25,17 @@ class JsonField:
     @classmethod
     def of(cls, value: Column) -> "JsonField":
         """Describe a VARIANT value."""
-        kind = F.schema_of_variant(value)
-        text = value.try_cast("string")
-        is_set = F.when(kind == "STRING", text != "").otherwise(~text.isin(*_EMPTY_VALUES))
-        return cls(kind, F.when(is_set, text))
+        return cls(F.schema_of_variant(value), value.try_cast("string"))
 
     def is_string(self) -> Column:
-        """Whether the value was written in quotes."""
+        """Whether the value was written in quotes; null if the field is absent."""
         return self.kind == "STRING"
 
+    def is_set(self) -> Column:
+        """False for a field that is absent, null, false, zero or empty."""
+        filled = F.when(self.is_string(), self.text != "").otherwise(~self.text.isin(*_EMPTY_VALUES))
+        return self.text.isNotNull() & filled
+
     def as_string(self) -> Column:
         """The value if it is a string; else null."""
         return F.when(self.is_string(), self.text)

@@ -1,5 +1,7 @@
 """Dates and times. Times are UTC without a zone, so the session's time zone never matters."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
+def period_number(time: Column, length: timedelta) -> Column:
+    """Which of the consecutive periods of a whole number of seconds the time falls in."""
+    second = (time - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
+    return F.floor(second / int(length.total_seconds()))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 
 from spendlake.functions.labels import DEFAULT_SOURCES
 from spendlake.operators import histograms, overview, sessions
-from spendlake.operators.filters import default_range, from_sources, logged_between
+from spendlake.operators.filters import chosen_range, from_sources, logged_between
 from spendlake.session import run_together
-from spendlake.sources.days import today
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
 
@@ -62,9 +61,7 @@ class Dashboard:
 
         If the range has no data, warn, leave the published frames as they are and return False.
         """
-        if start is None:
-            start, end = default_range(end or today())
-        end = end or start
+        start, end = chosen_range(start, end)
         # Not cached: each frame reads the two to five columns it needs straight from Parquet.
         in_range = requests.where(logged_between(start, end))
         if in_range.isEmpty():

@@ -5,7 +5,7 @@ finished. Whatever goes wrong, `resume` can therefore complete the load from the
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
@@ -17,7 +17,7 @@ from spendlake.operators import cleaning
 from spendlake.session import run_together
 from spendlake.sources.days import day_range, days_of, logged_on, yesterday
 from spendlake.sources.lake import DayStatus, Lake
-from spendlake.sources.scratch import cached
+from spendlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,8 @@ def ingest(
     reports = []
     for chunk in batched(found, days_per_commit):
         text = lines.where(logged_on(chunk)) if keep_line_ids else lake.raw.read(chunk)
-        reports += _clean_and_publish(lake, text, attempt, strict)
+        with cleaning.staged_lines(text) as checked:
+            reports += publish(lake, checked, attempt, strict)
     return reports
 
 
@@ -87,7 +88,8 @@ def resume(
     attempt = lake.progress.next_attempt()
     reports = []
     for chunk in batched(pending, days_per_commit):
-        reports += _clean_and_publish(lake, lake.raw.read(chunk), attempt, strict)
+        with cleaning.staged_lines(lake.raw.read(chunk)) as checked:
+            reports += publish(lake, checked, attempt, strict)
     return reports
 
 
@@ -106,17 +108,22 @@ def latest_runs(lines: DataFrame) -> DataFrame:
     return lines.groupBy("log_date").agg(F.max("run_id").alias("run_id"))
 
 
-def backfill(lake: Lake, lines: DataFrame, start: date, end: date) -> BackfillReport:
-    """Load, from `lines`, just those days of a range for which the clean store has no row."""
-    present = days_of(lake.clean.read(start, end))
+def backfill(
+    lake: Lake, read_lines: Callable[[list[date]], DataFrame], start: date, end: date
+) -> BackfillReport:
+    """Load just those days of a range for which the lake has no request.
+
+    `read_lines` is given these days and returns whatever lines there are for them.
+    """
+    present = days_of(lake.requests(start, end))
     gaps = sorted(set(day_range(start, end)) - set(present))
-    filled = [report.log_date for report in ingest(lake, lines, gaps) if report.clean_rows]
+    filled = [day.log_date for day in ingest(lake, read_lines(gaps), gaps) if day.clean_rows]
     return BackfillReport(present, filled, sorted(set(gaps) - set(filled)))
 
 
 def quarantine(lake: Lake, lines: DataFrame) -> None:
     """Check lines without loading them, and replace their days in the quarantine."""
-    with cached(cleaning.bad_lines(cleaning.check_lines(lines))) as bad:
+    with staged(cleaning.bad_lines(cleaning.check_lines(lines))) as bad:
         lake.quarantine.replace_days(bad, days_of(lines))
 
 
@@ -128,7 +135,7 @@ def archive(lake: Lake, lines: DataFrame, days: list[date], attempt: int) -> Non
 
 
 def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False) -> list[DayReport]:
-    """Replace the clean and quarantined rows of every day among the cached, `checked` lines."""
+    """Replace the clean and quarantined rows of every day among the staged lines."""
     reports = []
     for day in sorted(cleaning.line_counts(checked, "log_date").collect()):
         failed = strict and day.bad_lines > 0
@@ -143,7 +150,7 @@ def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False)
     run_together(
         lake.spark,
         [
-            lambda: lake.clean.replace_days(cleaning.valid_records(checked), loaded),
+            lambda: lake.replace_requests(cleaning.valid_records(checked), loaded),
             lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), every_day),
         ],
     )
@@ -156,8 +163,3 @@ def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False)
             vars(report),
         )
     return reports
-
-
-def _clean_and_publish(lake: Lake, lines: DataFrame, attempt: int, strict: bool) -> list[DayReport]:
-    with cached(cleaning.for_storage(cleaning.check_lines(lines))) as checked:
-        return publish(lake, checked, attempt, strict)

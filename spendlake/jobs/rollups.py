@@ -8,40 +8,55 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.measures import total
 from spendlake.operators import sketches
+from spendlake.session import run_together
 from spendlake.sources.days import days_of, logged_on
+from spendlake.sources.lake import Lake
 from spendlake.sources.scratch import materialize
 from spendlake.sources.versioned_table import VersionedTable
 
 
+class ChangedDayError(ValueError):
+    """A day that the session table already counts was offered again with other requests."""
+
+
 class SessionTable:
     """One row per session with its turns, cost, tokens and times over all days applied so far."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path)
 
-    def applied_days(self) -> set[date]:
-        """The days whose requests the table counts."""
-        return set(map(date.fromisoformat, self.table.notes().get("applied_days", [])))
-
-    def apply(self, requests: DataFrame) -> list[date]:
+    def apply(self, requests: DataFrame, days: Iterable[date] = ()) -> list[date]:
         """Merge in whole days of requests, skip those applied before, and return the new days.
 
-        Only the sessions that the new days begin or continue are written.
+        Only the sessions that the new days begin or continue are written. A day cannot be taken out
+        again, so one that has changed raises `ChangedDayError` and calls for a `rebuild`. Naming
+        the `days` also reveals one that has lost all its requests.
         """
-        applied = self.applied_days()
-        new_days = sorted(set(days_of(requests)) - applied)
+        applied, offered = self.table.notes().get("applied_days", {}), _checksums(requests)
+        repeated = applied.keys() & {*offered, *(day.isoformat() for day in days)}
+        changed = sorted(day for day in repeated if offered.get(day) != applied[day])
+        if changed:
+            raise ChangedDayError(f"applied before with other requests: {', '.join(changed)}")
+        new_days = sorted(map(date.fromisoformat, offered.keys() - applied))
         if self.table.exists() and not new_days:
             return []
 
         changes = _sum_sessions(requests.where(logged_on(new_days)).select(*_as_session()))
         if self.table.exists():
-            changes = materialize(changes)
             continued = self.read().join(changes, "session_id", "left_semi")
             changes = _sum_sessions(continued.unionByName(changes))
-        days = sorted(day.isoformat() for day in applied.union(new_days))
-        self.table.upsert(changes, ["session_id"], applied_days=days)
+        self.table.upsert(changes, ["session_id"], applied_days=applied | offered)
         return new_days
 
+    def rebuild(self, requests: DataFrame) -> None:
+        """Replace the table with one that counts exactly these requests."""
+        sessions = _sum_sessions(requests.select(*_as_session()))
+        self.table.replace(sessions, applied_days=_checksums(requests))
+
+    def applied_days(self) -> list[date]:
+        """The days whose requests the table counts, in order."""
+        return sorted(map(date.fromisoformat, self.table.notes().get("applied_days", {})))
+
     def read(self) -> DataFrame:
         """The sessions."""
         return self.table.read()
@@ -60,6 +75,11 @@ def _as_session() -> list[Column]:
     ]
 
 
+def _checksums(requests: DataFrame) -> dict[str, int]:
+    sums = requests.groupBy("log_date").agg(F.sum(F.hash(*_as_session())))
+    return {day.isoformat(): checksum for day, checksum in sums.collect()}
+
+
 def _sum_sessions(parts: DataFrame) -> DataFrame:
     return parts.groupBy("session_id").agg(
         *(total(name).alias(name) for name in ("turns", "cost_usd", "total_tokens")),
@@ -110,6 +130,27 @@ class DailyUniques:
         return sketches.view_uniques(views, self.table.read())
 
 
+def refresh_all(lake: Lake, days: list[date]) -> None:
+    """Bring the lake's `sessions`, `daily_rollup` and `daily_uniques` up to date with `days`."""
+    requests = lake.requests_of(days)
+    sessions = SessionTable(lake.spark, lake.path("sessions"))
+
+    def refresh_sessions() -> None:
+        try:
+            sessions.apply(requests, days)
+        except ChangedDayError:
+            sessions.rebuild(lake.requests_of([*sessions.applied_days(), *days]))
+
+    run_together(
+        lake.spark,
+        [
+            refresh_sessions,
+            lambda: DailyRollup(lake.spark, lake.path("daily_rollup")).refresh(requests, days),
+            lambda: DailyUniques(lake.spark, lake.path("daily_uniques")).refresh(requests, days),
+        ],
+    )
+
+
 def _replace_days(table: VersionedTable, summary: DataFrame, days: Iterable[date]) -> None:
     replaced = logged_on(days)
     rows = summary.where(replaced)

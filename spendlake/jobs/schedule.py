@@ -11,7 +11,7 @@ from spendlake.operators import cleaning
 from spendlake.sources.days import days_of
 from spendlake.sources.lake import Lake
 from spendlake.sources.raw_archive import RawArchive
-from spendlake.sources.scratch import cached, materialize
+from spendlake.sources.scratch import materialize
 from spendlake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def process_runs(lake: Lake, runs: DataFrame, lines: DataFrame) -> None:
 
     attempt = lake.progress.next_attempt()
     ingest.archive(lake, payloads.join(standing, file_keys), days_of(loaded), attempt)
-    with cached(cleaning.for_storage(cleaning.check_lines(payloads))) as checked:
+    with cleaning.staged_lines(payloads) as checked:
         ingest.publish(lake, checked.join(standing, file_keys), attempt)
         entries = planned.join(cleaning.line_counts(checked, "run_id"), "run_id", "left")
         run_log(lake).upsert(entries.fillna(0), ["run_id"])

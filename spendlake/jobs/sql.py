@@ -10,6 +10,6 @@ def run_sql(lake: Lake, statement: str) -> DataFrame:
 
     Both have `log_date` as a column, and a condition on it skips the other days' folders.
     """
-    lake.clean.read().createOrReplaceTempView("clean_requests")
+    lake.requests().createOrReplaceTempView("clean_requests")
     lake.quarantine.read().createOrReplaceTempView("quarantined_lines")
     return lake.spark.sql(statement)

@@ -4,92 +4,54 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from spendlake.functions.measures import total
 from spendlake.functions.times import month_start
-from spendlake.sources.day_table import DayTable
 from spendlake.sources.days import logged_on
-from spendlake.sources.files import Folder
-from spendlake.sources.tables import STRICT_READ, empty_table
-
-HOT, COOL = "hot", "cool"
+from spendlake.sources.lake import Lake
 
 
 class IncompleteCopyError(RuntimeError):
     """The cool tier does not hold what the hot tier holds, so no day was dropped."""
 
 
-class TieredStore:
-    """A hot tier with a folder per day and a cool tier with a `log_month=` folder per month.
+def archive_before(lake: Lake, cutoff: date) -> list[date]:
+    """Move the hot days before `cutoff` to the cool tier and return them.
 
-    A day that both hold, because it was loaded again or a move was interrupted, counts as hot.
+    Days are dropped from the hot tier only once the written months have been read back and hold as
+    many rows for each day. `lake.clean.unused_folders()` then lists what may be deleted.
     """
-
-    def __init__(self, hot: DayTable, cool_path: str):
-        self.hot = hot
-        self.cool = Folder(hot.spark, cool_path)
-
-    def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
-        """The rows logged from `start` through `end`, with the `tier` that holds each."""
-        first, last = F.lit(start.isoformat()).cast("date"), F.lit(end.isoformat()).cast("date")
-        cool = self._read_cool().where(
-            F.col("log_month").between(month_start(first), last)
-            & F.col("log_date").between(first, last)
-            & ~logged_on(self.hot.days())
-        )
-        hot = self.hot.read(start, end).withColumn("tier", F.lit(HOT))
-        return hot.unionByName(cool.drop("log_month").withColumn("tier", F.lit(COOL)))
-
-    def archive_before(self, cutoff: date) -> list[date]:
-        """Move the hot days before `cutoff` to the cool tier and return them.
-
-        Days are dropped from the hot tier only once the written months have been read back and
-        hold as many rows for each day. `hot.unused_folders()` then lists what may be deleted.
-        """
-        days = [day for day in self.hot.days() if day < cutoff]
-        if not days:
-            return []
-        moving = self.hot.read_days(days).withColumn("log_month", month_start("log_date"))
-        in_months = F.col("log_month").isin(sorted({day.replace(day=1) for day in days}))
-        staying = self._read_cool().where(in_months & ~logged_on(days))
-        (
-            moving.unionByName(staying)
-            .hint("rebalance", "log_month")
-            # Sorted by day, a month's row groups can be skipped by a read of a few days.
-            .sortWithinPartitions("log_month", "log_date")
-            .write.partitionBy("log_month")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.cool.path, mode="overwrite")
+    days = [day for day in lake.clean.days() if day < cutoff]
+    if not days:
+        return []
+    moving = lake.clean.read_days(days)
+    expected = _rows_per_day(moving)
+    lake.cool.replace_days(moving, expected)
+    lake.cool.drop_days(day for day in days if day not in expected)
+
+    found = _rows_per_day(lake.cool.read_days(days))
+    wrong = [day.isoformat() for day in days if found.get(day) != expected.get(day)]
+    if wrong:
+        raise IncompleteCopyError(f"row counts differ for {', '.join(wrong)}")
+    lake.clean.drop_days(days)
+    return days
+
+
+def inventory(lake: Lake) -> DataFrame:
+    """Days, rows, tokens and cost of each hot day and each cool month."""
+    is_hot = logged_on(lake.clean.days())
+    tier = F.when(is_hot, "hot").otherwise("cool")
+    period = F.when(is_hot, F.col("log_date")).otherwise(month_start("log_date"))
+    return (
+        lake.requests()
+        .groupBy(tier.alias("tier"), period.alias("period_start"))
+        .agg(
+            F.count_distinct("log_date").alias("day_count"),
+            F.count("*").alias("row_count"),
+            total("total_tokens").alias("total_tokens"),
+            total("cost_usd").alias("cost_usd"),
         )
-
-        expected = _rows_per_day(moving)
-        found = _rows_per_day(self._read_cool().where(in_months & logged_on(days)))
-        if found != expected:
-            wrong = sorted(day for day in days if found.get(day) != expected.get(day))
-            raise IncompleteCopyError(f"row counts differ for {', '.join(map(str, wrong))}")
-        self.hot.drop_days(days)
-        return days
-
-    def inventory(self) -> DataFrame:
-        """Days, rows, tokens and cost of each hot day and each cool month."""
-        period = F.when(F.col("tier") == HOT, F.col("log_date")).otherwise(month_start("log_date"))
-        return (
-            self.read()
-            .groupBy("tier", period.alias("period_start"))
-            .agg(
-                F.count_distinct("log_date").alias("day_count"),
-                F.count("*").alias("row_count"),
-                total("total_tokens").alias("total_tokens"),
-                total("cost_usd").alias("cost_usd"),
-            )
-        )
-
-    def _read_cool(self) -> DataFrame:
-        columns = StructType([*self.hot.schema, StructField("log_month", DateType())])
-        if not self.cool.glob("log_month=*"):
-            return empty_table(self.hot.spark, columns)
-        return self.hot.spark.read.schema(columns).options(**STRICT_READ).parquet(self.cool.path)
+    )
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:

@@ -4,6 +4,9 @@ A line is blank, a valid record or bad. A bad line gets the names of its offendi
 failing the load. Everything happens row by row in the JVM, without a shuffle.
 """
 
+from contextlib import AbstractContextManager
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from spendlake import schema
 from spendlake.functions import labels, times
 from spendlake.functions.json_values import JsonField, seal_is_intact, sealed_json
 from spendlake.functions.messages import MESSAGES, user_message_count
+from spendlake.sources.scratch import staged
 
 BLANK, BAD, VALID = "blank", "bad", "valid"
 
@@ -26,6 +30,7 @@ _TYPED_FIELDS = {
     **dict.fromkeys(_TOKEN_FIELDS, JsonField.as_long),
 }
 _SCALAR_FIELDS = (*_TYPED_FIELDS, "startTime", "endTime", "cache_hit")
+_MESSAGES_PATH = f"$[0].{MESSAGES}"
 
 
 def with_json(lines: DataFrame) -> DataFrame:
@@ -43,18 +48,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Adds `status`, `reasons` for bad lines and, for valid records, the columns of a clean request
     together with `start_text` and `tags` as they were written.
     """
-    fields = {
-        name: JsonField(F.col(f"_{name}_kind"), F.col(f"_{name}_text")) for name in _SCALAR_FIELDS
-    }
-    values = {name: read(fields[name]) for name, read in _TYPED_FIELDS.items()}
-    status = F.when(F.col("_blank"), BLANK).when(F.col("reasons") == "", VALID).otherwise(BAD)
-    return (
-        _with_fields(lines)
-        .withColumn("reasons", _reasons(fields, values))
-        .select(*lines.columns, status.alias("status"), "reasons", *_request(fields, values))
-        .withColumn("model", labels.model_name("model_full"))
-        .withColumn("duration_s", times.seconds_between(F.col("start_time"), F.col("end_time")))
-    )
+    checked = with_json(lines)
+    *steps, results = _checking_steps()
+    for columns in (*steps, results):
+        checked = checked.withColumns(columns)
+    # Catalyst pushes a later filter through projections by copying the parse into each of its
+    # conditions. It cannot push one through a generator.
+    return checked.select(*lines.columns, F.inline(F.array(F.struct(*results))))
 
 
 def valid_records(checked: DataFrame) -> DataFrame:
@@ -72,10 +72,11 @@ def clean_requests(lines: DataFrame) -> DataFrame:
     return valid_records(check_lines(lines)).select(*schema.REQUESTS.names)
 
 
-def for_storage(checked: DataFrame) -> DataFrame:
-    """Shed what no store needs, above all the text of good lines, before rows are cached."""
+def staged_lines(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """`check_lines`, computed once for several writes. Only bad lines keep their text."""
     kept_text = F.when(F.col("status") == BAD, F.col("line_text"))
-    return checked.withColumn("line_text", kept_text).drop("start_text", "tags")
+    checked = check_lines(lines).withColumn("line_text", kept_text)
+    return staged(checked.drop("start_text", "tags"))
 
 
 def line_counts(checked: DataFrame, *keys: str) -> DataFrame:
@@ -89,63 +90,64 @@ def line_counts(checked: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Parse each line once and take out the little that is needed of it."""
+@cache
+def _checking_steps() -> list[dict[str, Column]]:
+    """The columns to add to `with_json`, step by step, so that each is computed once per line."""
     scalars = ", ".join(f"`{name}` variant" for name in _SCALAR_FIELDS)
-    record = F.try_variant_get("json", "$[0]", f"struct<{scalars}, request_tags array<variant>>")
-    # Elements that are not objects become null.
-    messages = F.try_variant_get("json", f"$[0].{MESSAGES}", "array<struct<role string>>")
-    parsed = with_json(lines).withColumns({"record": record, "messages": messages})
-
-    not_a_list = JsonField.of(F.try_variant_get("json", f"$[0].{MESSAGES}", "variant"))
-    string_tags = F.filter("record.request_tags", lambda tag: F.schema_of_variant(tag) == "STRING")
-    extracts = [
-        F.col("line_text").rlike(r"^[ \t]*\z").alias("_blank"),
-        F.col("is_json").alias("_is_json"),
-        F.col("record").isNotNull().alias("_is_object"),
-        F.coalesce(F.exists("messages", F.isnull), not_a_list.text.isNotNull()).alias("_bad_list"),
-        F.col("messages.role").alias("_roles"),
-        string_tags.cast("array<string>").alias("_tags"),
-    ]
+    extracts = {
+        "record": F.try_variant_get("json", "$[0]", f"{scalars}, request_tags array<variant>"),
+        # Only the roles are copied. Elements that are not objects become null.
+        "messages": F.try_variant_get("json", _MESSAGES_PATH, "array<struct<role string>>"),
+    }
+    # `json` is used up early, as every later step would copy it along.
+    no_list = JsonField.of(F.try_variant_get("json", _MESSAGES_PATH, "variant"))
+    fields, descriptions = {}, {"messages_are_no_list": F.isnull("messages") & no_list.is_set()}
     for name in _SCALAR_FIELDS:
-        field = JsonField.of(F.col(f"record.{name}"))
-        extracts += [field.kind.alias(f"_{name}_kind"), field.text.alias(f"_{name}_text")]
-    # Catalyst pushes a later filter through a projection by copying the parse into every one of its
-    # conditions. It cannot push one through a generator.
-    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*extracts))))
+        described = JsonField.of(F.col(f"record.{name}"))
+        descriptions |= {f"{name}_kind": described.kind, f"{name}_text": described.text}
+        fields[name] = JsonField(F.col(f"{name}_kind"), F.col(f"{name}_text"))
+    values = {f"{name}_value": read(fields[name]) for name, read in _TYPED_FIELDS.items()}
+    values |= _times_and_tags(fields)
+    return [extracts, descriptions, values, {"reasons": _reasons(fields)}, _results(fields)]
+
+
+def _times_and_tags(fields: dict[str, JsonField]) -> dict[str, Column]:
+    string_tags = F.filter("record.request_tags", lambda tag: JsonField.of(tag).is_string())
+    return {
+        "request_date": times.leading_date(fields["startTime"].text),
+        "start_time": times.utc_time(fields["startTime"].text),
+        "end_time": times.utc_time(fields["endTime"].text),
+        "tags": string_tags.cast("array<string>"),
+    }
 
 
-def _reasons(fields: dict[str, JsonField], values: dict[str, Column]) -> Column:
-    offends = {name: fields[name].text.isNotNull() & values[name].isNull() for name in values}
+def _reasons(fields: dict[str, JsonField]) -> Column:
+    offends = {name: F.isnull(f"{name}_value") & fields[name].is_set() for name in _TYPED_FIELDS}
     start = fields["startTime"]
-    undated = start.text.isNotNull() & times.leading_date(start.text).isNull()
-    offends["startTime"] = ~start.is_string() | undated
-    offends["messages"] = F.col("_bad_list")
+    offends["startTime"] = ~start.is_string() | (F.isnull("request_date") & start.is_set())
+    offends["messages"] = F.col("messages_are_no_list") | F.exists("messages", F.isnull)
     offenders = F.concat_ws(",", *(F.when(offence, name) for name, offence in offends.items()))
-    return (
-        F.when(~F.col("_is_json"), "json")
-        .when(~F.col("_is_object"), "not_object")
-        .otherwise(offenders)
-    )
-
-
-def _request(fields: dict[str, JsonField], values: dict[str, Column]) -> list[Column]:
-    start_text = fields["startTime"].text
-    spend = F.coalesce(values["spend"], F.lit(0.0))
-    cache_hit = F.coalesce(fields["cache_hit"].text.rlike(r"(?i)^true\z"), F.lit(False))
-    return [
-        labels.or_empty(values["request_id"]).alias("request_id"),
-        times.leading_date(start_text).alias("request_date"),
-        labels.or_empty(values["session_id"]).alias("session_id"),
-        labels.or_unknown(values["user"]).alias("user_name"),
-        labels.or_unknown(values["model"]).alias("model_full"),
-        F.nanvl(spend, F.lit(None)).alias("cost_usd"),
-        *(F.coalesce(values[name], F.lit(0)).alias(name) for name in _TOKEN_FIELDS),
-        user_message_count(F.col("_roles")).alias("user_message_count"),
-        labels.source_app("_tags").alias("source_app"),
-        cache_hit.alias("cache_hit"),
-        times.utc_time(start_text).alias("start_time"),
-        times.utc_time(fields["endTime"].text).alias("end_time"),
-        labels.or_empty(start_text).alias("start_text"),
-        F.col("_tags").alias("tags"),
-    ]
+    unusable = F.when(~F.col("is_json"), "json").when(F.isnull("record"), "not_object")
+    return unusable.otherwise(offenders)
+
+
+def _results(fields: dict[str, JsonField]) -> dict[str, Column]:
+    blank = F.col("line_text").rlike(r"^[ \t]*\z")
+    model_full = labels.or_unknown("model_value")
+    finished = ("reasons", "request_date", "start_time", "end_time", "tags")
+    return {
+        "status": F.when(F.col("reasons") == "", VALID).when(blank, BLANK).otherwise(BAD),
+        "request_id": labels.or_empty("request_id_value"),
+        "session_id": labels.or_empty("session_id_value"),
+        "user_name": labels.or_unknown("user_value"),
+        "model": labels.model_name(model_full),
+        "model_full": model_full,
+        "cost_usd": F.nanvl(F.coalesce("spend_value", F.lit(0.0)), F.lit(None)),
+        **{name: F.coalesce(f"{name}_value", F.lit(0)) for name in _TOKEN_FIELDS},
+        "user_message_count": user_message_count(F.col("messages.role")),
+        "source_app": labels.source_app("tags"),
+        "cache_hit": fields["cache_hit"].text.rlike(r"(?i)^true\z").eqNullSafe(True),
+        "duration_s": times.seconds_between(F.col("start_time"), F.col("end_time")),
+        "start_text": labels.or_empty(fields["startTime"].text),
+        **{name: F.col(name) for name in finished},
+    }

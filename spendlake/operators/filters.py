@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlake.sources import days
+
 DEFAULT_RANGE_DAYS = 30
 
 
@@ -14,9 +16,14 @@ def default_range(today: date) -> tuple[date, date]:
     return today - timedelta(days=DEFAULT_RANGE_DAYS), today
 
 
-def logged_between(start: date, end: date | None = None) -> Column:
-    """Rows from the files of `start` through `end`, or of `start` alone."""
-    return F.col("log_date").between(start, end or start)
+def chosen_range(start: date | None, end: date | None) -> tuple[date, date]:
+    """The range that a visitor means: a start alone is one day, and no start the default range."""
+    return (start, end or start) if start else default_range(end or days.today())
+
+
+def logged_between(start: date, end: date) -> Column:
+    """Rows from the files of `start` through `end`."""
+    return F.col("log_date").between(start, end)
 
 
 def from_sources(sources: Sequence[str]) -> Column:

@@ -1,6 +1,8 @@
 """Giving every row the size of its group, when one group may hold much of the table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ def with_group_size(
     """
     keys = list(keys)
     size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(*keys).agg(size.alias(name))
+    # Catalyst would infer this filter for only some uses of the sizes, and then count twice.
+    keyed = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    sizes = keyed.groupBy(*keys).agg(size.alias(name))
     largest = F.broadcast(sizes.orderBy(F.desc(name), *keys).limit(LARGEST_GROUPS))
     in_largest = rows.join(largest, keys)
     in_others = rows.join(largest, keys, "left_anti").join(sizes, keys)

@@ -1,78 +1,101 @@
 """The gateway's load and speed: percentiles, requests in flight and the weekly rhythm."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import measured_duration, total
-from spendlake.operators.ordered import scan_in_order
+from spendlake.functions.times import period_number
+from spendlake.operators.summaries import whole_summary
 from spendlake.sources.scratch import materialize
 
 PERCENTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 
+# Bins are a millisecond wide for short durations and a thousandth of the duration for long ones.
+_BINS_PER_LOG_UNIT = 1000
+
 
 def latency_percentiles(requests: DataFrame) -> DataFrame:
     """Exact, interpolated response time percentiles per model, for cache hits and misses apart.
 
-    Spark's own exact `percentile` holds all of a group's values in one task. Here the distinct
-    durations are ranked in slices, and only the two neighbours of each percentile are kept.
+    Spark's own exact `percentile` holds all of a group's values in one task. Here a first scan
+    counts durations in fine bins, and a second one ranks only the distinct durations of the few
+    bins that hold a wanted rank. Neither shuffles the requests.
     """
     keys = ["model", "cache_hit"]
-    counts = requests.where(F.col("duration_s") >= 0).groupBy(*keys, "duration_s").count()
-    ranked = scan_in_order(
-        materialize(counts),
-        keys,
-        ["duration_s"],
-        running={"through": F.col("count")},
-        totals={"requests": F.col("count")},
+    bin_number = F.floor(F.log1p("duration_s") * _BINS_PER_LOG_UNIT).alias("bin")
+    timed = requests.where(F.col("duration_s") >= 0).select(*keys, "duration_s", bin_number)
+    fractions = {**PERCENTILES, "max_s": 1.0}
+    positions = {name: (F.col("requests") - 1) * part for name, part in fractions.items()}
+
+    group = Window.partitionBy(*keys)
+    bins = timed.groupBy(*keys, "bin").count()
+    bins = bins.withColumns(
+        {
+            "requests": F.sum("count").over(group),
+            "before": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
+        }
+    )
+    is_wanted = F.exists(
+        F.array(*positions.values()),
+        lambda place: (place > F.col("before") - 1) & (place < F.col("before") + F.col("count")),
+    )
+    wanted = materialize(bins.where(is_wanted).drop("count"))
+
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("duration_s")
+    ranked = (
+        timed.join(wanted, [*keys, "bin"])
+        .groupBy(*wanted.columns, "duration_s")
+        .count()
+        .withColumn("through", F.col("before") + F.sum("count").over(in_bin))
     )
 
-    def duration_at(position: Column) -> Column:
-        return F.min(F.when(F.col("through") > position, F.col("duration_s")))
+    def duration_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("through") > rank, F.col("duration_s")))
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("requests") - 1) * fraction
+    def interpolated(position: Column) -> Column:
         below, above = duration_at(F.floor(position)), duration_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys, "requests").agg(
-        *(percentile(fraction).alias(name) for name, fraction in PERCENTILES.items()),
-        F.max("duration_s").alias("max_s"),
-    )
+    figures = [interpolated(position).alias(name) for name, position in positions.items()]
+    return ranked.groupBy(*keys, "requests").agg(*figures)
 
 
 def peak_concurrency(requests: DataFrame) -> DataFrame:
     """Each day's greatest number of requests in flight, and when it was first reached.
 
-    Starts count one up and ends one down, so the running sum over time is the number in flight. An
-    event at midnight catches a peak that the day inherits from the day before.
+    Starts count one up and ends one down, so the running sum over time is the number in flight. It
+    is taken within each minute, which has only so many instants, and then over the minutes. An event
+    at midnight catches a peak that the day inherits from the day before.
     """
 
     def event(instant: Column, change: int) -> Column:
         return F.struct(instant.alias("instant"), F.lit(change).alias("change"))
 
+    def highest(level: Column) -> list[Column]:
+        earliest = F.min_by("instant", F.struct(-level, "instant"))
+        return [F.max(level).alias("level"), earliest.alias("instant")]
+
     start, end = F.col("start_time"), F.col("end_time")
     midnight = start.cast("date").cast("timestamp_ntz")
-    events = F.inline(F.array(event(start, 1), event(end, -1), event(midnight, 0)))
-    instants = (
+    minutes = (
         requests.where(end > start)
-        .select(events)
+        .select(F.inline(F.array(event(start, 1), event(end, -1), event(midnight, 0))))
         .groupBy("instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-    )
-    levels = scan_in_order(
-        materialize(instants), [], ["instant"], running={"in_flight": F.col("change")}
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+        .withColumn("minute", period_number(F.col("instant"), timedelta(minutes=1)))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("minute").orderBy("instant")))
+        .groupBy("minute")
+        .agg(*(F.sum(name).alias(name) for name in ("change", "started")), *highest(F.col("rise")))
     )
-    # Grouping by level first keeps the large aggregate in a hash table; a struct needs a sort.
+    carried = F.sum("change").over(whole_summary().orderBy("minute")) - F.col("change")
     return (
-        levels.groupBy(F.col("instant").cast("date").alias("utc_date"), "in_flight")
-        .agg(F.sum("starts").alias("starts"), F.min("instant").alias("reached"))
-        .groupBy("utc_date")
-        .agg(
-            F.sum("starts").alias("started"),
-            F.max("in_flight").alias("peak_requests"),
-            F.max_by("reached", "in_flight").alias("peak_time"),
-        )
+        minutes.withColumn("in_flight", carried + F.col("level"))
+        .groupBy(F.col("instant").cast("date").alias("utc_date"))
+        .agg(F.sum("started").alias("started"), *highest(F.col("in_flight")))
         .where(F.col("started") > 0)
+        .withColumnsRenamed({"level": "peak_requests", "instant": "peak_time"})
     )
 
 

@@ -9,7 +9,7 @@ result is exact.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,7 +20,7 @@ MIN_SLICE_ROWS_SETTING = "spark.spendlake.minSliceRows"
 MIN_SLICE_ROWS = 20_000
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
-_MAX_SLICES = 8192
+_MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 32
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -78,12 +78,17 @@ def _slice(
         return placed.withColumn("_slice", F.lit(0)), 1
 
     cut_type = ArrayType(placed.schema["_place"].dataType)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON_OPTIONS))
-    sliced = placed.withColumn("_slice", _points_below(points, len(cuts), F.col("_place")))
-    # A group spans slices only if a cut lies inside it, which then borders each of its slices.
-    borders = F.slice(points["group"], F.greatest("_slice", F.lit(1)), 2)
-    is_cut = F.array_contains(borders, F.col("_place.group"))
-    return sliced.withColumn("_is_cut", is_cut), len(cuts) + 1
+    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    points = F.sort_array(F.from_json(listed, cut_type, _JSON_OPTIONS))
+    is_cut = F.xxhash64("_place.group").isin({cut.group_hash for cut in cuts})
+    sliced = placed.withColumns({"_is_cut": is_cut, "_slice": F.lit(0)})
+    # A row's slice is the number of points below it. The binary search for that number is a chain
+    # of projections because Spark compiles those, whereas it interprets a loop in `aggregate`.
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col("_slice") + 2**power
+        is_beyond = F.col("_is_cut") & (F.get(points, further - 1) < F.col("_place"))
+        sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
+    return sliced, len(cuts) + 1
 
 
 def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -96,7 +101,7 @@ def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("_place", place)
 
 
-def _sample_cuts(placed: DataFrame) -> list[str]:
+def _sample_cuts(placed: DataFrame) -> list[Row]:
     """Places, as JSON, that cut the large groups into slices: about `_MAX_SLICES` at most."""
     settings = placed.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -114,20 +119,9 @@ def _sample_cuts(placed: DataFrame) -> list[str]:
         .groupBy("_place.group")
         .agg(F.filter(in_order, lambda _, index: (index + 1) % step == 0).alias("cuts"))
         .select(F.explode("cuts").alias("cut"))
-        .select(F.to_json("cut", _JSON_OPTIONS))
     )
-    return [cut for (cut,) in cuts.collect()]
-
-
-def _points_below(points: Column, count: int, place: Column) -> Column:
-    """How many of `count` sorted points lie below the place, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(points, further - 1) < place, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    place, group_hash = F.to_json("cut", _JSON_OPTIONS), F.xxhash64("cut.group")
+    return cuts.select(place.alias("place"), group_hash.alias("group_hash")).collect()
 
 
 def _inherit(
@@ -157,7 +151,7 @@ def _inherit(
         *(F.sum(name).over(_whole(in_group)).alias(name) for name in totals),
         *(F.last(name, True).over(_before(in_group)).alias(name) for name in previous),
     )
-    # Two groups at most border a slice, so this has at most two rows per slice.
+    # A group with n cuts has n + 1 slices, so this has at most two rows per cut.
     inheritance = F.broadcast(summaries.select(part.alias("_part"), inherited.alias("_inherited")))
 
     other = F.col("_inherited")

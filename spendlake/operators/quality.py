@@ -86,6 +86,12 @@ def source_precedence(records: DataFrame) -> DataFrame:
     )
 
 
+def reason_counts(quarantined: DataFrame) -> DataFrame:
+    """How many bad lines each reason accounts for, and when. A line counts for all its reasons."""
+    reasons = quarantined.select("log_date", F.explode(F.split("reasons", ",")).alias("reason"))
+    return reasons.groupBy("reason").agg(*_occurrences())
+
+
 def field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level fields the JSON objects have, with which types, how often and on which days."""
     fields = F.when(F.col("is_json"), F.try_variant_get("json", "$[0]", "map<string, variant>"))
@@ -96,11 +102,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
         cleaning.with_json(lines)
         .select("log_date", entries)
         .groupBy("field_name", "json_type")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("log_date").alias("first_log_date"),
-            F.max("log_date").alias("last_log_date"),
-        )
+        .agg(*_occurrences())
     )
     objects = counts.where(F.col("field_name").isNull()).select("line_count").scalar()
     return counts.where(F.col("field_name").isNotNull()).select(
@@ -141,6 +143,14 @@ def refetch_changes(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences() -> list[Column]:
+    return [
+        F.count("*").alias("line_count"),
+        F.min("log_date").alias("first_log_date"),
+        F.max("log_date").alias("last_log_date"),
+    ]
+
+
 def _standing_amounts(lines: DataFrame, file_keys: list[str], name: str) -> DataFrame:
     """Cost and tokens of the last line that each file has for each request id."""
     records = cleaning.valid_records(cleaning.check_lines(lines)).where(has_request_id())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import percent, total
+from spendlake.functions.times import period_number
 from spendlake.operators.filters import for_models, from_sources, has_session
 from spendlake.operators.group_sizes import with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
@@ -190,8 +191,7 @@ def infer_sessions(requests: DataFrame, idle: timedelta = timedelta(minutes=30))
     stretches. The window then sees a number of rows per user that only the calendar decides.
     """
     unassigned = requests.where(~has_session() & F.col("start_time").isNotNull())
-    second = (F.col("start_time") - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
-    stretch = F.floor(second / int(idle.total_seconds()))
+    stretch = period_number(F.col("start_time"), idle)
     stretches = unassigned.groupBy("user_name", "source_app", stretch).agg(
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),

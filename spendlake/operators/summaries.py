@@ -1,4 +1,4 @@
-"""Helpers for summaries with a row per day, source or model, which do not grow with traffic.
+"""Helpers for summaries with a row per period, source or model, which do not grow with traffic.
 
 Only such summaries may be ranked or totalled in a single window. For anything with a row per
 request, session or user, see `spendlake.operators.ordered`.

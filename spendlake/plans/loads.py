@@ -97,9 +97,9 @@ def backfill_missing_days(
     end: date = date(2025, 4, 21),
 ) -> DataFrame:
     """Fill the clean store's gaps from the fetched lines, and say which days are still missing."""
-    lake = _new_lake(spark)
-    lake.clean.replace_days(tables.requests(spark, data_dir))
-    report = ingest.backfill(lake, tables.log_lines(spark, data_dir), start, end)
+    lake, lines = _new_lake(spark), tables.log_lines(spark, data_dir)
+    lake.clean.append(tables.requests(spark, data_dir))
+    report = ingest.backfill(lake, lambda gaps: lines.where(logged_on(gaps)), start, end)
 
     statuses = [(day, status) for status, days in vars(report).items() for day in days]
     columns = pa.schema({"log_date": pa.date32(), "status": pa.string()})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import quality
+from spendlake.operators import cleaning, quality
 from spendlake.sources import tables
 
 
@@ -21,6 +21,17 @@ def source_precedence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_precedence(tables.records(spark, data_dir))
 
 
+def daily_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading each fetched day would give: its blank lines, bad lines and clean rows."""
+    return cleaning.line_counts(cleaning.check_lines(tables.log_lines(spark, data_dir)), "log_date")
+
+
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines are set aside: each reason with its number of lines and its first and last day."""
+    checked = cleaning.check_lines(tables.log_lines(spark, data_dir))
+    return quality.reason_counts(cleaning.bad_lines(checked))
+
+
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the fields of the raw logs with their JSON types, counts and first days."""
     return quality.field_profile(tables.log_lines(spark, data_dir))

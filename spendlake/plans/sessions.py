@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.functions.labels import DEFAULT_SOURCES
-from spendlake.operators import conversations, sessions
+from spendlake.operators import conversations, histograms, sessions
 from spendlake.operators.filters import from_sources
 from spendlake.sources import tables
 
 
+def request_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of every source in short form, with its session's turns."""
+    return sessions.filter_requests(tables.requests(spark, data_dir))
+
+
+def turns_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by exact length, which stays readable when one huge session widens all bins."""
+    return histograms.sessions_by_turns(tables.requests(spark, data_dir), DEFAULT_SOURCES)
+
+
 def session_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's cost, turns and first source: the points of the cost per session chart."""
     return sessions.session_points(tables.requests(spark, data_dir), DEFAULT_SOURCES)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake import schema
-from spendlake.jobs import merge
+from spendlake.jobs import merge, tiering
 from spendlake.jobs.rollups import DailyRollup, SessionTable
 from spendlake.jobs.sql import run_sql
-from spendlake.jobs.tiering import TieredStore
 from spendlake.operators import cleaning, duplicates
 from spendlake.operators.filters import default_range
 from spendlake.plans.dashboard import REPORT_DAY
@@ -102,6 +101,5 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_cold_days(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Move the days before the dashboard's range into monthly folders, and list both tiers."""
     lake = _lake_with_history(spark, data_dir)
-    store = TieredStore(lake.clean, lake.path("cool"))
-    store.archive_before(default_range(today)[0])
-    return store.inventory()
+    tiering.archive_before(lake, default_range(today)[0])
+    return tiering.inventory(lake)

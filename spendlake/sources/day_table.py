@@ -26,9 +26,7 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that readers see, in order. A day that was replaced by nothing has no rows."""
-        names = self.folder.glob(f"{_DAY_FOLDER}????-??-??")
-        stored = {date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in names}
-        return sorted(stored - self._hidden_days())
+        return sorted(self._day_folders() - self._hidden_days())
 
     def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The rows logged from `start` through `end`."""
@@ -48,17 +46,17 @@ class DayTable:
         if not days:
             return
         rows = rows.where(logged_on(sorted(days)))
-        rewritten = days & set(self.days())
-        emptied = rewritten - set(days_of(rows)) if rewritten else set()
+        existing, hidden = days & self._day_folders(), self._hidden_days()
+        emptied = existing.difference(days_of(rows)) if existing else set()
 
-        self._hide(self._hidden_days() | (days - rewritten))
+        self._hide(hidden | (days - existing))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite")
         for day in emptied:
             # A dynamic overwrite passes over days without rows, which would keep their old ones.
             nothing = empty_table(self.spark, self.schema).drop("log_date")
             nothing.write.parquet(self._day_path(day), mode="overwrite")
-        self._hide(self._hidden_days() - days)
+        self._hide(hidden - days)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, for a one-time import. Doing it twice adds them twice."""
@@ -84,8 +82,7 @@ class DayTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of dropped or unfinished days, which may be deleted while no job is running."""
-        paths = [self._day_path(day) for day in sorted(self._hidden_days())]
-        return [path for path in paths if Folder(self.spark, path).exists()]
+        return [self._day_path(day) for day in sorted(self._day_folders() & self._hidden_days())]
 
     def _scan(self, days: list[date]) -> DataFrame:
         # Naming the folders spares listing the rest of the table. With a given schema, columns
@@ -104,6 +101,10 @@ class DayTable:
     def _day_path(self, day: date) -> str:
         return (self.folder / f"{_DAY_FOLDER}{day.isoformat()}").path
 
+    def _day_folders(self) -> set[date]:
+        names = self.folder.glob(f"{_DAY_FOLDER}????-??-??")
+        return {date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in names}
+
     def _hidden_days(self) -> set[date]:
         return set(map(date.fromisoformat, self._journal.read().get("hidden", [])))
 

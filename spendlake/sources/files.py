@@ -28,13 +28,6 @@ class Folder:
         if not self._file_system.mkdirs(self._hadoop_path()):
             raise OSError(f"cannot create {self.path}")
 
-    def create_temporary(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named folder in this one that is removed when Spark exits."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.create()
-        self._file_system.deleteOnExit(folder._hadoop_path())
-        return folder
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern such as `*/*.json`."""
         found = self._file_system.globStatus(self._hadoop_path(pattern)) or []
@@ -77,3 +70,21 @@ class Folder:
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside another. It is the only kind that is ever removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._file_system.delete(self._hadoop_path(), True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the Spark application's process ends."""
+        self._file_system.deleteOnExit(self._hadoop_path())

@@ -1,15 +1,16 @@
 """The stores of the daily load under one root folder, and the record of how far each day got."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendlake import schema
 from spendlake.sources.day_table import DayTable
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
+from spendlake.sources.month_table import MonthTable
 from spendlake.sources.raw_archive import RawArchive
 
 
@@ -47,16 +48,47 @@ class LoadProgress:
 
 
 class Lake:
-    """`raw/` keeps the fetched lines, `clean/` the requests and `quarantine/` the bad lines."""
+    """`raw/` keeps the fetched lines, `clean/` the requests and `quarantine/` the bad lines.
+
+    Old requests move from `clean/`, the hot tier, to `cool/`, which a storage rule can put on a
+    cheaper class. A day that both hold, having been loaded again, is read from the hot tier.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
         self.raw = RawArchive(spark, self.path("raw"))
         self.clean = DayTable(spark, self.path("clean"), schema.REQUESTS)
+        self.cool = MonthTable(spark, self.path("cool"), schema.REQUESTS)
         self.quarantine = DayTable(spark, self.path("quarantine"), schema.QUARANTINE)
         self.progress = LoadProgress(self.root / "progress")
 
+    def requests(self, start: date = date.min, end: date = date.max) -> DataFrame:
+        """The requests logged from `start` through `end`, in whichever tier they are."""
+        stored = {*self.clean.days(), *self.cool.days()}
+        return self.requests_of(day for day in stored if start <= day <= end)
+
+    def requests_of(self, days: Iterable[date]) -> DataFrame:
+        """The requests of these days, in whichever tier they are."""
+        days = set(days)
+        hot, cool_days = self.clean.read_days(days), self._cool_only(days)
+        return hot.unionByName(self.cool.read_days(cool_days)) if cool_days else hot
+
+    def replace_requests(self, requests: DataFrame, days: Collection[date]) -> None:
+        """Make `requests` the whole content of `days`, in place of what either tier held."""
+        self.clean.replace_days(requests, days)
+        self.cool.drop_days(days)
+
+    def warm(self, days: Iterable[date]) -> None:
+        """Bring those of the days that are in the cool tier back, so that rows can be added."""
+        cool_days = self._cool_only(set(days))
+        if cool_days:
+            self.replace_requests(self.cool.read_days(cool_days), cool_days)
+
     def path(self, name: str) -> str:
         """Where the lake keeps the store of that name."""
         return (self.root / name).path
+
+    def _cool_only(self, days: set[date]) -> set[date]:
+        cool_days = days.intersection(self.cool.days())
+        return cool_days.difference(self.clean.days()) if cool_days else cool_days

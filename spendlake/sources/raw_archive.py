@@ -94,6 +94,7 @@ class RawArchive:
             for day in days
         )
         ordered = lines.where(logged_on(days)).orderBy("log_date", "line_id")
+        self.folder.create()
         self.spark.sql(
             f"CREATE TABLE {table} (line_text STRING, log_date DATE) USING text "
             "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (log_date) "

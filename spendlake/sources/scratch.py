@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.sources.files import Folder
+from spendlake.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,11 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder, which lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        made = Folder(spark, shared_folder(spark)).create_temporary("spendlake")
-        _application_folders[application] = made.path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return (_application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -51,10 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several actions; lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs for months leaves nothing."""
+    with TemporaryFolder(_application_folder(rows.sparkSession), "stage") as folder:
+        yield write_and_read(rows, (folder / "rows").path)
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        made = TemporaryFolder(Folder(spark, shared_folder(spark)), "spendlake")
+        made.remove_on_exit()
+        _application_folders[application] = made.path
+    return Folder(spark, _application_folders[application])

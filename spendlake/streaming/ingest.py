@@ -11,7 +11,6 @@ from spendlake.session import run_together
 from spendlake.sources.day_table import DayTable
 from spendlake.sources.days import days_of
 from spendlake.sources.lake import Lake
-from spendlake.sources.scratch import cached
 from spendlake.streaming import runner
 
 
@@ -22,8 +21,11 @@ def append_new_files(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch.withColumn("line_id", F.monotonically_increasing_id())) as checked:
+        lines = batch.withColumn("line_id", F.monotonically_increasing_id())
+        with cleaning.staged_lines(lines) as checked:
             clean, bad = cleaning.valid_records(checked), cleaning.bad_lines(checked)
+            if lake.cool.days():
+                lake.warm(days_of(clean))
             run_together(
                 lake.spark,
                 [
@@ -32,8 +34,8 @@ def append_new_files(
                 ],
             )
 
-    lines = cleaning.for_storage(cleaning.check_lines(lake.raw.stream_lines(files_per_batch)))
-    return runner.start(lake.spark, lines.writeStream.foreachBatch(append), checkpoint, every)
+    writer = lake.raw.stream_lines(files_per_batch).writeStream.foreachBatch(append)
+    return runner.start(lake.spark, writer, checkpoint, every)
 
 
 def clean_with_turns(lake: Lake) -> DayTable:
@@ -50,7 +52,7 @@ def rebuild_touched_days(lake: Lake, checkpoint: str, every: str | None = None)
 
     def rebuild(arrivals: DataFrame, _batch_id: int) -> None:
         days = days_of(arrivals)
-        with cached(cleaning.for_storage(cleaning.check_lines(lake.raw.read(days)))) as checked:
+        with cleaning.staged_lines(lake.raw.read(days)) as checked:
             counted = with_turns(cleaning.valid_records(checked), per_day=True)
             run_together(
                 lake.spark,
@@ -59,6 +61,7 @@ def rebuild_touched_days(lake: Lake, checkpoint: str, every: str | None = None)
                     lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), days),
                 ],
             )
+        lake.cool.drop_days(days)
 
     writer = lake.raw.stream_arrivals().writeStream.foreachBatch(rebuild)
     return runner.start(lake.spark, writer, checkpoint, every)

@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State never expires in these jobs, so it is kept on the executors' disks rather than their heaps,
-# and only each batch's changes are written to the checkpoint.
+# only each batch's changes go to the checkpoint, and no write pays a lookup to count the rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -53,14 +53,17 @@ def track_top_users(
     dated = requests.where(F.col("request_date").isNotNull())
     spend = overview.user_totals(dated, month_start("request_date").alias("month_start"))
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
+    def leaders(totals: DataFrame) -> DataFrame:
         # Spark cuts every task's rows to the first `count` per month before it shuffles them.
         ranking = Window.partitionBy("month_start").orderBy(*overview.by_spend())
         ranked = totals.withColumn("position", F.row_number().over(ranking))
-        leaders = ranked.where(F.col("position") <= count)
-        listed = leaders.withColumn("position", F.col("position").cast("bigint"))
-        table.replace(listed, batch_id=batch_id)
+        listed = ranked.where(F.col("position") <= count)
+        return listed.withColumn("position", F.col("position").cast("bigint"))
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        table.replace(leaders(totals), batch_id=batch_id)
 
+    table.create_if_missing(leaders(spend).schema)
     writer = spend.writeStream.outputMode("complete").foreachBatch(publish)
     return runner.start(requests.sparkSession, writer, checkpoint, every)
 
@@ -71,5 +74,6 @@ def _upsert_changes(
     def publish(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, keys, batch_id=batch_id)
 
+    table.create_if_missing(totals.schema)
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     return runner.start(totals.sparkSession, writer, checkpoint, every)
