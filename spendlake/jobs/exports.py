@@ -33,6 +33,11 @@ def export_flat_log(lines: DataFrame, path: str) -> DataFrame:
 
 
 def export_pseudonymous_usage(records: DataFrame, secret: str, path: str) -> DataFrame:
+    """Write `pseudonymous_usage` and return it as read back."""
+    return write_and_read(pseudonymous_usage(records, secret), path)
+
+
+def pseudonymous_usage(records: DataFrame, secret: str) -> DataFrame:
     """Usage patterns without prompts, names or key aliases, for research.
 
     Users and sessions get pseudonyms that are the same in every export made with the same secret
@@ -41,7 +46,7 @@ def export_pseudonymous_usage(records: DataFrame, secret: str, path: str) -> Dat
     if not secret:
         raise ValueError("pseudonyms need a secret")
     spark = records.sparkSession
-    usage = records.select(
+    return records.select(
         "record_id",
         _pseudonym(spark, "user_name", secret).alias("user_key"),
         _pseudonym(spark, "session_id", secret).alias("session_key"),
@@ -51,7 +56,6 @@ def export_pseudonymous_usage(records: DataFrame, secret: str, path: str) -> Dat
         "completion_tokens",
         messages.user_message_count(messages.message_roles()).alias("user_message_count"),
     )
-    return write_and_read(usage, path)
 
 
 def column_key(secret: str, column: str) -> bytes:

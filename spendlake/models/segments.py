@@ -35,7 +35,8 @@ def segment_users(requests: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     steps = [
         VectorAssembler(inputCols=list(logarithms), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, maxIter=50, tol=0.01, seed=seed),
+        # The block solver fails if there are fewer different points than segments.
+        KMeans(k=segments, solver="row", maxIter=50, tol=0.01, seed=seed),
     ]
     points = users.withColumns(logarithms)
     clustered = Pipeline(stages=steps).fit(points).transform(points)
