@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         "lake": {"help": "the lake's root folder"},
         "inbox": {"help": "fetched JSON Lines files in YYYY/MM/DD folders"},
         "data_dir": {"help": "the folder of the input tables"},
-        "--day": {**day, "action": "append", "help": "may be repeated; by default yesterday in UTC"},
+        "--day": {**day, "action": "append", "help": "repeatable; by default yesterday in UTC"},
         "--strict": {"action": "store_true", "help": "let one bad line fail its whole day"},
         "--output": {"help": "a new folder for the whole result, instead of a printed preview"},
     }
@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--at", type=datetime.fromisoformat, help="the run's time; by default now")
     command.add_argument("--day", **day, help="by default the day before the run")
     command.add_argument("--past-due", action="store_true", help="the timer fired late")
-    command.add_argument("--http-status", type=int, default=schedule.HTTP_OK, help="0 for a timeout")
+    command.add_argument("--http-status", type=int, default=schedule.HTTP_OK, help="0: timed out")
 
     add("resume", _resume, "lake", "--strict")
 

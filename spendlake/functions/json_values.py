@@ -1,18 +1,26 @@
-"""Reading loosely typed JSON through Spark's VARIANT type.
+"""Strict reads of loosely typed JSON.
 
-A typed JSON read cannot tell an absent field from one of the wrong type, and it loses numbers that
-arrive in quotes. VARIANT keeps each value with the type in which it was written.
+Spark's parsers stop after the first value and so accept `{} {}` or `{} junk`. The functions here
+parse the text inside an array, followed by its own hash as a seal. The seal arrives in second place
+only if the text is exactly one value.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+STRING = "STRING"
+
 # How false, zero and the empty containers print.
 _EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 _DECIMAL_TEXT = r"^(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
 _INTEGER_TEXT = r"^[+-]?\d+\z"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 @dataclass(frozen=True)
@@ -29,12 +37,12 @@ class JsonField:
 
     def is_string(self) -> Column:
         """Whether the value was written in quotes; null if the field is absent."""
-        return self.kind == "STRING"
+        return self.kind == STRING
 
     def is_set(self) -> Column:
         """False for a field that is absent, null, false, zero or empty."""
-        filled = F.when(self.is_string(), self.text != "").otherwise(~self.text.isin(*_EMPTY_VALUES))
-        return self.text.isNotNull() & filled
+        empty = F.when(self.is_string(), self.text == "").otherwise(self.text.isin(*_EMPTY_VALUES))
+        return self.text.isNotNull() & ~empty
 
     def as_string(self) -> Column:
         """The value if it is a string; else null."""
@@ -52,18 +60,35 @@ class JsonField:
         return F.when(self.text.rlike(_INTEGER_TEXT), whole).when(~self.is_string(), truncated)
 
 
-def sealed_json(text: Column) -> Column:
-    """Parse `[text, hash of text]` as VARIANT; the text's value is at `$[0]`.
+def sealed_struct(text: Column, columns: str) -> Column:
+    """A typed read of the text as an object with these `columns`, to be opened by `unsealed`."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"both":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    return F.from_json(sealed, f"both array<struct<{columns}, seal long>>, misfit string", _STRICT)
+
+
+def unsealed(sealed: Column, text: Column) -> Column:
+    """The object in a `sealed_struct`; null unless the text is one that fits the columns."""
+    intact = sealed["misfit"].isNull() & (F.get(sealed["both"], 1)["seal"] == F.xxhash64(text))
+    return F.when(intact, F.get(sealed["both"], 0))
 
-    Spark's parser stops after the first value and so accepts `{} {}` or `{} junk`. The hash arrives
-    at `$[1]` only if the text is exactly one value, which `seal_is_intact` checks.
+
+def let_last_duplicate_win(spark: SparkSession) -> None:
+    """Have VARIANT keep the last of a repeated name, as a typed read does, instead of failing.
+
+    Spark consults this setting when a plan runs, so it stays set in the session.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def sealed_variant(text: Column) -> Column:
+    """A VARIANT with the text's value at `$[0]`, to be trusted if `seal_is_intact`."""
     seal = F.xxhash64(text).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
 def seal_is_intact(sealed: Column, text: Column) -> Column:
-    """Whether the text behind `sealed_json(text)` is exactly one strict JSON value."""
+    """Whether the text behind a `sealed_variant` is exactly one strict JSON value."""
     return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
@@ -74,7 +99,7 @@ def json_type(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     return (
         F.when(is_object, "object")
-        .when(kind == "STRING", "string")
+        .when(kind == STRING, "string")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind == "VOID", "null")
         .when(kind.startswith("ARRAY"), "array")

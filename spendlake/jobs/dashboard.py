@@ -16,20 +16,23 @@ from spendlake.operators.filters import chosen_range, from_sources, logged_betwe
 from spendlake.session import run_together
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
+from spendlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
 KPI_LABELS = ("requests", "sessions", "cost_usd", "total_tokens", "avg_turns", "cache_hit_pct")
 
 
-def frames(in_range: DataFrame, sources: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each of the dashboard's frames from the requests of its date range."""
+def frames(
+    in_range: DataFrame, sources: Sequence[str], summary: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each frame from the range's requests and their `session_summary`."""
     selected = in_range.where(from_sources(sources))
-    by_turns = histograms.sessions_by_turns(in_range, sources)
+    by_turns = histograms.sessions_by_turns(summary)
     return {
-        "records": lambda: sessions.record_table(in_range, sources),
-        "session_cost": lambda: sessions.session_points(in_range, sources),
-        "kpi": lambda: overview.kpis(in_range, {"selected": sources}).drop("selection"),
+        "records": lambda: sessions.record_table(selected, summary),
+        "session_cost": lambda: sessions.session_points(summary),
+        "kpi": lambda: summary.agg(*overview.headline_figures()),
         "turns": lambda: by_turns,
         "turns_histogram": lambda: histograms.turns_histogram(by_turns),
         "response_times": lambda: histograms.response_time_histogram(selected),
@@ -62,7 +65,6 @@ class Dashboard:
         If the range has no data, warn, leave the published frames as they are and return False.
         """
         start, end = chosen_range(start, end)
-        # Not cached: each frame reads the two to five columns it needs straight from Parquet.
         in_range = requests.where(logged_between(start, end))
         if in_range.isEmpty():
             log.warning("No data from %s to %s; the dashboard was not refreshed.", start, end)
@@ -75,8 +77,11 @@ class Dashboard:
             frame.write.parquet((self.folder / edition / name).path)
             schemas[name] = frame.schema.jsonValue()
 
-        writes = [partial(write, *frame) for frame in frames(in_range, sources).items()]
-        run_together(self.spark, writes)
+        # Five frames share the one shuffle by session. The requests themselves are not cached, as
+        # each other frame reads just a few of their columns straight from Parquet.
+        with staged(sessions.session_summary(in_range, sources)) as summary:
+            recipes = frames(in_range, sources, summary)
+            run_together(self.spark, [partial(write, *recipe) for recipe in recipes.items()])
         choice = {"start": start.isoformat(), "end": end.isoformat(), "sources": list(sources)}
         self._journal.update({"edition": edition, "schemas": schemas, **choice})
         return True

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from spendlake.functions.measures import total
 from spendlake.operators import sketches
 from spendlake.session import run_together
-from spendlake.sources.days import days_of, logged_on
+from spendlake.sources.days import logged_on
 from spendlake.sources.lake import Lake
-from spendlake.sources.scratch import materialize
 from spendlake.sources.versioned_table import VersionedTable
 
 
@@ -103,7 +102,7 @@ class DailyRollup:
         self.table = VersionedTable(spark, path)
 
     def refresh(self, requests: DataFrame, days: Iterable[date]) -> None:
-        """Make `requests` the whole contribution of `days`, also of days for which there is none."""
+        """Make `requests` the whole contribution of `days`, also of days that have none."""
         dated = requests.where(F.col("request_date").isNotNull()).withColumn("requests", F.lit(1))
         _replace_days(self.table, self._sum_by(dated, "log_date", *self._KEYS), days)
 

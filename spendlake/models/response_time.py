@@ -40,7 +40,8 @@ def train(examples: DataFrame) -> DataFrame:
     read_variance = F.var_pop("read") * (1 + _RIDGE) + _MIN_VARIANCE
     written_variance = F.var_pop("written") * (1 + _RIDGE) + _MIN_VARIANCE
     both = F.covar_pop("read", "written")
-    read_effect, written_effect = F.covar_pop("read", "actual_s"), F.covar_pop("written", "actual_s")
+    read_effect = F.covar_pop("read", "actual_s")
+    written_effect = F.covar_pop("written", "actual_s")
     determinant = read_variance * written_variance - both * both
     fit = F.struct(
         F.avg("actual_s").alias("mean_s"),
@@ -60,7 +61,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_s`, which is never null or negative. An unknown token count counts as usual."""
+    """Add `predicted_s`, never null or negative. An unknown token count is taken as average."""
     scored = examples
     for level, keys in _LEVELS.items():
         fits = model.where(F.col("level") == level).select(*keys, F.col("fit").alias(f"fit{level}"))

@@ -106,7 +106,7 @@ def _features() -> dict[str, Column]:
         "mean_pause": F.try_divide(span, F.count("*") - 1),
         "first_hour": F.hour(F.min("start_time")),
         **{
-            f"model_share{bucket}": F.avg((F.col("model_bucket") == bucket).cast("int"))
+            f"model_share{bucket}": F.count_if(F.col("model_bucket") == bucket) / F.count("*")
             for bucket in range(_MODEL_BUCKETS)
         },
     }

@@ -12,34 +12,19 @@ from pyspark.sql import functions as F
 
 from spendlake import schema
 from spendlake.functions import labels, times
-from spendlake.functions.json_values import JsonField, seal_is_intact, sealed_json
-from spendlake.functions.messages import MESSAGES, user_message_count
+from spendlake.functions.json_values import JsonField
+from spendlake.functions.messages import user_message_count
+from spendlake.operators.parsing import TEXT_FIELDS, TOKEN_FIELDS, field, with_fields
 from spendlake.sources.scratch import staged
 
 BLANK, BAD, VALID = "blank", "bad", "valid"
 
-_TOKEN_FIELDS = ("prompt_tokens", "completion_tokens", "total_tokens")
-
 # Fields that must have a certain type if they are set, in the order in which reasons are listed.
 _TYPED_FIELDS = {
-    "request_id": JsonField.as_string,
-    "session_id": JsonField.as_string,
-    "user": JsonField.as_string,
-    "model": JsonField.as_string,
+    **dict.fromkeys(TEXT_FIELDS, JsonField.as_string),
     "spend": JsonField.as_double,
-    **dict.fromkeys(_TOKEN_FIELDS, JsonField.as_long),
+    **dict.fromkeys(TOKEN_FIELDS, JsonField.as_long),
 }
-_SCALAR_FIELDS = (*_TYPED_FIELDS, "startTime", "endTime", "cache_hit")
-_MESSAGES_PATH = f"$[0].{MESSAGES}"
-
-
-def with_json(lines: DataFrame) -> DataFrame:
-    """Add `json`, a VARIANT with the line's value at `$[0]`, and whether the line `is_json`."""
-    # The last of a repeated name counts. Spark reads this when a plan runs, so it has to stay set.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("line_text")
-    parsed = lines.withColumn("json", sealed_json(text))
-    return parsed.withColumn("is_json", seal_is_intact(F.col("json"), text))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -48,10 +33,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Adds `status`, `reasons` for bad lines and, for valid records, the columns of a clean request
     together with `start_text` and `tags` as they were written.
     """
-    checked = with_json(lines)
-    *steps, results = _checking_steps()
-    for columns in (*steps, results):
-        checked = checked.withColumns(columns)
+    values, reasons, results = _steps()
+    checked = with_fields(lines).withColumns(values).withColumns(reasons).withColumns(results)
     # Catalyst pushes a later filter through projections by copying the parse into each of its
     # conditions. It cannot push one through a generator.
     return checked.select(*lines.columns, F.inline(F.array(F.struct(*results))))
@@ -91,47 +74,27 @@ def line_counts(checked: DataFrame, *keys: str) -> DataFrame:
 
 
 @cache
-def _checking_steps() -> list[dict[str, Column]]:
-    """The columns to add to `with_json`, step by step, so that each is computed once per line."""
-    scalars = ", ".join(f"`{name}` variant" for name in _SCALAR_FIELDS)
-    extracts = {
-        "record": F.try_variant_get("json", "$[0]", f"{scalars}, request_tags array<variant>"),
-        # Only the roles are copied. Elements that are not objects become null.
-        "messages": F.try_variant_get("json", _MESSAGES_PATH, "array<struct<role string>>"),
-    }
-    # `json` is used up early, as every later step would copy it along.
-    no_list = JsonField.of(F.try_variant_get("json", _MESSAGES_PATH, "variant"))
-    fields, descriptions = {}, {"messages_are_no_list": F.isnull("messages") & no_list.is_set()}
-    for name in _SCALAR_FIELDS:
-        described = JsonField.of(F.col(f"record.{name}"))
-        descriptions |= {f"{name}_kind": described.kind, f"{name}_text": described.text}
-        fields[name] = JsonField(F.col(f"{name}_kind"), F.col(f"{name}_text"))
-    values = {f"{name}_value": read(fields[name]) for name, read in _TYPED_FIELDS.items()}
-    values |= _times_and_tags(fields)
-    return [extracts, descriptions, values, {"reasons": _reasons(fields)}, _results(fields)]
-
-
-def _times_and_tags(fields: dict[str, JsonField]) -> dict[str, Column]:
-    string_tags = F.filter("record.request_tags", lambda tag: JsonField.of(tag).is_string())
-    return {
-        "request_date": times.leading_date(fields["startTime"].text),
-        "start_time": times.utc_time(fields["startTime"].text),
-        "end_time": times.utc_time(fields["endTime"].text),
-        "tags": string_tags.cast("array<string>"),
+def _steps() -> tuple[dict[str, Column], ...]:
+    """Built once, since a stream would otherwise spend a second of every batch on it."""
+    values = {f"{name}_value": read(field(name)) for name, read in _TYPED_FIELDS.items()} | {
+        "request_date": times.leading_date(field("startTime").text),
+        "start_time": times.utc_time(field("startTime").text),
+        "end_time": times.utc_time(field("endTime").text),
     }
+    return values, {"reasons": _reasons()}, _results()
 
 
-def _reasons(fields: dict[str, JsonField]) -> Column:
-    offends = {name: F.isnull(f"{name}_value") & fields[name].is_set() for name in _TYPED_FIELDS}
-    start = fields["startTime"]
+def _reasons() -> Column:
+    offends = {name: F.isnull(f"{name}_value") & field(name).is_set() for name in _TYPED_FIELDS}
+    start = field("startTime")
     offends["startTime"] = ~start.is_string() | (F.isnull("request_date") & start.is_set())
     offends["messages"] = F.col("messages_are_no_list") | F.exists("messages", F.isnull)
     offenders = F.concat_ws(",", *(F.when(offence, name) for name, offence in offends.items()))
-    unusable = F.when(~F.col("is_json"), "json").when(F.isnull("record"), "not_object")
+    unusable = F.when(~F.col("is_json"), "json").when(~F.col("is_object"), "not_object")
     return unusable.otherwise(offenders)
 
 
-def _results(fields: dict[str, JsonField]) -> dict[str, Column]:
+def _results() -> dict[str, Column]:
     blank = F.col("line_text").rlike(r"^[ \t]*\z")
     model_full = labels.or_unknown("model_value")
     finished = ("reasons", "request_date", "start_time", "end_time", "tags")
@@ -143,11 +106,11 @@ def _results(fields: dict[str, JsonField]) -> dict[str, Column]:
         "model": labels.model_name(model_full),
         "model_full": model_full,
         "cost_usd": F.nanvl(F.coalesce("spend_value", F.lit(0.0)), F.lit(None)),
-        **{name: F.coalesce(f"{name}_value", F.lit(0)) for name in _TOKEN_FIELDS},
+        **{name: F.coalesce(f"{name}_value", F.lit(0)) for name in TOKEN_FIELDS},
         "user_message_count": user_message_count(F.col("messages.role")),
         "source_app": labels.source_app("tags"),
-        "cache_hit": fields["cache_hit"].text.rlike(r"(?i)^true\z").eqNullSafe(True),
+        "cache_hit": field("cache_hit").text.rlike(r"(?i)^true\z").eqNullSafe(True),
         "duration_s": times.seconds_between(F.col("start_time"), F.col("end_time")),
-        "start_text": labels.or_empty(fields["startTime"].text),
+        "start_text": labels.or_empty(field("startTime").text),
         **{name: F.col(name) for name in finished},
     }

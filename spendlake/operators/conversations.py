@@ -58,14 +58,15 @@ def resent_history(records: DataFrame) -> DataFrame:
         # Spark's hash skips nulls, so it is told which of the two values is missing.
         return F.xxhash64(message["role"].isNull(), message["role"], message["content"])
 
+    def size(message: Column) -> Column:
+        return F.length(labels.or_empty(message["content"]))
+
     reduced = records.where(has_session()).select(
         "record_id",
         "session_id",
         "start_time",
         F.transform(sent, fingerprint).alias("hashes"),
-        F.transform(sent, lambda message: F.length(labels.or_empty(message["content"]))).alias(
-            "sizes"
-        ),
+        F.transform(sent, size).alias("sizes"),
     )
     paired = scan_in_order(
         materialize(reduced),
@@ -73,9 +74,9 @@ def resent_history(records: DataFrame) -> DataFrame:
         _record_order(),
         previous={"sent_before": F.coalesce("hashes", F.array())},
     )
-    resent_sizes = F.filter(
-        "sizes", lambda _, index: F.array_contains("sent_before", F.get("hashes", index))
-    )
+    # Messages are looked up among the few new ones rather than in the whole earlier history.
+    paired = paired.withColumn("new", F.array_except("hashes", "sent_before"))
+    resent_sizes = F.filter("sizes", lambda _, at: ~F.array_contains("new", F.get("hashes", at)))
     sessions = paired.groupBy("session_id").agg(
         F.count("*").alias("requests"),
         total(_array_sum(F.col("sizes"))).alias("sent_chars"),
@@ -142,9 +143,8 @@ def _parents(records: DataFrame) -> DataFrame:
         topic = F.when(question.isNotNull(), messages.digest(user, question))
         return F.struct(F.lit(offers).alias("offers"), topic.alias("question"))
 
-    both = F.array(
-        event(False, messages.latest_question(steps_back=1)), event(True, messages.latest_question())
-    )
+    prior, own = messages.latest_question(steps_back=1), messages.latest_question()
+    both = F.array(event(False, prior), event(True, own))
     events = materialize(records.select("record_id", "start_time", F.inline(both)))
     matched = scan_in_order(
         events.where(F.col("question").isNotNull()),

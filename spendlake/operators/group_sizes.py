@@ -14,18 +14,22 @@ LARGEST_GROUPS = 1000
 def with_group_size(
     rows: DataFrame, keys: Sequence[str], name: str, weight: Column | None = None
 ) -> DataFrame:
-    """Add the number, or summed `weight`, of the rows that share the row's non-null `keys`.
+    """Add the number, or summed `weight`, of the rows that share the row's non-null `keys`."""
+    size = F.count("*") if weight is None else F.sum(weight)
+    return join_group_sizes(rows, rows.groupBy(*keys).agg(size.alias(name)))
+
 
-    Counting combines on the map side. Rows of the largest groups then get their count from a
-    broadcast of bounded size and are never shuffled; only the others take part in a shuffled join.
-    Adaptive execution cannot do this for us: it does not split a join that follows an aggregate.
+def join_group_sizes(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Join rows to `sizes`, which has one row per group: its keys and, last, its size.
+
+    Rows of the largest groups get their size from a broadcast of bounded length and are never
+    shuffled; only the others take part in a shuffled join. Adaptive execution cannot do this for
+    us: it does not split a join that follows an aggregate.
     """
-    keys = list(keys)
-    size = F.count("*") if weight is None else F.sum(weight)
+    *keys, size = sizes.columns
     # Catalyst would infer this filter for only some uses of the sizes, and then count twice.
-    keyed = rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
-    sizes = keyed.groupBy(*keys).agg(size.alias(name))
-    largest = F.broadcast(sizes.orderBy(F.desc(name), *keys).limit(LARGEST_GROUPS))
+    sizes = sizes.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    largest = F.broadcast(sizes.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS))
     in_largest = rows.join(largest, keys)
     in_others = rows.join(largest, keys, "left_anti").join(sizes, keys)
-    return in_largest.unionByName(in_others).select(*rows.columns, name)
+    return in_largest.unionByName(in_others).select(*rows.columns, size)

@@ -1,26 +1,20 @@
 """Distributions of session lengths and response times, on bins whose width is easy to read."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import bin_width
-from spendlake.operators.filters import from_sources
 from spendlake.operators.summaries import whole_summary
 
 BINS = 20
 
 
-def sessions_by_turns(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """How many selected sessions have each number of turns.
+def sessions_by_turns(sessions: DataFrame) -> DataFrame:
+    """How many of the sessions have each number of `turns`.
 
     N requests make fewer than sqrt(2 N) different session lengths, so this is a small summary.
     """
-    sessions = requests.groupBy("session_id").agg(
-        F.count("*").alias("turns"), F.bool_or(from_sources(sources)).alias("selected")
-    )
-    return sessions.where("selected").groupBy("turns").agg(F.count("*").alias("sessions"))
+    return sessions.groupBy("turns").agg(F.count("*").alias("sessions"))
 
 
 def turns_histogram(by_turns: DataFrame, bins: int = BINS) -> DataFrame:

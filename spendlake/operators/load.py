@@ -66,8 +66,8 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     """Each day's greatest number of requests in flight, and when it was first reached.
 
     Starts count one up and ends one down, so the running sum over time is the number in flight. It
-    is taken within each minute, which has only so many instants, and then over the minutes. An event
-    at midnight catches a peak that the day inherits from the day before.
+    is taken within each minute, which has only so many instants, and then over the minutes. An
+    event at midnight catches a peak that the day inherits from the day before.
     """
 
     def event(instant: Column, change: int) -> Column:

@@ -128,8 +128,8 @@ def top_users(requests: DataFrame, order: Sequence[Column], count: int = TOP_USE
 def usage_cube(requests: DataFrame) -> DataFrame:
     """Usage by month, source and model with every subtotal, and exact distinct counts.
 
-    Sessions and users are cubed apart and joined. Counting both in one cube would copy every request
-    24 times; this way only rows that are already summed per session or user are copied, 8 times.
+    Sessions and users are cubed apart and joined. Counting both in one cube would copy every
+    request 24 times; this way only rows already summed per session or user are copied, 8 times.
     """
     dimensions = ["log_month", "source_app", "model"]
     monthly = requests.withColumn("log_month", F.trunc("log_date", "month"))

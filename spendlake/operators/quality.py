@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions import labels
-from spendlake.functions.json_values import json_type
+from spendlake.functions import json_values, labels
 from spendlake.functions.measures import billed, measured_duration, percent, total
 from spendlake.operators import cleaning
 from spendlake.operators.duplicates import has_request_id
@@ -75,7 +74,7 @@ def late_arrivals(requests: DataFrame) -> DataFrame:
 
 
 def source_precedence(records: DataFrame) -> DataFrame:
-    """Traffic by the source that tag order gives it and the one it gets if grader tags always win."""
+    """Traffic by the source that tag order gives it, and by the one if grader tags always win."""
     classified = records.select(
         labels.source_app("request_tags").alias("source_app"),
         labels.strict_source_app("request_tags").alias("strict_source"),
@@ -93,13 +92,16 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """Which top-level fields the JSON objects have, with which types, how often and on which days."""
-    fields = F.when(F.col("is_json"), F.try_variant_get("json", "$[0]", "map<string, variant>"))
-    typed = F.map_entries(F.transform_values(fields, lambda _, value: json_type(value)))
+    """Which top-level fields the JSON objects have, with which types, how often and when."""
+    json_values.let_last_duplicate_win(lines.sparkSession)
+    text = F.col("line_text")
+    is_json = json_values.seal_is_intact(F.col("json"), text)
+    fields = F.when(is_json, F.try_variant_get("json", "$[0]", "map<string, variant>"))
+    typed = F.map_entries(F.transform_values(fields, lambda _, value: json_values.json_type(value)))
     # One more entry without a name counts the objects themselves in the same pass.
     entries = F.inline(F.array_append(typed, None)).alias("field_name", "json_type")
     counts = materialize(
-        cleaning.with_json(lines)
+        lines.withColumn("json", json_values.sealed_variant(text))
         .select("log_date", entries)
         .groupBy("field_name", "json_type")
         .agg(*_occurrences())

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spendlake.functions.measures import percent, total
 from spendlake.functions.times import period_number
 from spendlake.operators.filters import for_models, from_sources, has_session
-from spendlake.operators.group_sizes import with_group_size
+from spendlake.operators.group_sizes import join_group_sizes, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
+from spendlake.operators.overview import selected_totals
 from spendlake.sources.scratch import materialize
 
 LONGEST_SHORT_SESSION = 5
@@ -50,6 +51,18 @@ def with_turns(requests: DataFrame, per_day: bool = False) -> DataFrame:
     return with_group_size(requests, keys, "turns")
 
 
+def session_summary(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """One row per session that has a request from one of the sources.
+
+    It has the session's `turns`, the `selected_totals` of those requests and the `source_app` of
+    the first of them. Figures that a caller does not use are not computed.
+    """
+    selected = from_sources(sources)
+    first_source = _first_logged("source_app", selected).alias("source_app")
+    figures = [F.count("*").alias("turns"), *selected_totals(selected), first_source]
+    return requests.groupBy("session_id").agg(*figures).where(F.col("requests") > 0)
+
+
 def filter_requests(
     requests: DataFrame,
     sources: Sequence[str] = (),
@@ -63,28 +76,21 @@ def filter_requests(
     return with_turns(requests).where(wanted).select(*SUMMARY_COLUMNS)
 
 
-def record_table(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Every selected request with its turns, newest first and numbered by `position`."""
+def record_table(selected: DataFrame, summary: DataFrame) -> DataFrame:
+    """The requests with their turns from a `session_summary`, newest first and numbered."""
     # The order within a day is free, so a hash spreads a busy day over many slices.
     shuffled = F.xxhash64("request_id", "start_time").alias("place_in_day")
-    selected = with_turns(requests).where(from_sources(sources)).select(*RECORD_COLUMNS, shuffled)
+    counted = join_group_sizes(selected, summary.select("session_id", "turns"))
+    records = materialize(counted.select(*RECORD_COLUMNS, shuffled))
     newest_first = [F.isnull("request_date"), -F.unix_date("request_date"), "place_in_day"]
-    numbered = scan_in_order(materialize(selected), [], newest_first, running={"position": F.lit(1)})
+    numbered = scan_in_order(records, [], newest_first, running={"position": F.lit(1)})
     return numbered.select("position", *RECORD_COLUMNS).sortWithinPartitions("position")
 
 
-def session_points(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Each selected session's cost and turns, and the source with which it began."""
-    selected = from_sources(sources)
-    return (
-        requests.groupBy("session_id")
-        .agg(
-            total(F.when(selected, F.col("cost_usd"))).alias("total_cost"),
-            F.count("*").alias("turns"),
-            _first_logged("source_app", selected).alias("source_app"),
-        )
-        .where(F.col("source_app").isNotNull())
-    )
+def session_points(summary: DataFrame) -> DataFrame:
+    """The points of the cost per session chart, from a `session_summary`."""
+    cost = F.coalesce("cost_usd", F.lit(0.0)).alias("total_cost")
+    return summary.select("session_id", cost, "turns", "source_app")
 
 
 def sample_points(points: DataFrame, per_source: int, seed: int) -> DataFrame:

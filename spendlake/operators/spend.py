@@ -20,7 +20,7 @@ BASELINE_DAYS, MIN_BASELINE_DAYS = 28, 5
 
 
 def cost_trend(requests: DataFrame) -> DataFrame:
-    """Each source's cost on every calendar day, with its weekly mean and the month's total so far."""
+    """Each source's cost on every calendar day, with its weekly mean and month-to-date total."""
     daily = materialize(_daily_cost(requests, "source_app"))
     filled = fill_days(daily, "source_app", "request_date", "cost_usd", calendar_of("request_date"))
     in_time = Window.partitionBy("source_app").orderBy("request_date")
@@ -34,7 +34,7 @@ def cost_trend(requests: DataFrame) -> DataFrame:
 
 
 def spend_spikes(requests: DataFrame) -> DataFrame:
-    """The days on which a user spent far more than on their active days of the four weeks before."""
+    """The days on which a user spent far more than on their active days of the weeks before."""
     baseline = (
         Window.partitionBy("user_name")
         .orderBy(F.unix_date("request_date"))

@@ -26,7 +26,7 @@ def calendar_of(day: str) -> Column:
 
 
 def fill_days(daily: DataFrame, key: str, day: str, amount: str, days: Column) -> DataFrame:
-    """One row per `key` and date of the array `days`, with an `amount` of 0 where there was none."""
+    """One row per `key` and date of the array `days`, with a missing `amount` as 0."""
     grid = (
         daily.select(key, days.alias("days"))
         .dropDuplicates([key])

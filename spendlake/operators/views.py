@@ -13,6 +13,7 @@ from spendlake.operators.overview import headline_figures, selected_totals
 from spendlake.sources.scratch import materialize
 
 ALL_SOURCES = "All"
+MAX_BROADCAST_VIEW_DAYS = 200_000
 
 
 def join_views(views: DataFrame, daily: DataFrame, span: DataFrame) -> DataFrame:
@@ -20,14 +21,12 @@ def join_views(views: DataFrame, daily: DataFrame, span: DataFrame) -> DataFrame
 
     A range is first cut to the days that `span` has, so that one of centuries costs no more.
     """
-    stored = span.agg(F.struct(F.min("log_date").alias("min"), F.max("log_date").alias("max")))
-    first = F.greatest("start_date", "stored.min")
-    last = F.least(_last_day(), "stored.max")
-    view_days = (
-        views.withColumn("stored", stored.scalar())
-        .withColumn("log_date", F.explode(days_through(first, last)))
-        .drop("stored")
-    )
+    earliest, latest = span.agg(F.min("log_date"), F.max("log_date")).first()
+    first, last = F.greatest("start_date", F.lit(earliest)), F.least(_last_day(), F.lit(latest))
+    view_days = views.withColumn("log_date", F.explode(days_through(first, last)))
+    # Spark would judge this side by its size before the days are listed.
+    is_small = view_days.count() <= MAX_BROADCAST_VIEW_DAYS
+    view_days = view_days.hint("broadcast" if is_small else "merge")
     chosen = F.array_contains("sources", F.col("source_app")).eqNullSafe(True)
     return daily.join(view_days, "log_date").withColumn("selected", _unfiltered() | chosen)
 

@@ -67,8 +67,8 @@ def top_users_by_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turns_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session lengths in about 20 bins."""
-    by_turns = histograms.sessions_by_turns(tables.requests(spark, data_dir), DEFAULT_SOURCES)
-    return histograms.turns_histogram(by_turns)
+    summary = sessions.session_summary(tables.requests(spark, data_dir), DEFAULT_SOURCES)
+    return histograms.turns_histogram(histograms.sessions_by_turns(summary))
 
 
 def response_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_records_table(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """An export of the last 30 days' requests with their sessions' turns, newest first."""
     in_range = tables.requests(spark, data_dir).where(logged_between(*default_range(today)))
-    table = sessions.record_table(in_range, DEFAULT_SOURCES)
+    summary = sessions.session_summary(in_range, DEFAULT_SOURCES)
+    table = sessions.record_table(in_range.where(from_sources(DEFAULT_SOURCES)), summary)
     return write_and_read(table, scratch_path(spark, "records"))
 
 

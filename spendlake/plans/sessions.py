@@ -8,6 +8,10 @@ from spendlake.operators.filters import from_sources
 from spendlake.sources import tables
 
 
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_summary(tables.requests(spark, data_dir), DEFAULT_SOURCES)
+
+
 def request_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of every source in short form, with its session's turns."""
     return sessions.filter_requests(tables.requests(spark, data_dir))
@@ -15,12 +19,12 @@ def request_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turns_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by exact length, which stays readable when one huge session widens all bins."""
-    return histograms.sessions_by_turns(tables.requests(spark, data_dir), DEFAULT_SOURCES)
+    return histograms.sessions_by_turns(_summary(spark, data_dir))
 
 
 def session_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's cost, turns and first source: the points of the cost per session chart."""
-    return sessions.session_points(tables.requests(spark, data_dir), DEFAULT_SOURCES)
+    return sessions.session_points(_summary(spark, data_dir))
 
 
 def session_scatter_sample(

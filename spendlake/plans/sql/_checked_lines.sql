@@ -56,7 +56,8 @@ valid_values AS (
     SELECT *,
            list_transform(['prompt_tokens', 'completion_tokens', 'total_tokens'], lambda name:
                coalesce(CASE fields[name].kind
-                   WHEN 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(fields[name].text AS DOUBLE)) AS BIGINT)
+                   WHEN 'DOUBLE'
+                       THEN TRY_CAST(trunc(TRY_CAST(fields[name].text AS DOUBLE)) AS BIGINT)
                    ELSE TRY_CAST(fields[name].text AS BIGINT) END, 0)) AS tokens,
            list_transform(
                list_transform(['startTime', 'endTime'], lambda name: regexp_extract(

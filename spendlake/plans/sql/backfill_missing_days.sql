@@ -6,8 +6,8 @@ store AS (
     SELECT log_date, 'backfilled', cost_usd FROM valid_records
 ),
 calendar AS (
-    SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-04-21', INTERVAL 1 DAY)) AS DATE)
-        AS log_date
+    SELECT CAST(midnight AS DATE) AS log_date
+    FROM generate_series(DATE '2025-01-01', DATE '2025-04-21', INTERVAL 1 DAY) AS _ (midnight)
 )
 SELECT log_date,
        coalesce(origin, 'missing') AS status,

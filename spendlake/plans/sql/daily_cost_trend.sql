@@ -11,7 +11,8 @@ daily AS (
     GROUP BY ALL
 )
 SELECT *,
-       avg(cost_usd) OVER (PARTITION BY source_app ORDER BY request_date ROWS 6 PRECEDING) AS avg_7d,
+       avg(cost_usd) OVER (PARTITION BY source_app ORDER BY request_date ROWS 6 PRECEDING)
+           AS avg_7d,
        sum(cost_usd) OVER (
            PARTITION BY source_app, date_trunc('month', request_date) ORDER BY request_date)
            AS month_to_date,

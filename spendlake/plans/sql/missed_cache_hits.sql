@@ -1,7 +1,8 @@
 WITH used AS (
     FROM spend_records
     WHERE start_time IS NOT NULL AND len(proxy_server_request.messages) > 0
-    QUALIFY coalesce(request_id, '') = '' OR record_id = max(record_id) OVER (PARTITION BY request_id)
+    QUALIFY coalesce(request_id, '') = ''
+        OR record_id = max(record_id) OVER (PARTITION BY request_id)
 )
 SELECT record_id,
        lag(record_id) OVER identical AS previous_record_id,

@@ -5,6 +5,9 @@ named AS (
     FROM checked_lines
     WHERE status = 'bad'
 )
-SELECT reason, count(*) AS line_count, min(log_date) AS first_log_date, max(log_date) AS last_log_date
+SELECT reason,
+       count(*) AS line_count,
+       min(log_date) AS first_log_date,
+       max(log_date) AS last_log_date
 FROM named
 GROUP BY reason

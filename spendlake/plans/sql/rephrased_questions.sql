@@ -9,7 +9,8 @@ WITH worded AS (
 used AS (
     FROM worded
     WHERE start_time IS NOT NULL AND session_id <> '' AND len(words) > 0
-    QUALIFY coalesce(request_id, '') = '' OR record_id = max(record_id) OVER (PARTITION BY request_id)
+    QUALIFY coalesce(request_id, '') = ''
+        OR record_id = max(record_id) OVER (PARTITION BY request_id)
 ),
 paired AS (
     SELECT *, lag(words) OVER (PARTITION BY session_id ORDER BY start_time, record_id) AS earlier

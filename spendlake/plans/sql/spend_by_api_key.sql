@@ -4,7 +4,8 @@ WITH counted AS (
            total_tokens,
            spend
     FROM spend_records
-    QUALIFY coalesce(request_id, '') = '' OR record_id = max(record_id) OVER (PARTITION BY request_id)
+    QUALIFY coalesce(request_id, '') = ''
+        OR record_id = max(record_id) OVER (PARTITION BY request_id)
 )
 SELECT key_alias,
        count(*) AS requests,

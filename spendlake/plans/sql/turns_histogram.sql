@@ -2,7 +2,8 @@ WITH $selected,
 $session_turns,
 counted AS (FROM session_turns SEMI JOIN selected USING (session_id)),
 widths AS (
-    SELECT CAST(unnest([1, 2, 5]) * 10 ** exponent AS BIGINT) AS width FROM range(15) AS _ (exponent)
+    SELECT CAST(unnest([1, 2, 5]) * 10 ** exponent AS BIGINT) AS width
+    FROM range(15) AS _ (exponent)
 ),
 binned AS (
     SELECT turns,

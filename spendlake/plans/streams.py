@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a whole table in several deliveries with a restart in between."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream's requests without repeated deliveries, but with their corrections."""
     requests = tables.requests(spark, data_dir).select("log_date", *retries.VERSION_COLUMNS)
     passed, checkpoint = scratch_path(spark, "passed"), scratch_path(spark, "checkpoint")
-    replay_rows(requests, "log_date", lambda stream: retries.drop_retries(stream, passed, checkpoint))
+    start_job = partial(retries.drop_retries, path=passed, checkpoint=checkpoint)
+    replay_rows(requests, "log_date", start_job)
     return spark.read.schema(requests.schema).parquet(passed).select(*retries.VERSION_COLUMNS)
 
 

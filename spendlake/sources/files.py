@@ -19,6 +19,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def qualified(self) -> str:
+        """The path with its scheme, made absolute."""
+        return self._file_system.makeQualified(self._hadoop_path()).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._hadoop_path())

@@ -1,7 +1,8 @@
 """JSON Lines files in `YYYY/MM/DD` folders: the raw archive, and inboxes where fetches land."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from spendlake import schema
 from spendlake.sources.days import days_of, logged_on
-from spendlake.sources.files import Folder
+from spendlake.sources.files import Folder, TemporaryFolder
 from spendlake.sources.tables import STRICT_READ, empty_table
 
-_DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+_ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
 def day_of_file(path: Column | str) -> Column:
@@ -21,6 +22,10 @@ def day_of_file(path: Column | str) -> Column:
     return F.translate(folders, "/", "-").cast("date")
 
 
+def _day_folders(day: date) -> str:
+    return day.isoformat().replace("-", "/")
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -34,7 +39,7 @@ class RawArchive:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        names = self.folder.glob(_DAY_FOLDERS)
+        names = self.folder.glob(_ANY_DAY)
         return [date.fromisoformat(name.replace("/", "-")) for name in names]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -42,7 +47,8 @@ class RawArchive:
         found = self.days() if days is None else sorted(set(days) & set(self.days()))
         if not found:
             return empty_table(self.spark, schema.LOG_LINES).drop("run_id")
-        files = self.spark.read.options(**STRICT_READ).text([self._day_path(day) for day in found])
+        folders = [(self.folder / _day_folders(day)).path for day in found]
+        files = self.spark.read.options(**STRICT_READ).text(folders)
         return self._lines(files).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
     def checksums(self) -> DataFrame:
@@ -62,13 +68,13 @@ class RawArchive:
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader.text((self.folder / _DAY_FOLDERS).path))
+        return self._lines(reader.text((self.folder / _ANY_DAY).path))
 
     def stream_arrivals(self) -> DataFrame:
         """The `log_date` of every file as it lands. The files themselves are not read."""
-        reader = self.spark.readStream.format("binaryFile")
-        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-        files = reader.load((self.folder / _DAY_FOLDERS).path)
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.spark.readStream.format("binaryFile").schema(columns)
+        files = reader.load((self.folder / _ANY_DAY).path)
         return files.select(day_of_file("path").alias("log_date"))
 
     def replace_days(self, lines: DataFrame, days: Iterable[date] | None = None) -> None:
@@ -83,31 +89,37 @@ class RawArchive:
         self._write(lines, None, overwrite=False)
 
     def _write(self, lines: DataFrame, days: Iterable[date] | None, overwrite: bool) -> None:
-        # Spark's own partition folders are `column=value`. A short-lived external table with one
-        # location per day lets a single job write any number of days in this layout.
         days = days_of(lines) if days is None else sorted(days)
         if not days:
             return
-        table = f"spendlake_raw_{uuid.uuid4().hex}"
-        locations = " ".join(
-            f"PARTITION (log_date = '{day.isoformat()}') LOCATION {_sql_text(self._day_path(day))}"
-            for day in days
-        )
         ordered = lines.where(logged_on(days)).orderBy("log_date", "line_id")
-        self.folder.create()
-        self.spark.sql(
-            f"CREATE TABLE {table} (line_text STRING, log_date DATE) USING text "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (log_date) "
-            f"LOCATION {_sql_text(self.folder.path)}"
-        )
-        try:
-            self.spark.sql(f"ALTER TABLE {table} ADD {locations}")
+        with self._table_over(days) as table:
             ordered.select("line_text", "log_date").write.insertInto(table, overwrite=overwrite)
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
 
-    def _day_path(self, day: date) -> str:
-        return (self.folder / day.isoformat().replace("-", "/")).path
+    @contextmanager
+    def _table_over(self, days: list[date]) -> Iterator[str]:
+        """A short-lived external table whose partitions are the folders of these days.
+
+        Spark's own partition folders are called `column=value`; through the table, a single job can
+        write any number of days in this layout. Its root is a folder of its own, so that no write
+        can reach any other day.
+        """
+        table, root = f"spendlake_raw_{uuid.uuid4().hex}", self.folder.qualified()
+        partitions = " ".join(
+            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(f'{root}/{_day_folders(day)}')}"
+            for day in days
+        )
+        with TemporaryFolder(self.folder, "staging") as staging:
+            self.spark.sql(
+                f"CREATE TABLE {table} (line_text STRING, log_date DATE) USING text "
+                "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (log_date) "
+                f"LOCATION {_sql_text(staging.qualified())}"
+            )
+            try:
+                self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+                yield table
+            finally:
+                self.spark.sql(f"DROP TABLE {table}")
 
     @staticmethod
     def _lines(files: DataFrame) -> DataFrame:

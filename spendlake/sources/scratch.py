@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a job that runs for months leaves nothing."""
+    """`materialize` for the length of a block, so that a long-running job piles nothing up."""
     with TemporaryFolder(_application_folder(rows.sparkSession), "stage") as folder:
         yield write_and_read(rows, (folder / "rows").path)
 

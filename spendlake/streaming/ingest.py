@@ -17,7 +17,7 @@ from spendlake.streaming import runner
 def append_new_files(
     lake: Lake, checkpoint: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Add each new file's requests to the clean store, and its bad lines to the quarantine, once."""
+    """Add each new file's requests and bad lines to the lake, exactly once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

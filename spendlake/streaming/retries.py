@@ -14,8 +14,8 @@ VERSION_COLUMNS = ["request_id", "session_id", "start_time", "total_tokens", "co
 def first_deliveries(requests: DataFrame, memory: str | None = None) -> DataFrame:
     """The first delivery of each version of a request, and every row without a request id.
 
-    Versions are remembered for ever unless `memory` gives an interval such as "30 days". That bounds
-    the state, but then rows from files more than that much older than the newest are dropped.
+    Versions are remembered for ever unless `memory` gives an interval such as "30 days". That
+    bounds the state, but rows from files more than that much older than the newest are dropped.
     """
     # Rows without an id bypass the state, and so its shuffle.
     identified, anonymous = requests.where(has_request_id()), requests.where(~has_request_id())

@@ -5,8 +5,6 @@ than its own increments. A batch that is repeated after a crash therefore counts
 watermark: a row updates its own day, session or month however late it comes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +21,8 @@ def track_daily_cost(
     requests: DataFrame, table: VersionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each request date's requests and cost current."""
-    return _upsert_changes(overview.daily_totals(requests), ["request_date"], table, checkpoint, every)
+    days = overview.daily_totals(requests)
+    return _upsert_changes(days, ["request_date"], table, checkpoint, every)
 
 
 def track_sessions(
@@ -69,7 +68,7 @@ def track_top_users(
 
 
 def _upsert_changes(
-    totals: DataFrame, keys: Sequence[str], table: VersionedTable, checkpoint: str, every: str | None
+    totals: DataFrame, keys: list[str], table: VersionedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     def publish(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, keys, batch_id=batch_id)

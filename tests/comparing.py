@@ -22,7 +22,8 @@ def values(frame, column):
 
 
 def table_rows(data_dir, *names):
-    return [row for name in names for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    tables = [pq.read_table(f"{data_dir}/{name}.parquet") for name in names]
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def run_sql(data_dir, statement):

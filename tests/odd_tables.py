@@ -27,18 +27,20 @@ SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-USERS = ["ada", "Ada", "ada ", "bo", "cy", "di", "ed", "flo", "Øy", "unknown", "～", "\U0001f600"]
+USERS = ["ada", "Ada", "ada ", "bo", "cy", "di", "ed", "f", "Øy", "unknown", "\uff5e", "\U0001f600"]
 MODELS = ["lab/orvane-large-3", "a/b/orvane-medium-3", "Orvane-Medium-3", "wren", "x/", "unknown"]
 SOURCES = ["Claude-Code", "curl", "python-script", "SafeMind", "unknown"]
-TAGS = ["Claude-Code/1", "claude-code", "curl Claude-Code", "PYTHON", "SafeMIND", "curl", "x", "", None]
-QUESTIONS = ["fix the bug", "Fix THE bug!", "fix a bug now", "write tests", "größe 42", "?!", "", None]
+CLIENT_TAGS = ["Claude-Code/1", "curl Claude-Code", "PYTHON", "SafeMIND", "curl"]
+TAGS = [*CLIENT_TAGS, "claude-code", "x", "", None]
+REPHRASINGS = ["fix the bug", "Fix THE bug!", "fix a bug now"]
+QUESTIONS = [*REPHRASINGS, "write tests", "größe 42", "?!", "", None]
 
 # Clocks in the tests' session zone skip from 02:00 to 03:00 on 9 March 2025.
 STORE_DAYS = [date(2025, 1, 1), date(2025, 1, 10), date(2025, 1, 11), date(2025, 2, 28)] + [
     date(2025, 3, day) for day in (1, 2, 3, 4, 5, 6, 8, 9, 10, 30, 31)
 ]
 EARLY_DAYS = [date(2024, 12, day) for day in (2, 19, 20, 31)]
-FILE_DAYS = [date(2025, 3, 7), date(2025, 3, 9), date(2025, 4, 7), date(2025, 4, 8), date(2025, 4, 9)]
+FILE_DAYS = [date(2025, 3, 7), date(2025, 3, 9), *(date(2025, 4, day) for day in (7, 8, 9))]
 RECORD_DAYS = [date(2025, 5, day) for day in (20, 21, 22, 24)]
 CLOCK_TIMES = [time(0), time(1, 59, 59), time(2, 29, 59), time(2, 59, 59, 1), time(23, 59, 59)]
 
@@ -57,12 +59,13 @@ def generate(seed):
     random = Random(seed)
     first_files = [(number, day, 40) for number, day in enumerate(FILE_DAYS, 1)]
     reruns = [(11, FILE_DAYS[1], 30), (12, FILE_DAYS[1], 5), (13, FILE_DAYS[2], 0)]
+    reruns += [(14, date(2025, 4, 11), 9), (99, FILE_DAYS[0], 3)]
     return {
         "interactions": _requests(random, STORE_DAYS, 500),
         "early_interactions": _requests(random, EARLY_DAYS, 40),
         "spend_records": [_record(random, number) for number in random.sample(range(900), 300)],
         "spend_log_lines": _lines(random, [*first_files, (6, date(2025, 4, 20), 0)]),
-        "rerun_log_lines": _lines(random, [*reruns, (14, date(2025, 4, 11), 9), (99, FILE_DAYS[0], 3)]),
+        "rerun_log_lines": _lines(random, reruns),
         "extract_runs": [_run(random, number) for number in range(1, 16)],
         "dashboard_views": [_view(random, number) for number in range(30)],
     }
@@ -155,7 +158,7 @@ def _line(random, day):
     fields = {
         "request_id": pick([_id(random, "r", 40)] * 20 + UNSET, [5]),
         "session_id": pick([_id(random, "s", 9)] * 20 + UNSET, [True]),
-        "user": pick([*USERS, "line break", "0", "false", *UNSET], [["ada"]]),
+        "user": pick([*USERS, "line\u2028break", "0", "false", *UNSET], [["ada"]]),
         "model": pick(MODELS + UNSET, [404]),
         "spend": pick([0.25, 3, 9.5e-05, "0.5", "NaN", *UNSET], ["n/a", {"usd": 1}, True]),
         "prompt_tokens": pick(*tokens),

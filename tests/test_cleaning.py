@@ -9,30 +9,34 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from spendlake import schema
 from spendlake.operators import cleaning
 from tests.comparing import dicts
-from tests.rows import DAY, line, lines
+from tests.rows import DAY, line, lines, requests
 
 REASONS = {
     "not json": "json",
     '{"user": "ada"': "json",
-    "{} {}": "json",
-    "{} junk": "json",
-    "{},{}": "json",
-    "{}]": "json",
-    "{},1]": "json",
+    '{"a": 1} {}': "json",
+    '{"a": 1} junk': "json",
+    '{"a": 1},{}': "json",
+    '{"a": 1}]': "json",
+    '{"a": 1},1]': "json",
+    '{"a": 1},{"seal": 1}]}': "json",
+    '{"skipped": "\\x"}': "json",
+    '{"skipped": [Infinity]}': "json",
     '{"a": 1,}': "json",
     "{'a': 1}": "json",
     '{"spend": NaN}': "json",
     '{"spend": 01}': "json",
     '{"user": "a\tb"}': "json",
-    " ": "json",
+    "\u00a0": "json",
     "null": "not_object",
     "[{}]": "not_object",
     '"{}"': "not_object",
     '{"model": 404}': "model",
+    '{"model": 1e999}': "model",
     '{"user": true}': "user",
+    '{"session_id": {"id": "s"}}': "session_id",
     '{"spend": "n/a"}': "spend",
     '{"spend": "Infinity"}': "spend",
     '{"spend": "1d"}': "spend",
@@ -46,6 +50,8 @@ REASONS = {
     '{"startTime": "2025-02-29T10:00:00"}': "startTime",
     '{"startTime": "2025-3-1T10:00:00"}': "startTime",
     '{"proxy_server_request": {"messages": [{"role": "user"}, 5]}}': "messages",
+    '{"proxy_server_request": {"messages": [null]}}': "messages",
+    '{"proxy_server_request": {"messages": [""]}}': "messages",
     '{"proxy_server_request": {"messages": "[]"}}': "messages",
     '{"startTime": "x", "spend": [1], "request_id": 7}': "request_id,spend,startTime",
 }
@@ -55,12 +61,15 @@ VALUES = {
     '{"spend": "NaN"}': {"cost_usd": None},
     '{"spend": {}, "total_tokens": [], "user": 0.0}': {"cost_usd": 0, "user_name": "unknown"},
     '{"prompt_tokens": 2.9, "total_tokens": -2.9}': {"prompt_tokens": 2, "total_tokens": -2},
-    '{"prompt_tokens": "7", "completion_tokens": 1e2}': {"completion_tokens": 100, "total_tokens": 0},
+    '{"prompt_tokens": "7"}': {"prompt_tokens": 7, "total_tokens": 0},
+    '{"completion_tokens": 1e2}': {"completion_tokens": 100},
     '{"total_tokens": 9223372036854775807}': {"total_tokens": 2**63 - 1},
     '{"user": 404, "user": "last"}': {"user_name": "last"},
+    '{"user": "first", "user": null, "seal": "x", "misfit": 1}': {"user_name": "unknown"},
+    '{"user": "[]", "model": "404"}': {"user_name": "[]", "model": "404"},
     '{"User": "other"}': {"user_name": "unknown"},
     '{"user": "0", "session_id": " s "}': {"user_name": "0", "session_id": " s "},
-    '{"user": "a b"}': {"user_name": "a b"},
+    '{"user": "a\u2028b"}': {"user_name": "a\u2028b"},
     '{"model": "a/b/c"}': {"model": "c", "model_full": "a/b/c"},
     '{"model": "a/"}': {"model": ""},
     '{"cache_hit": "False"}': {"cache_hit": False},
@@ -84,12 +93,17 @@ VALUES = {
 
 
 def check(spark, texts):
-    return {row["line_text"]: row for row in dicts(cleaning.check_lines(lines(spark, {DAY: texts})))}
+    rows = dicts(cleaning.check_lines(lines(spark, {DAY: texts})))
+    return {row["line_text"]: row for row in rows}
 
 
-@pytest.fixture(scope="module")
-def checked(spark):
-    return check(spark, [*REASONS, *VALUES, "", " \t "])
+@pytest.fixture(scope="module", params=["{", '{"startTime": "", '], ids=["exact", "typed"])
+def checked(spark, request):
+    """The cases by their text. Only with a start time can a line be decided by the typed read."""
+    cases = [*REASONS, *VALUES, "", " \t "]
+    texts = {case: re.sub(r"^( ?)\{(?!\})", rf"\1{request.param}", case) for case in cases}
+    rows = check(spark, list(texts.values()))
+    return {case: rows[text] for case, text in texts.items()}
 
 
 @pytest.mark.parametrize("text", REASONS)
@@ -104,7 +118,8 @@ def test_odd_but_valid_record_is_cleaned(checked, text):
 
 
 def test_only_spaces_and_tabs_make_a_blank_line(checked):
-    assert {text for text, row in checked.items() if row["status"] == cleaning.BLANK} == {"", " \t "}
+    blank = {text for text, row in checked.items() if row["status"] == cleaning.BLANK}
+    assert blank == {"", " \t "}
 
 
 def test_ordinary_record_becomes_one_typed_request(spark):
@@ -125,7 +140,7 @@ def test_ordinary_record_becomes_one_typed_request(spark):
         proxy_server_request={"messages": [{"role": role, "content": "hi"} for role in roles]},
     )
     clean = cleaning.clean_requests(lines(spark, {DAY: [text]}))
-    assert clean.dtypes == [(field.name, field.dataType.simpleString()) for field in schema.REQUESTS]
+    assert clean.dtypes == requests(spark).dtypes
     assert dicts(clean) == [
         {
             "request_id": "r-2",
@@ -167,15 +182,19 @@ ANY_TIME = st.builds(
 
 
 def brute_force(record):
-    """The reasons of a record with the four generated fields, or else its values."""
-    user, spend, tokens, end = record.values()
+    """The reasons of a generated record, or else its values."""
+    user, spend, tokens, _, end = record.values()
     is_number = {name: type(value) in (int, float) for name, value in record.items()}
     decimal = isinstance(spend, str) and re.fullmatch(
         r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN", spend, re.ASCII
     )
     integer = isinstance(tokens, str) and re.fullmatch(r"[+-]?\d+", tokens, re.ASCII)
     fits = (is_number["total_tokens"] or integer) and -(2**63) <= int(tokens) < 2**63
-    valid = {"user": isinstance(user, str), "spend": is_number["spend"] or decimal, "total_tokens": fits}
+    valid = {
+        "user": isinstance(user, str),
+        "spend": is_number["spend"] or decimal,
+        "total_tokens": fits,
+    }
     if reasons := [name for name, is_valid in valid.items() if record[name] and not is_valid]:
         return {"reasons": ",".join(reasons)}
 
@@ -196,7 +215,11 @@ def brute_force(record):
 @given(st.lists(st.tuples(ANY_JSON, ANY_TIME), min_size=60, max_size=60))
 def test_any_json_value_is_judged_as_by_brute_force(spark, cases):
     usual = {"user": "ada", "spend": 1, "total_tokens": 1}
-    records = [usual | {name: value, "endTime": end} for value, end in cases for name in usual]
+    records = [
+        usual | {name: value, "startTime": "", "endTime": end}
+        for value, end in cases
+        for name in usual
+    ]
     found = check(spark, [json.dumps(record) for record in records])
     for record in records:
         expected = brute_force(record)

@@ -43,8 +43,9 @@ def test_ordered_scan_equals_a_loop(spark, request, keys, sliced):
         }
         for number in range(900)
     ]
+    columns = "id int, key string, flag boolean, time timestamp_ntz, amount int, mark int"
     scanned = scan_in_order(
-        frame(spark, "id int, key string, flag boolean, time timestamp_ntz, amount int, mark int", rows),
+        frame(spark, columns, rows),
         keys,
         [*nulls_last("time"), "id"],
         running={"so_far": F.col("amount")},

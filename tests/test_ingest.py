@@ -101,7 +101,8 @@ def test_resume_does_not_trust_an_unfinished_raw_copy(spark, lake, caplog):
 def test_backfill_fills_only_gaps_and_a_second_one_adds_nothing(spark, lake, tmp_path):
     ingest.ingest(lake, lines(spark, {day(0): [good("kept")]}), [day(0)])
     inbox = RawArchive(spark, str(tmp_path / "inbox"))
-    inbox.replace_days(lines(spark, {day(0): [good("no")], day(1): [good("new")], day(2): ["oops"]}))
+    files = {day(0): [good("no")], day(1): [good("new")], day(2): ["oops"]}
+    inbox.replace_days(lines(spark, files))
 
     first, second = (ingest.backfill(lake, inbox.read, day(0), day(3)) for _ in range(2))
     assert first == ingest.BackfillReport([day(0)], [day(1)], [day(2), day(3)])

@@ -121,9 +121,9 @@ def test_sessions_are_labelled_and_split_by_their_first_day(spark, any_dir):
     for session, rows in grouped(table_rows(any_dir, "interactions"), "session_id").items():
         counts = Counter(row["source_app"] for row in rows if row["source_app"] != "unknown")
         known = max(sorted(counts), key=counts.get, default=None)
-        late = min(row["log_date"] for row in rows) >= date(2025, 3, 10)
+        split = "test" if min(row["log_date"] for row in rows) >= date(2025, 3, 10) else "train"
         if session:
-            expected.append((session, known, ("test" if late else "train") if known else "unlabelled"))
+            expected.append((session, known, split if known else "unlabelled"))
     found = tuples(learning.classify_unknown_sources(spark, any_dir))
     assert_same_rows([row[:3] for row in found], expected)
     assert {row[3] for row in found} <= {known for _, known, split in expected if split == "train"}

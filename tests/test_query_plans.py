@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spendlake.jobs.sql import run_sql
-from spendlake.operators import cleaning
+from spendlake.operators import cleaning, views
 from spendlake.plans import named_queries
 from spendlake.sources import tables
 from tests.comparing import physical_plan
@@ -72,10 +72,23 @@ def test_turns_need_no_window(plan_of):
 
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_dir):
     clean = cleaning.clean_requests(tables.log_lines(spark, data_dir))
-    assert physical_plan(clean.where("cost_usd > 0 AND model <> ''")).count("parseJson") == 1
+    plan = physical_plan(clean.where("cost_usd > 0 AND model <> ''"))
+    assert plan.count("from_json") == plan.count("parseJson") == 1
 
 
 def test_sql_on_the_lake_skips_other_days(spark, lake):
     lake.clean.append(requests(spark, {}))
     answer = run_sql(lake, f"SELECT * FROM clean_requests WHERE log_date = DATE '{DAY}'")
     assert re.search(r"PartitionFilters: \[[^\]]*log_date", physical_plan(answer))
+
+
+def test_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    cleaning.check_lines(tables.log_lines(spark, data_dir)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_too_many_view_days_are_shuffled_instead_of_broadcast(plan_of, monkeypatch):
+    assert "BroadcastHashJoin [log_date" in plan_of("dashboard_view_kpis")
+    monkeypatch.setattr(views, "MAX_BROADCAST_VIEW_DAYS", 10)
+    assert "SortMergeJoin [log_date" in plan_of("dashboard_view_kpis")

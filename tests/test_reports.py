@@ -45,7 +45,7 @@ def test_spend_that_differs_only_by_rounding_is_a_tie(spark):
 
 
 def test_bin_widths(spark):
-    widths = {0.0: 1.0, 0.1: 0.005, 2.0: 0.1, 19.0: 1.0, 20.0: 1.0, 20.5: 2.0, 101.0: 10.0, 2e4: 1e3}
+    widths = {0.0: 1, 0.1: 0.005, 2.0: 0.1, 19.0: 1, 20.0: 1, 20.5: 2, 101.0: 10, 2e4: 1000}
     spans = frame(spark, "span double", [(span,) for span in widths])
     assert dict(tuples(spans.withColumn("width", bin_width(F.col("span"), 20)))) == widths
 
@@ -134,10 +134,8 @@ def test_sharing_exactly_half_the_words_is_rephrasing(spark):
 
 
 def test_record_table_is_complete_and_its_files_are_in_position_order(spark, any_dir, small_slices):
-    march = date(2025, 3, 1)
-    in_range = [
-        row for row in table_rows(any_dir, "interactions") if row["log_date"].replace(day=1) == march
-    ]
+    rows = table_rows(any_dir, "interactions")
+    in_range = [row for row in rows if row["log_date"].replace(day=1) == date(2025, 3, 1)]
     turns = Counter(row["session_id"] for row in in_range)
     expected = [
         tuple((row | {"turns": turns[row["session_id"]]})[name] for name in sessions.RECORD_COLUMNS)
@@ -169,7 +167,10 @@ def test_scatter_sample_draws_true_points_up_to_the_limit(spark, any_dir):
 
 def test_scatter_sample_is_repeatable_and_blind_to_cost(spark):
     points = spark.range(4000).selectExpr(
-        "string(id) AS session_id", "double(id) AS total_cost", "id AS turns", "'curl' AS source_app"
+        "string(id) AS session_id",
+        "double(id) AS total_cost",
+        "id AS turns",
+        "'curl' AS source_app",
     )
 
     def draw(rows, seed):

@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spendlake import schema
 from spendlake.plans.loads import raw_day_archive
 from spendlake.sources import scratch
 from spendlake.sources.files import Folder
@@ -99,7 +98,7 @@ def test_a_batch_is_appended_once_even_after_a_crash_halfway(spark, lake, monkey
 
 
 def test_archive_keeps_lines_unchanged_and_in_order_over_several_files(spark, lake):
-    texts = ["", " \t", "a b", '"quoted", \\ \x00', *(f"line {n}" for n in range(50)), "", ""]
+    texts = ["", " \t", "a\u2028b", '"quoted", \\ \x00', *(f"line {n}" for n in range(50)), "", ""]
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
     try:
         lake.raw.replace_days(lines(spark, {DAY: texts}).repartition(5))
@@ -124,8 +123,8 @@ def test_archive_checksums_equal_those_of_the_fetched_lines(spark, any_dir):
     for row in table_rows(any_dir, "spend_log_lines"):
         files.setdefault(row["log_date"], []).append(row["line_text"].encode())
     assert tuples(raw_day_archive(spark, any_dir)) == [
-        (when, f"raw/{when:%Y/%m/%d}", len(texts), sum(map(len, texts)), sum(map(zlib.crc32, texts)))
-        for when, texts in sorted(files.items())
+        (when, f"raw/{when:%Y/%m/%d}", len(file), sum(map(len, file)), sum(map(zlib.crc32, file)))
+        for when, file in sorted(files.items())
     ]
 
 

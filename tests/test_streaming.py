@@ -1,5 +1,6 @@
 """Streams across stops, restarts and repeated batches. Broken lines are made up for the tests."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -24,8 +25,9 @@ def catch_up(job, lake):
     job(lake, lake.path("checkpoint")).awaitTermination()
 
 
-def crash_after(monkeypatch, owner, method, run):
-    """Run a stream whose sink does its work but dies before Spark can record the batch."""
+@contextmanager
+def crashing_after(monkeypatch, owner, method):
+    """Let a stream's sink do its work but die before Spark can record the batch."""
     original = getattr(owner, method)
 
     def work_and_crash(*arguments, **options):
@@ -34,7 +36,7 @@ def crash_after(monkeypatch, owner, method, run):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(owner, method, work_and_crash)
-        run()
+        yield
 
 
 @pytest.fixture
@@ -50,7 +52,8 @@ def deliver(spark, tmp_path):
 
 def test_each_file_is_loaded_once_across_a_crash_and_restarts(lake, monkeypatch):
     land(lake, DAY, "first", line(request_id="a"), line(request_id="a"), "oops")
-    crash_after(monkeypatch, DayTable, "append_batch", lambda: catch_up(ingest.append_new_files, lake))
+    with crashing_after(monkeypatch, DayTable, "append_batch"):
+        catch_up(ingest.append_new_files, lake)
     land(lake, DAY, "second", line(request_id="b"))
     catch_up(ingest.append_new_files, lake)
     files = data_files(lake.root)
@@ -97,7 +100,8 @@ def test_totals_count_a_repeated_batch_once_and_take_very_late_rows(
     run(deliver({"request_date": day(0)}, {"request_date": day(900)}))
     assert values(table.read(), "requests") == [1, 1]
     late = deliver({"request_date": day(0), "cost_usd": None}, {"request_date": None})
-    crash_after(monkeypatch, VersionedTable, "upsert", lambda: run(late))
+    with crashing_after(monkeypatch, VersionedTable, "upsert"):
+        run(late)
     run(late)
     assert tuples(table.read()) == [(day(0), 2, 1.0), (day(900), 1, 1.0)]
 
@@ -118,7 +122,7 @@ def test_a_stream_can_keep_running_and_leaves_the_sessions_settings_alone(spark,
 
 
 @pytest.mark.parametrize("memory", [None, "30 days"])
-def test_retries_are_dropped_across_a_restart_but_corrections_pass(spark, deliver, tmp_path, memory):
+def test_retries_are_dropped_across_restarts_but_not_corrections(spark, deliver, tmp_path, memory):
     passed, checkpoint = str(tmp_path / "passed"), str(tmp_path / "checkpoint")
     untimed, anonymous = {"start_time": None, "cost_usd": None}, {"request_id": ""}
     later = [untimed | {"log_date": day(9)}, untimed | {"cost_usd": 2.0}, anonymous]

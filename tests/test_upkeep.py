@@ -36,7 +36,8 @@ def test_a_second_pass_removes_no_more_copies(spark):
 
 def test_upsert_moves_corrections_keeps_newer_rows_and_can_be_repeated(spark, lake):
     stored = {"corrected": day(0), "newer": day(5), "": day(5), "bystander": day(7)}
-    lake.clean.append(requests(spark, *({"request_id": i, "log_date": d} for i, d in stored.items())))
+    rows = [{"request_id": name, "log_date": when} for name, when in stored.items()]
+    lake.clean.append(requests(spark, *rows))
     untouched = {name for name in data_files(lake.clean.folder) if str(day(7)) in name}
     texts = [line(request_id=name, user="fetched") for name in ("corrected", "newer", "fresh", "")]
     # The last line is deliberately broken.
@@ -104,9 +105,11 @@ def test_archiving_in_steps_keeps_every_row_in_exactly_one_tier(spark, lake):
 def test_no_day_is_dropped_if_the_copy_is_short(spark, lake, monkeypatch):
     lake.clean.append(requests(spark, {}, {}))
     replace_days = MonthTable.replace_days
-    monkeypatch.setattr(
-        MonthTable, "replace_days", lambda table, rows, days: replace_days(table, rows.limit(1), days)
-    )
+
+    def lose_a_row(table, rows, days):
+        replace_days(table, rows.limit(1), days)
+
+    monkeypatch.setattr(MonthTable, "replace_days", lose_a_row)
     with pytest.raises(tiering.IncompleteCopyError):
         tiering.archive_before(lake, day(1))
     assert lake.clean.days() == [DAY]
