@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
@@ -28,7 +31,7 @@ def start(
     # Adaptive execution cannot merge state partitions, so unless a number has been chosen, there
     # is one per core instead of Spark's 200.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_SETTINGS | partitions):
+    with _starting, _defaults(spark, _STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

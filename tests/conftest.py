@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from spendlake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from spendlake.session import build_session
 from spendlake.sources.lake import Lake
 from tests import odd_tables
+from tests.settings import cutting_small_groups
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -62,7 +62,5 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def small_slices(spark):
-    """Make ordered scans cut groups of a test's size, as they do with large ones in production."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "10")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with cutting_small_groups(spark):
+        yield

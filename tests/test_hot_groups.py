@@ -11,14 +11,14 @@ from spendlake.operators.group_sizes import LARGEST_GROUPS, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
 from tests.comparing import assert_same_rows, tuples, values
 from tests.rows import at, frame
+from tests.settings import setting
 
 
 @pytest.fixture
 def uncoalesced(spark):
     """Keep the shuffle partitions apart, as they would be with enough data."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def largest_task_share(rows):

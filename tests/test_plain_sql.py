@@ -1,16 +1,40 @@
 """Every query with one right answer gives the answer of its plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spendlake.plans import has_plain_sql, named_queries, plain_sql
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.settings import cutting_small_groups
+
+QUERIES = {name: query for name, query in named_queries().items() if has_plain_sql(name)}
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, folder):
+    """The selected queries' answers, several under way at once: alone, each leaves cores idle."""
+
+    def answer(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, tuples(result)
 
-QUERIES = named_queries()
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with cutting_small_groups(spark):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(answer, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_equals_its_plain_sql(spark, any_dir, small_slices, name):
-    columns, expected = run_sql(any_dir, plain_sql(name))
-    result = QUERIES[name](spark, any_dir)
-    assert result.columns == columns
-    assert_same_rows(tuples(result), expected)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_plain_sql(folder, answers, name):
+    expected_columns, expected_rows = run_sql(folder, plain_sql(name))
+    columns, rows = answers[name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

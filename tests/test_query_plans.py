@@ -10,6 +10,7 @@ from spendlake.plans import named_queries
 from spendlake.sources import tables
 from tests.comparing import physical_plan
 from tests.rows import DAY, requests
+from tests.settings import setting
 
 # Queries that answer from one scan, with the number of shuffles they may take.
 ONE_SCAN = {
@@ -31,9 +32,8 @@ ONE_SCAN = {
 
 @pytest.fixture
 def plan_of(spark, data_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    yield lambda name: physical_plan(named_queries()[name](spark, data_dir))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        yield lambda name: physical_plan(named_queries()[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", ONE_SCAN)

@@ -17,6 +17,7 @@ from spendlake.sources.journal import Journal
 from spendlake.sources.versioned_table import MAX_VERSIONS, VersionedTable
 from tests.comparing import data_files, table_rows, tuples, values
 from tests.rows import DAY, day, frame, lines, requests
+from tests.settings import setting
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -70,13 +71,10 @@ def test_an_unreadable_file_fails_the_read_even_in_a_lenient_session(spark, lake
     lake.clean.replace_days(logged(spark, 0, 1))
     # Deliberately corrupted for the test.
     Path(lake.clean.folder.path, f"log_date={DAY}", "part-broken.parquet").write_text("not Parquet")
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
-    try:
+    with setting(spark, "spark.sql.files.ignoreCorruptFiles", "true"):
         assert lake.clean.read(day(1), day(1)).count() == 1
         with pytest.raises(SPARK_ERRORS):
             lake.clean.read().collect()
-    finally:
-        spark.conf.unset("spark.sql.files.ignoreCorruptFiles")
 
 
 def test_a_batch_is_appended_once_even_after_a_crash_halfway(spark, lake, monkeypatch):
@@ -99,11 +97,8 @@ def test_a_batch_is_appended_once_even_after_a_crash_halfway(spark, lake, monkey
 
 def test_archive_keeps_lines_unchanged_and_in_order_over_several_files(spark, lake):
     texts = ["", " \t", "a\u2028b", '"quoted", \\ \x00', *(f"line {n}" for n in range(50)), "", ""]
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
-    try:
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "10"):
         lake.raw.replace_days(lines(spark, {DAY: texts}).repartition(5))
-    finally:
-        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     files = sorted(Path(lake.path("raw/2025/03/10")).glob("part-*"))
     assert len(files) > 1
     assert b"".join(path.read_bytes() for path in files) == "\n".join([*texts, ""]).encode()
