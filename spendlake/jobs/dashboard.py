@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendlake import schema
 from spendlake.functions.labels import DEFAULT_SOURCES
 from spendlake.operators import histograms, overview, sessions
 from spendlake.operators.filters import chosen_range, from_sources, logged_between
@@ -17,6 +18,7 @@ from spendlake.session import run_together
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
 from spendlake.sources.scratch import staged
+from spendlake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +96,7 @@ class Dashboard:
         """The small frames as one long table of `panel`, `label` and `amount`."""
         state = self._journal.read()
         if not state:
-            return _panel("", self.spark.range(0), "id", "id")
+            return empty_table(self.spark, schema.FIGURES)
         frame = partial(self._frame, state)
 
         kpis = frame("kpi").unpivot([], list(KPI_LABELS), "name", "value")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.measures import total
 from spendlake.operators.summaries import fill_days, whole_summary
-from spendlake.sources.scratch import materialize
 
 HORIZON_DAYS = 14
 
@@ -18,7 +17,7 @@ def forecast_cost(requests: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame
     """
     sums = requests.groupBy("source_app", "log_date").agg(total("cost_usd").alias("cost"))
     observed = F.collect_set("log_date").over(whole_summary())
-    daily = fill_days(materialize(sums), "source_app", "log_date", "cost", observed)
+    daily = fill_days(sums, "source_app", "log_date", "cost", observed)
 
     # With one constant per weekday, the least-squares slope is the one pooled within weekdays.
     day_number = F.unix_date("log_date")

@@ -6,9 +6,8 @@ user names and ids are kept out, so that what is learned carries over to session
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Model names are hashed into this many features, each a share of the session's requests. A new
 # model then needs no new column, and nothing is learned from held-out sessions to pick columns.
 _MODEL_BUCKETS = 16
+_UNKNOWN_FEATURE = -1.0
 
 
 def classify_sessions(requests: DataFrame, test_from: date, seed: int = 0) -> DataFrame:
@@ -33,7 +33,7 @@ def classify_sessions(requests: DataFrame, test_from: date, seed: int = 0) -> Da
     """
     model_bucket = F.pmod(F.xxhash64("model"), F.lit(_MODEL_BUCKETS))
     requests = requests.where(has_session()).withColumn("model_bucket", model_bucket)
-    features = _features()
+    usage = F.array(*(F.coalesce(feature, F.lit(_UNKNOWN_FEATURE)) for feature in _features()))
     split = (
         F.when(F.col("known_source").isNull(), UNLABELLED)
         .when(F.col("first_logged") >= test_from, TEST)
@@ -41,25 +41,21 @@ def classify_sessions(requests: DataFrame, test_from: date, seed: int = 0) -> Da
     )
     sessions = materialize(
         requests.groupBy("session_id")
-        .agg(
-            F.min("log_date").alias("first_logged"),
-            *(F.coalesce(value, F.lit(-1.0)).alias(name) for name, value in features.items()),
-        )
+        .agg(F.min("log_date").alias("first_logged"), usage.alias("usage"))
         .join(_known_sources(requests), "session_id", "left")
         .withColumn("split_name", split)
-    )
+    ).withColumn("features", array_to_vector("usage"))
 
     training = sessions.where(F.col("split_name") == TRAIN)
     sources = sorted(name for (name,) in training.select("known_source").distinct().collect())
     choices = F.lit(sources).cast("array<string>")
     if len(sources) > 1:
         label = F.array_position(choices, F.col("known_source")) - 1
+        # The trees differ by their features, as resampling rows would depend on their order.
         forest = RandomForestClassifier(
-            numTrees=10, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed
+            numTrees=7, maxDepth=7, bootstrap=False, featureSubsetStrategy="0.5", seed=seed
         )
-        assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = Pipeline(stages=[assemble, forest]).fit(training.withColumn("label", label))
-        scored = model.transform(sessions)
+        scored = forest.fit(training.withColumn("label", label)).transform(sessions)
     else:
         scored = sessions.withColumn("prediction", F.lit(0))
     predicted = F.get(choices, F.col("prediction").cast("int")).alias("predicted_source")
@@ -91,22 +87,21 @@ def _known_sources(requests: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
+def _features() -> list[Column]:
+    turns = F.count("*")
     span = seconds_between(F.min("start_time"), F.max("start_time"))
-    return {
-        "turns": F.count("*"),
-        "least_prompt": F.min(F.nullif("prompt_tokens", F.lit(0))),
-        "mean_prompt": F.avg("prompt_tokens"),
-        "mean_completion": F.avg("completion_tokens"),
-        "most_completion": F.max("completion_tokens"),
-        "mean_cost": F.avg("cost_usd"),
-        "most_user_messages": F.max("user_message_count"),
-        "cache_share": F.avg(F.col("cache_hit").cast("int")),
-        "mean_duration": F.avg(measured_duration()),
-        "mean_pause": F.try_divide(span, F.count("*") - 1),
-        "first_hour": F.hour(F.min("start_time")),
-        **{
-            f"model_share{bucket}": F.count_if(F.col("model_bucket") == bucket) / F.count("*")
-            for bucket in range(_MODEL_BUCKETS)
-        },
-    }
+    return [
+        turns,
+        # The smallest prompt of a request that did not fail gives away a client's system prompt.
+        F.min(F.nullif("prompt_tokens", F.lit(0))),
+        F.avg("prompt_tokens"),
+        F.avg("completion_tokens"),
+        F.max("completion_tokens"),
+        F.avg("cost_usd"),
+        F.max("user_message_count"),
+        F.count_if("cache_hit") / turns,
+        F.avg(measured_duration()),
+        F.try_divide(span, turns - 1),
+        F.hour(F.min("start_time")),
+        *(F.count_if(F.col("model_bucket") == bucket) / turns for bucket in range(_MODEL_BUCKETS)),
+    ]

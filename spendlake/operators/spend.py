@@ -21,7 +21,7 @@ BASELINE_DAYS, MIN_BASELINE_DAYS = 28, 5
 
 def cost_trend(requests: DataFrame) -> DataFrame:
     """Each source's cost on every calendar day, with its weekly mean and month-to-date total."""
-    daily = materialize(_daily_cost(requests, "source_app"))
+    daily = _daily_cost(requests, "source_app")
     filled = fill_days(daily, "source_app", "request_date", "cost_usd", calendar_of("request_date"))
     in_time = Window.partitionBy("source_app").orderBy("request_date")
     in_month = Window.partitionBy("source_app", F.trunc("request_date", "month"))
@@ -148,7 +148,7 @@ def key_sharing_groups(records: DataFrame) -> DataFrame:
     )
     # Linking a key's users to its first user connects them without listing their pairs.
     links = uses.join(owners, "key_alias").selectExpr("owner AS a", "user_name AS b")
-    teams = materialize(connected_groups(links).toDF("user_name", "group_name"))
+    teams = connected_groups(links).toDF("user_name", "group_name")
 
     owned_keys = owners.select(F.col("owner").alias("user_name"), F.lit(1).alias("keys"))
     members = materialize(

@@ -27,10 +27,12 @@ def calendar_of(day: str) -> Column:
 
 def fill_days(daily: DataFrame, key: str, day: str, amount: str, days: Column) -> DataFrame:
     """One row per `key` and date of the array `days`, with a missing `amount` as 0."""
-    grid = (
-        daily.select(key, days.alias("days"))
-        .dropDuplicates([key])
-        .select(key, F.explode("days").alias(day))
+    amounts = F.map_from_entries(F.collect_list(F.struct(day, amount)))
+    found = F.try_element_at("amounts", F.col(day))
+    return (
+        daily.withColumn("days", days)
+        .groupBy(key)
+        .agg(F.any_value("days").alias("days"), amounts.alias("amounts"))
+        .withColumn(day, F.explode("days"))
+        .select(key, day, F.coalesce(found, F.lit(0)).alias(amount))
     )
-    filled = grid.join(daily, [key, day], "left")
-    return filled.withColumn(amount, F.coalesce(amount, F.lit(0)))

@@ -100,3 +100,6 @@ VIEWS = _struct(
     end_date=DateType(),
     sources=ArrayType(StringType()),
 )
+
+# One figure of one of the dashboard's panels.
+FIGURES = _struct(panel=StringType(), label=StringType(), amount=DoubleType())

@@ -1,6 +1,5 @@
 """Parquet tables with one `log_date=YYYY-MM-DD` folder per day."""
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlake.sources.days import days_of, logged_on
-from spendlake.sources.files import Folder
+from spendlake.sources.files import Folder, TemporaryFolder
 from spendlake.sources.journal import Journal
 from spendlake.sources.tables import STRICT_READ, empty_table
 
@@ -69,12 +68,15 @@ class DayTable:
         still staged.
         """
         latest = self._journal.read().get(stream_id)
-        if latest is None or latest["batch_id"] < batch_id:
-            latest = {"batch_id": batch_id, "staged": f"_staged/{uuid.uuid4().hex}"}
-            self._writer(rows).parquet((self.folder / latest["staged"]).path)
-            self._journal.update({stream_id: latest})
-        for name in (self.folder / latest["staged"]).glob(f"{_DAY_FOLDER}*/part-*"):
-            self.folder.move(f"{latest['staged']}/{name}", name)
+        if latest and latest["batch_id"] >= batch_id:
+            self._move_in(latest["staged"])
+            return
+        staging = TemporaryFolder(self.folder, "_batch")
+        self._writer(rows).parquet((staging / "rows").path)
+        staged = (staging / "rows").path.removeprefix(f"{self.folder.path}/")
+        self._journal.update({stream_id: {"batch_id": batch_id, "staged": staged}})
+        self._move_in(staged)
+        staging.remove()
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Take days out of the table. As with an external table, their files are left in place."""
@@ -98,6 +100,10 @@ class DayTable:
         kept = rows.select(*(name for name in self.schema.names if name in rows.columns))
         return kept.hint("rebalance", "log_date").write.partitionBy("log_date")
 
+    def _move_in(self, staged: str) -> None:
+        for name in (self.folder / staged).glob(f"{_DAY_FOLDER}*/part-*"):
+            self.folder.move(f"{staged}/{name}", name)
+
     def _day_path(self, day: date) -> str:
         return (self.folder / f"{_DAY_FOLDER}{day.isoformat()}").path
 

@@ -70,10 +70,7 @@ class Folder:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _hadoop_path(self, name: str = ""):
-        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
 
 
 class TemporaryFolder(Folder):
@@ -87,6 +84,10 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *_error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._file_system.delete(self._hadoop_path(), True)
 
     def remove_on_exit(self) -> None:

@@ -14,21 +14,28 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._last_seen = (0, "{}")
 
     def read(self) -> dict:
         """The current state; empty before the first update."""
-        return self._latest()[1]
+        return json.loads(self._latest()[1])
 
     def update(self, changes: dict) -> None:
         """Set some top-level keys and keep the others."""
-        number, state = self._latest()
-        updated = state | changes
-        if updated != state:
-            self._folder.add_text(f"{number + 1:010d}.json", json.dumps(updated, sort_keys=True))
-
-    def _latest(self) -> tuple[int, dict]:
-        entries = self._folder.glob("[0-9]*.json")
-        if not entries:
-            return 0, {}
-        name = entries[-1]
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        number, text = self._latest()
+        updated = json.dumps(json.loads(text) | changes, sort_keys=True)
+        if updated != text:
+            self._folder.add_text(_file_name(number + 1), updated)
+            self._last_seen = (number + 1, updated)
+
+    def _latest(self) -> tuple[int, str]:
+        # Entries never change, so a stream that adds one per batch need not list them each time.
+        seen, _ = self._last_seen
+        if seen == 0 or (self._folder / _file_name(seen + 1)).exists():
+            for name in self._folder.glob("[0-9]*.json")[-1:]:
+                self._last_seen = (int(name.removesuffix(".json")), self._folder.read_text(name))
+        return self._last_seen
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

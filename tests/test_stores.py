@@ -143,9 +143,9 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
 
 
 def test_journal_keeps_other_keys_and_ignores_unfinished_drafts(spark, tmp_path):
-    journal = Journal(Folder(spark, str(tmp_path)))
+    journal, reopened = (Journal(Folder(spark, str(tmp_path))) for _ in range(2))
     journal.update({"a": 1, "b": "é"})
-    journal.update({"a": 2})
+    reopened.update({"a": 2})
     (tmp_path / ".draft-unfinished").write_text("{")
     assert journal.read() == {"a": 2, "b": "é"}
 
