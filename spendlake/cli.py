@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load days from the inbox, replacing what the lake holds for them."""
-    days = options.day or [yesterday()]
-    lines = RawArchive(spark, options.inbox).read(days)
-    return _status_of(ingest.ingest(Lake(spark, options.lake), lines, days, strict=options.strict))
+    lake, inbox = Lake(spark, options.lake), RawArchive(spark, options.inbox)
+    return _status_of(ingest.ingest_files(lake, inbox, options.day, strict=options.strict))
 
 
 def _scheduled(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,8 +63,9 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the days of a range that the lake lacks, and print those to fetch again."""
-    inbox = RawArchive(spark, options.inbox)
-    report = ingest.backfill(Lake(spark, options.lake), inbox.read, options.start, options.end)
+    lake = Lake(spark, options.lake)
+    load = partial(ingest.ingest_files, lake, RawArchive(spark, options.inbox))
+    report = ingest.backfill(lake, options.start, options.end, load)
     for day in report.missing:
         print(day)
     return NEEDS_ATTENTION if report.missing else 0

@@ -6,17 +6,18 @@ finished. Whatever goes wrong, `resume` can therefore complete the load from the
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendlake.operators import cleaning
 from spendlake.session import run_together
 from spendlake.sources.days import day_range, days_of, logged_on, yesterday
 from spendlake.sources.lake import DayStatus, Lake
+from spendlake.sources.raw_archive import RawArchive
 from spendlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -46,12 +47,21 @@ class BackfillReport:
     missing: list[date]
 
 
+def ingest_files(
+    lake: Lake, inbox: RawArchive, days: Iterable[date] | None = None, *, strict: bool = False
+) -> list[DayReport]:
+    """`ingest` an inbox's JSON Lines files for `days`. Archiving them takes no shuffle."""
+    wanted = _or_yesterday(days)
+    return ingest(lake, inbox.read(wanted), wanted, strict=strict, in_order=True)
+
+
 def ingest(
     lake: Lake,
     lines: DataFrame,
     days: Iterable[date] | None = None,
     *,
     strict: bool = False,
+    in_order: bool = False,
     keep_line_ids: bool = False,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> list[DayReport]:
@@ -59,15 +69,15 @@ def ingest(
 
     A day without lines is left alone. With `strict`, one bad line keeps its whole day out of the
     clean store. The archived files are what gets parsed, unless `keep_line_ids` asks for `lines` to
-    be read again so that the quarantine carries their own ids.
+    be read again so that the quarantine carries their own ids. For `in_order`, see `archive`.
     """
-    wanted = [yesterday()] if days is None else sorted(days)
+    wanted = _or_yesterday(days)
     found = days_of(lines.where(logged_on(wanted)))
     for day in sorted(set(wanted) - set(found)):
         log.warning("No lines for %s; skipping it.", day)
 
     attempt = lake.progress.next_attempt()
-    archive(lake, lines, found, attempt)
+    archive(lake, lines, found, attempt, in_order)
     reports = []
     for chunk in batched(found, days_per_commit):
         text = lines.where(logged_on(chunk)) if keep_line_ids else lake.raw.read(chunk)
@@ -109,15 +119,12 @@ def latest_runs(lines: DataFrame) -> DataFrame:
 
 
 def backfill(
-    lake: Lake, read_lines: Callable[[list[date]], DataFrame], start: date, end: date
+    lake: Lake, start: date, end: date, load: Callable[[list[date]], list[DayReport]]
 ) -> BackfillReport:
-    """Load just those days of a range for which the lake has no request.
-
-    `read_lines` is given these days and returns whatever lines there are for them.
-    """
+    """Give the days of a range that have no request to `load`, such as a bound `ingest_files`."""
     present = days_of(lake.requests(start, end))
     gaps = sorted(set(day_range(start, end)) - set(present))
-    filled = [day.log_date for day in ingest(lake, read_lines(gaps), gaps) if day.clean_rows]
+    filled = [report.log_date for report in load(gaps) if report.clean_rows]
     return BackfillReport(present, filled, sorted(set(gaps) - set(filled)))
 
 
@@ -127,35 +134,34 @@ def quarantine(lake: Lake, lines: DataFrame) -> None:
         lake.quarantine.replace_days(bad, days_of(lines))
 
 
-def archive(lake: Lake, lines: DataFrame, days: list[date], attempt: int) -> None:
-    """Store the raw copies of `days`, all of which must have lines."""
+def archive(
+    lake: Lake, lines: DataFrame, days: list[date], attempt: int, in_order: bool = False
+) -> None:
+    """Store the raw copies of `days`, all of which must have lines.
+
+    Lines are sorted by `line_id` first, unless their partitions are said to be `in_order`.
+    """
     lake.progress.mark(days, DayStatus.ARRIVING, attempt)
-    lake.raw.replace_days(lines, days)
+    lake.raw.replace_days(lines, days, in_order=in_order)
     lake.progress.mark(days, DayStatus.ARCHIVED, attempt)
 
 
 def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False) -> list[DayReport]:
     """Replace the clean and quarantined rows of every day among the staged lines."""
-    reports = []
-    for day in sorted(cleaning.line_counts(checked, "log_date").collect()):
-        failed = strict and day.bad_lines > 0
-        status, rows = (DayStatus.FAILED, 0) if failed else (DayStatus.LOADED, day.clean_rows)
-        reports.append(DayReport(**day.asDict() | {"status": status, "clean_rows": rows}))
-    days = {
-        status: [report.log_date for report in reports if report.status == status]
-        for status in (DayStatus.LOADED, DayStatus.FAILED)
-    }
-    loaded, every_day = days[DayStatus.LOADED], [report.log_date for report in reports]
+    counts = sorted(cleaning.line_counts(checked, "log_date").collect())
+    reports = [_judge(day, strict) for day in counts]
+    loaded = [report.log_date for report in reports if report.status == DayStatus.LOADED]
+    failed = [report.log_date for report in reports if report.status == DayStatus.FAILED]
 
     run_together(
         lake.spark,
         [
             lambda: lake.replace_requests(cleaning.valid_records(checked), loaded),
-            lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), every_day),
+            lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), loaded + failed),
         ],
     )
-    for status, reached in days.items():
-        lake.progress.mark(reached, status, attempt)
+    lake.progress.mark(loaded, DayStatus.LOADED, attempt)
+    lake.progress.mark(failed, DayStatus.FAILED, attempt)
     for report in reports:
         log.log(
             logging.ERROR if report.status == DayStatus.FAILED else logging.INFO,
@@ -163,3 +169,14 @@ def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False)
             vars(report),
         )
     return reports
+
+
+def _judge(counts: Row, strict: bool) -> DayReport:
+    report = DayReport(status=DayStatus.LOADED, **counts.asDict())
+    if strict and report.bad_lines:
+        return replace(report, status=DayStatus.FAILED, clean_rows=0)
+    return report
+
+
+def _or_yesterday(days: Iterable[date] | None) -> list[date]:
+    return [yesterday()] if days is None else sorted(days)

@@ -49,14 +49,15 @@ def run_scheduled(
         F.lit(past_due).alias("past_due"),
         F.lit(http_status).cast("int").alias("http_status"),
     )
-    process_runs(lake, run, inbox.read([day]).select("*", run_id))
+    process_runs(lake, run, inbox.read([day]).select("*", run_id), in_order=True)
 
 
-def process_runs(lake: Lake, runs: DataFrame, lines: DataFrame) -> None:
+def process_runs(lake: Lake, runs: DataFrame, lines: DataFrame, in_order: bool = False) -> None:
     """Handle any number of fetches in one pass, with the effect of handling them in turn.
 
     Failed and empty fetches write nothing but their line in the log. All other runs are checked and
-    counted, and each day's last one is stored. A late run still loads only its own day.
+    counted, and each day's last one is stored. A late run still loads only its own day. For
+    `in_order`, see `ingest.archive`.
     """
     planned = materialize(_plan(runs, lines))
     late_days = days_of(planned.where("past_due"))
@@ -65,16 +66,15 @@ def process_runs(lake: Lake, runs: DataFrame, lines: DataFrame) -> None:
         log.warning("The runs for %s were past due; a backfill finds days they missed.", listed)
 
     # A line belongs to the day that its run was for.
+    undated = lines.drop("log_date")
     loaded = planned.where(F.col("outcome") == LOADED).select("run_id", "log_date")
-    payloads = lines.drop("log_date").join(loaded, "run_id")
     # One row per calendar day.
     standing = F.broadcast(ingest.latest_runs(loaded))
-    file_keys = ["log_date", "run_id"]
 
     attempt = lake.progress.next_attempt()
-    ingest.archive(lake, payloads.join(standing, file_keys), days_of(loaded), attempt)
-    with cleaning.staged_lines(payloads) as checked:
-        ingest.publish(lake, checked.join(standing, file_keys), attempt)
+    ingest.archive(lake, undated.join(standing, "run_id"), days_of(loaded), attempt, in_order)
+    with cleaning.staged_lines(undated.join(loaded, "run_id")) as checked:
+        ingest.publish(lake, checked.join(standing, ["log_date", "run_id"]), attempt)
         entries = planned.join(cleaning.line_counts(checked, "run_id"), "run_id", "left")
         run_log(lake).upsert(entries.fillna(0), ["run_id"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.measures import total
 from spendlake.functions.times import month_start
-from spendlake.sources.days import logged_on
+from spendlake.sources.days import logged_on, rows_per_day
 from spendlake.sources.lake import Lake
 
 
@@ -25,11 +25,11 @@ def archive_before(lake: Lake, cutoff: date) -> list[date]:
     if not days:
         return []
     moving = lake.clean.read_days(days)
-    expected = _rows_per_day(moving)
+    expected = rows_per_day(moving)
     lake.cool.replace_days(moving, expected)
     lake.cool.drop_days(day for day in days if day not in expected)
 
-    found = _rows_per_day(lake.cool.read_days(days))
+    found = rows_per_day(lake.cool.read_days(days))
     wrong = [day.isoformat() for day in days if found.get(day) != expected.get(day)]
     if wrong:
         raise IncompleteCopyError(f"row counts differ for {', '.join(wrong)}")
@@ -52,7 +52,3 @@ def inventory(lake: Lake) -> DataFrame:
             total("cost_usd").alias("cost_usd"),
         )
     )
-
-
-def _rows_per_day(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("log_date").count().collect())

@@ -29,6 +29,18 @@ def field(name: str) -> JsonField:
     return JsonField(F.col(f"{name}_kind"), F.col(f"{name}_text"))
 
 
+def ready_to_parse(lines: DataFrame) -> DataFrame:
+    """Set up the session, and spread the lines of a few small or gzipped files over all cores."""
+    spark = lines.sparkSession
+    # VARIANT is to keep the last of a repeated name, as a typed read does. Spark consults this
+    # setting when a plan runs, so it has to stay set.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() * 2 >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Parse `line_text` and add the columns behind `field`, and these.
 
@@ -36,7 +48,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     a role for each object of the message list and null for anything else; if the list is set but is
     no array, `messages_are_no_list` is true.
     """
-    json_values.let_last_duplicate_win(lines.sparkSession)
+    lines = ready_to_parse(lines)
     for columns in _steps():
         lines = lines.withColumns(columns)
     return lines

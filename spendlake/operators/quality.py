@@ -8,6 +8,7 @@ from spendlake.functions.measures import billed, measured_duration, percent, tot
 from spendlake.operators import cleaning
 from spendlake.operators.duplicates import has_request_id
 from spendlake.operators.filters import has_session
+from spendlake.operators.parsing import ready_to_parse
 from spendlake.sources.days import days_of, logged_on
 from spendlake.sources.scratch import materialize
 
@@ -93,7 +94,6 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level fields the JSON objects have, with which types, how often and when."""
-    json_values.let_last_duplicate_win(lines.sparkSession)
     text = F.col("line_text")
     is_json = json_values.seal_is_intact(F.col("json"), text)
     fields = F.when(is_json, F.try_variant_get("json", "$[0]", "map<string, variant>"))
@@ -101,7 +101,8 @@ def field_profile(lines: DataFrame) -> DataFrame:
     # One more entry without a name counts the objects themselves in the same pass.
     entries = F.inline(F.array_append(typed, None)).alias("field_name", "json_type")
     counts = materialize(
-        lines.withColumn("json", json_values.sealed_variant(text))
+        ready_to_parse(lines)
+        .withColumn("json", json_values.sealed_variant(text))
         .select("log_date", entries)
         .groupBy("field_name", "json_type")
         .agg(*_occurrences())

@@ -1,7 +1,7 @@
 """Loads from raw log lines into a new lake, each described by what the lake holds afterwards."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +99,7 @@ def backfill_missing_days(
     """Fill the clean store's gaps from the fetched lines, and say which days are still missing."""
     lake, lines = _new_lake(spark), tables.log_lines(spark, data_dir)
     lake.clean.append(tables.requests(spark, data_dir))
-    report = ingest.backfill(lake, lambda gaps: lines.where(logged_on(gaps)), start, end)
+    report = ingest.backfill(lake, start, end, partial(ingest.ingest, lake, lines))
 
     statuses = [(day, status) for status, days in vars(report).items() for day in days]
     columns = pa.schema({"log_date": pa.date32(), "status": pa.string()})

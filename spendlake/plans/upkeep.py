@@ -16,7 +16,7 @@ from spendlake.sources import tables
 from spendlake.sources.day_table import DayTable
 from spendlake.sources.days import days_of
 from spendlake.sources.lake import Lake
-from spendlake.sources.scratch import scratch_path
+from spendlake.sources.scratch import application_folder, scratch_path
 
 MONTHLY_BILL = """
 SELECT trunc(log_date, 'month') AS month_start,
@@ -102,4 +102,7 @@ def archive_cold_days(spark: SparkSession, data_dir: str, today: date = REPORT_D
     """Move the days before the dashboard's range into monthly folders, and list both tiers."""
     lake = _lake_with_history(spark, data_dir)
     tiering.archive_before(lake, default_range(today)[0])
+    # The job leaves deleting to a lake's owner, and this lake was made just above.
+    for folder in lake.clean.unused_folders():
+        application_folder(spark).remove_inside(folder)
     return tiering.inventory(lake)

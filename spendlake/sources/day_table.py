@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from spendlake.sources.days import days_of, logged_on
+from spendlake.sources.days import logged_on, rows_per_day
 from spendlake.sources.files import Folder, TemporaryFolder
 from spendlake.sources.journal import Journal
 from spendlake.sources.tables import STRICT_READ, empty_table
 
 _DAY_FOLDER = "log_date="
+# Up to this many rows, no day is too large for one task.
+_SMALL_WRITE_ROWS = 500_000
 
 
 class DayTable:
@@ -41,17 +43,20 @@ class DayTable:
         Other days are not touched. Spark stages the files and swaps each day in when the write has
         succeeded. Object stores swap file by file, so a new day is also hidden until it is whole.
         """
-        days = set(days_of(rows) if days is None else days)
+        if days is not None:
+            days = set(days)
+            rows = rows.where(logged_on(sorted(days)))
+        sizes = rows_per_day(rows)
+        days = set(sizes) if days is None else days
         if not days:
             return
-        rows = rows.where(logged_on(sorted(days)))
         existing, hidden = days & self._day_folders(), self._hidden_days()
-        emptied = existing.difference(days_of(rows)) if existing else set()
 
         self._hide(hidden | (days - existing))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite")
-        for day in emptied:
+        if sizes:
+            writer = self._writer(rows, sum(sizes.values())).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        for day in existing.difference(sizes):
             # A dynamic overwrite passes over days without rows, which would keep their old ones.
             nothing = empty_table(self.spark, self.schema).drop("log_date")
             nothing.write.parquet(self._day_path(day), mode="overwrite")
@@ -72,7 +77,7 @@ class DayTable:
             self._move_in(latest["staged"])
             return
         staging = TemporaryFolder(self.folder, "_batch")
-        self._writer(rows).parquet((staging / "rows").path)
+        self._writer(rows, rows.count()).parquet((staging / "rows").path)
         staged = (staging / "rows").path.removeprefix(f"{self.folder.path}/")
         self._journal.update({stream_id: {"batch_id": batch_id, "staged": staged}})
         self._move_in(staged)
@@ -95,10 +100,15 @@ class DayTable:
         reader = reader.options(basePath=self.folder.path, **STRICT_READ)
         return reader.parquet(*map(self._day_path, days)).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        kept = rows.select(*(name for name in self.schema.names if name in rows.columns))
-        return kept.hint("rebalance", "log_date").write.partitionBy("log_date")
+    def _writer(self, rows: DataFrame, row_count: int | None = None) -> DataFrameWriter:
+        # Rebalancing gives a small day one file and splits a large day over many tasks. But it
+        # would leave all files of a small write to one task, and then opening them takes longest.
+        rows = rows.select(*(name for name in self.schema.names if name in rows.columns))
+        if row_count is not None and row_count <= _SMALL_WRITE_ROWS:
+            by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, "log_date")
+        else:
+            by_day = rows.hint("rebalance", "log_date")
+        return by_day.write.partitionBy("log_date")
 
     def _move_in(self, staged: str) -> None:
         for name in (self.folder / staged).glob(f"{_DAY_FOLDER}*/part-*"):

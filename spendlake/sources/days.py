@@ -27,6 +27,11 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.log_date for row in rows.select("log_date").distinct().collect())
 
 
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each `log_date` that has any."""
+    return dict(rows.groupBy("log_date").count().collect())
+
+
 def logged_on(days: Iterable[date]) -> Column:
     """Whether `log_date` is one of the days, in a form that prunes partitions and row groups."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

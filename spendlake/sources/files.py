@@ -74,7 +74,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside another. It is the only kind that is ever removed."""
+    """A new, uniquely named folder inside another. Nothing else is ever removed."""
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
@@ -90,6 +90,13 @@ class TemporaryFolder(Folder):
         """Remove the folder with all that it holds."""
         self._file_system.delete(self._hadoop_path(), True)
 
+    def remove_inside(self, path: str) -> None:
+        """Remove something that was written into this folder, and refuse any other path."""
+        name = path.removeprefix(f"{self.path}/")
+        if name == path or ".." in name.split("/"):
+            raise ValueError(f"{path} is not inside {self.path}")
+        self._file_system.delete(self._hadoop_path(name), True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the Spark application's process ends."""
         self._file_system.deleteOnExit(self._hadoop_path())

@@ -77,24 +77,27 @@ class RawArchive:
         files = reader.load((self.folder / _ANY_DAY).path)
         return files.select(day_of_file("path").alias("log_date"))
 
-    def replace_days(self, lines: DataFrame, days: Iterable[date] | None = None) -> None:
+    def replace_days(
+        self, lines: DataFrame, days: Iterable[date] | None = None, *, in_order: bool = False
+    ) -> None:
         """Store the lines of `days`, by default all, in place of those days' files.
 
-        A day's files, in name order, hold its lines in `line_id` order.
+        A day's files, in name order, hold its lines in `line_id` order. That takes a shuffle of all
+        the text, unless the partitions are `in_order` already, as those from `read` are.
         """
-        self._write(lines, days, overwrite=True)
+        days = days_of(lines) if days is None else sorted(days)
+        wanted = lines.where(logged_on(days))
+        sort = wanted.sortWithinPartitions if in_order else wanted.orderBy
+        self._write(sort("log_date", "line_id"), days, overwrite=True)
 
     def add_files(self, lines: DataFrame) -> None:
         """Store lines as further files of their days."""
-        self._write(lines, None, overwrite=False)
+        self._write(lines.orderBy("log_date", "line_id"), days_of(lines), overwrite=False)
 
-    def _write(self, lines: DataFrame, days: Iterable[date] | None, overwrite: bool) -> None:
-        days = days_of(lines) if days is None else sorted(days)
-        if not days:
-            return
-        ordered = lines.where(logged_on(days)).orderBy("log_date", "line_id")
-        with self._table_over(days) as table:
-            ordered.select("line_text", "log_date").write.insertInto(table, overwrite=overwrite)
+    def _write(self, lines: DataFrame, days: list[date], overwrite: bool) -> None:
+        if days:
+            with self._table_over(days) as table:
+                lines.select("line_text", "log_date").write.insertInto(table, overwrite=overwrite)
 
     @contextmanager
     def _table_over(self, days: list[date]) -> Iterator[str]:

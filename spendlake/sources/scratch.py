@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,8 @@ from spendlake.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_creating = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,9 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder, which goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    with _creating:
+        if application not in _application_folders:
+            made = TemporaryFolder(Folder(spark, shared_folder(spark)), "spendlake")
+            made.remove_on_exit()
+            _application_folders[application] = made
+    return _application_folders[application]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder, which lasts as long as the application."""
-    return (_application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
+    return (application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -49,14 +62,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running job piles nothing up."""
-    with TemporaryFolder(_application_folder(rows.sparkSession), "stage") as folder:
+    with TemporaryFolder(application_folder(rows.sparkSession), "stage") as folder:
         yield write_and_read(rows, (folder / "rows").path)
-
-
-def _application_folder(spark: SparkSession) -> Folder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        made = TemporaryFolder(Folder(spark, shared_folder(spark)), "spendlake")
-        made.remove_on_exit()
-        _application_folders[application] = made.path
-    return Folder(spark, _application_folders[application])

@@ -1,6 +1,8 @@
 """The daily load and its scheduled entry point. Broken lines are made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,7 @@ from spendlake.sources.lake import DayStatus, Lake
 from spendlake.sources.raw_archive import RawArchive
 from tests.comparing import data_files, tuples, values
 from tests.rows import DAY, day, line, lines
+from tests.settings import setting
 
 
 def good(name):
@@ -35,6 +38,19 @@ def test_a_day_without_lines_is_skipped_and_nothing_is_written(spark, lake, capl
     assert f"No lines for {DAY}" in caplog.text
 
 
+def test_a_file_read_in_many_pieces_is_archived_byte_for_byte(spark, lake, tmp_path):
+    content = "".join(f"{good(str(number))}\n" for number in range(300))
+    fetched = tmp_path / "inbox/2025/03/10/log.jsonl"
+    fetched.parent.mkdir(parents=True)
+    fetched.write_text(content)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        ingest.ingest_files(lake, RawArchive(spark, str(tmp_path / "inbox")), [DAY])
+    copies = sorted(Path(lake.path("raw/2025/03/10")).glob("part-*"))
+    assert len(copies) > 10
+    assert "".join(copy.read_text() for copy in copies) == content
+    assert len(stored_ids(lake)) == 300
+
+
 def test_loading_again_replaces_raw_clean_and_quarantined_rows(spark, lake):
     first = lines(spark, {day(0): [good("a"), "oops"], day(1): [good("b")], day(2): [good("c")]})
     for _ in range(2):
@@ -104,7 +120,8 @@ def test_backfill_fills_only_gaps_and_a_second_one_adds_nothing(spark, lake, tmp
     files = {day(0): [good("no")], day(1): [good("new")], day(2): ["oops"]}
     inbox.replace_days(lines(spark, files))
 
-    first, second = (ingest.backfill(lake, inbox.read, day(0), day(3)) for _ in range(2))
+    load = partial(ingest.ingest_files, lake, inbox)
+    first, second = (ingest.backfill(lake, day(0), day(3), load) for _ in range(2))
     assert first == ingest.BackfillReport([day(0)], [day(1)], [day(2), day(3)])
     assert second == ingest.BackfillReport([day(0), day(1)], [], [day(2), day(3)])
     assert stored_ids(lake) == ["kept", "new"]

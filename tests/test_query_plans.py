@@ -83,7 +83,8 @@ def test_sql_on_the_lake_skips_other_days(spark, lake):
 
 
 def test_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
-    cleaning.check_lines(tables.log_lines(spark, data_dir)).explain("codegen")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        cleaning.check_lines(tables.log_lines(spark, data_dir)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= 8000
 

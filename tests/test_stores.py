@@ -52,6 +52,17 @@ def test_replacing_touches_only_the_named_days_and_can_empty_one(spark, lake):
     assert spark.read.parquet(lake.clean.folder.path).count() == 2
 
 
+def test_a_hot_day_is_written_by_several_tasks_and_a_small_day_by_one(spark, lake):
+    rows = spark.range(600_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("request_id"),
+        F.when(F.col("id") % 1000 == 0, day(1)).otherwise(day(0)).alias("log_date"),
+    )
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
+        lake.clean.replace_days(rows)
+    hot, small = (len(lake.clean.read_days([when]).inputFiles()) for when in (day(0), day(1)))
+    assert hot > 2 and small == 1
+
+
 def test_a_failed_write_leaves_old_days_readable_and_new_ones_unseen(spark, lake):
     lake.clean.replace_days(logged(spark, 0, request_id="old"))
     with pytest.raises(SPARK_ERRORS):
@@ -158,6 +169,13 @@ def test_staged_rows_are_removed_after_their_block(spark):
     assert folder.is_relative_to(urlparse(scratch.shared_folder(spark)).path)
 
 
+def test_nothing_outside_the_applications_own_folder_can_be_removed(spark, tmp_path):
+    own = scratch.application_folder(spark)
+    for path in (str(tmp_path), f"{own.path}/../other", f"{own.path}-other"):
+        with pytest.raises(ValueError, match="not inside"):
+            own.remove_inside(path)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -120,7 +120,7 @@ def test_an_archived_day_is_no_gap_and_can_still_be_replaced(spark, lake):
     lake.clean.append(requests(spark, {"log_date": day(0)}, {"log_date": day(1)}))
     tiering.archive_before(lake, day(2))
     refetched = lines(spark, {day(0): [line(request_id="new")], day(1): [""]})
-    assert ingest.backfill(lake, lambda gaps: refetched, day(0), day(1)).present == [day(0), day(1)]
+    assert ingest.backfill(lake, day(0), day(1), lambda gaps: []).present == [day(0), day(1)]
 
     ingest.apply_reruns(lake, refetched)
     assert values(lake.requests(), "request_id") == ["new"]
