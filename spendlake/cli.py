@@ -21,11 +21,13 @@ from spendlake.sources import tables
 from spendlake.sources.days import today, yesterday
 from spendlake.sources.lake import DayStatus, Lake
 from spendlake.sources.raw_archive import RawArchive
+from spendlake.sources.versioned_table import VersionedTable
 from spendlake.streaming.ingest import append_new_files, rebuild_touched_days
 
 # A job exits with this when it ran to its end but left something for a person to look at.
 NEEDS_ATTENTION = 3
 PREVIEW_ROWS = 50
+DASHBOARD_FOLDER = "dashboard"
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -90,17 +92,24 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Move old days to the cool tier, and print the hot folders that may now be deleted."""
+    """Move old days to the cool tier."""
+    archive_before(Lake(spark, options.lake), options.before or default_range(today())[0])
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that are no longer read and may be deleted while no job is running."""
     lake = Lake(spark, options.lake)
-    archive_before(lake, options.before or default_range(today())[0])
-    for folder in lake.clean.unused_folders():
-        print(folder)
+    summaries = [VersionedTable(spark, lake.path(name)) for name in rollups.TABLE_NAMES]
+    dashboard = Dashboard(spark, lake.path(DASHBOARD_FOLDER))
+    for store in (lake.clean, schedule.run_log(lake), *summaries, dashboard):
+        for folder in store.unused_folders():
+            print(folder)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the dashboard's frames, by default for the last 30 days."""
     lake = Lake(spark, options.lake)
-    dashboard = Dashboard(spark, lake.path("dashboard"))
+    dashboard = Dashboard(spark, lake.path(DASHBOARD_FOLDER))
     start, end = chosen_range(options.start, options.end)
     if not dashboard.refresh(lake.requests(start, end), start, end, options.sources):
         return NEEDS_ATTENTION
@@ -182,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("archive", _archive, "lake")
     command.add_argument("--before", **day, help="by default the dashboard's first day")
 
+    add("unused", _unused, "lake")
+
     command = add("dashboard", _dashboard, "lake")
     command.add_argument("--start", **day, help="without --end, this day alone")
     command.add_argument("--end", **day)

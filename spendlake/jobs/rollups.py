@@ -13,6 +13,9 @@ from spendlake.sources.days import logged_on
 from spendlake.sources.lake import Lake
 from spendlake.sources.versioned_table import VersionedTable
 
+SESSIONS, ROLLUP, UNIQUES = "sessions", "daily_rollup", "daily_uniques"
+TABLE_NAMES = (SESSIONS, ROLLUP, UNIQUES)
+
 
 class ChangedDayError(ValueError):
     """A day that the session table already counts was offered again with other requests."""
@@ -130,9 +133,9 @@ class DailyUniques:
 
 
 def refresh_all(lake: Lake, days: list[date]) -> None:
-    """Bring the lake's `sessions`, `daily_rollup` and `daily_uniques` up to date with `days`."""
+    """Bring all three of the lake's summaries up to date with `days`."""
     requests = lake.requests_of(days)
-    sessions = SessionTable(lake.spark, lake.path("sessions"))
+    sessions = SessionTable(lake.spark, lake.path(SESSIONS))
 
     def refresh_sessions() -> None:
         try:
@@ -144,8 +147,8 @@ def refresh_all(lake: Lake, days: list[date]) -> None:
         lake.spark,
         [
             refresh_sessions,
-            lambda: DailyRollup(lake.spark, lake.path("daily_rollup")).refresh(requests, days),
-            lambda: DailyUniques(lake.spark, lake.path("daily_uniques")).refresh(requests, days),
+            lambda: DailyRollup(lake.spark, lake.path(ROLLUP)).refresh(requests, days),
+            lambda: DailyUniques(lake.spark, lake.path(UNIQUES)).refresh(requests, days),
         ],
     )
 

@@ -17,7 +17,7 @@ from spendlake.sources.scratch import materialize
 
 # Groups with fewer rows than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.spendlake.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 2500
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _MAX_SLICES = 4096

@@ -119,12 +119,16 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 
 def refetch_changes(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The requests that each newly fetched file adds to, removes from or changes in its day's old
-    one."""
+    """The requests that each new file adds to, removes from or changes in its day's old file."""
     file_keys = ["run_id", "log_date"]
-    new_files = new_lines.select(*file_keys).distinct()
+    # One row per calendar day.
+    runs = F.broadcast(new_lines.groupBy("log_date").agg(F.collect_set("run_id").alias("runs")))
     refetched = old_lines.where(logged_on(days_of(new_lines)))
-    old = _standing_amounts(refetched, ["log_date"], "old").join(new_files, "log_date")
+    old = (
+        _standing_amounts(refetched, ["log_date"], "old")
+        .join(runs, "log_date")
+        .select("request_id", "log_date", "old", F.explode("runs").alias("run_id"))
+    )
     new = _standing_amounts(new_lines, file_keys, "new")
     change = (
         F.when(F.col("old").isNull(), "added")

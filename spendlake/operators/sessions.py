@@ -190,8 +190,7 @@ def model_switches(requests: DataFrame) -> DataFrame:
 
 
 def infer_sessions(requests: DataFrame, idle: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Split each user's and source's requests without a session id wherever they pause for longer
-    than `idle`.
+    """Split each user's and source's requests without a session id at pauses longer than `idle`.
 
     No pause fits into a stretch of time as long as `idle`, so requests are first summed by such
     stretches. The window then sees a number of rows per user that only the calendar decides.

@@ -38,8 +38,8 @@ def test_a_lakes_life_from_first_load_to_archive(run, inbox, tmp_path):
     assert run("resume", lake) == run("summarize", lake, "--day", "2025-03-10") == (0, "")
     assert "updated" in run("upsert", lake, inbox, "--day", "2025-03-11")[1]
 
-    archived = run("archive", lake, "--before", "2025-03-11")
-    assert archived == (0, f"{lake}/clean/log_date=2025-03-10\n")
+    assert run("archive", lake, "--before", "2025-03-11") == (0, "")
+    assert run("unused", lake) == (0, f"{lake}/clean/log_date=2025-03-10\n")
     assert "3.5" in run("sql", lake, "SELECT sum(cost_usd) FROM clean_requests")[1]
     assert "3.5" in run("dashboard", lake, "--end", "2025-03-31", "--sources")[1]
     assert run("dashboard", lake, "--start", "2020-01-01") == (NEEDS_ATTENTION, "")
