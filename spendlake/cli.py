@@ -93,7 +93,8 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move old days to the cool tier."""
-    archive_before(Lake(spark, options.lake), options.before or default_range(today())[0])
+    first_shown, _ = default_range(today())
+    archive_before(Lake(spark, options.lake), options.before or first_shown.replace(day=1))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +102,7 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lake(spark, options.lake)
     summaries = [VersionedTable(spark, lake.path(name)) for name in rollups.TABLE_NAMES]
     dashboard = Dashboard(spark, lake.path(DASHBOARD_FOLDER))
-    for store in (lake.clean, schedule.run_log(lake), *summaries, dashboard):
+    for store in (lake.clean, lake.cool, schedule.run_log(lake), *summaries, dashboard):
         for folder in store.unused_folders():
             print(folder)
 
@@ -189,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     add("summarize", _summarize, "lake", "--day")
 
     command = add("archive", _archive, "lake")
-    command.add_argument("--before", **day, help="by default the dashboard's first day")
+    command.add_argument("--before", **day, help="by default, months that are over 30 days past")
 
     add("unused", _unused, "lake")
 

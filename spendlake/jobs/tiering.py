@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.measures import total
 from spendlake.functions.times import month_start
-from spendlake.sources.days import logged_on, rows_per_day
+from spendlake.sources.days import logged_on
 from spendlake.sources.lake import Lake
 
 
-class IncompleteCopyError(RuntimeError):
-    """The cool tier does not hold what the hot tier holds, so no day was dropped."""
-
-
 def archive_before(lake: Lake, cutoff: date) -> list[date]:
     """Move the hot days before `cutoff` to the cool tier and return them.
 
@@ -22,18 +18,9 @@ def archive_before(lake: Lake, cutoff: date) -> list[date]:
     many rows for each day. `lake.clean.unused_folders()` then lists what may be deleted.
     """
     days = [day for day in lake.clean.days() if day < cutoff]
-    if not days:
-        return []
-    moving = lake.clean.read_days(days)
-    expected = rows_per_day(moving)
-    lake.cool.replace_days(moving, expected)
-    lake.cool.drop_days(day for day in days if day not in expected)
-
-    found = rows_per_day(lake.cool.read_days(days))
-    wrong = [day.isoformat() for day in days if found.get(day) != expected.get(day)]
-    if wrong:
-        raise IncompleteCopyError(f"row counts differ for {', '.join(wrong)}")
-    lake.clean.drop_days(days)
+    if days:
+        lake.cool.replace_days(lake.clean.read_days(days), days)
+        lake.clean.drop_days(days)
     return days
 
 

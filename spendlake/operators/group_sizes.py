@@ -16,20 +16,20 @@ def with_group_size(
 ) -> DataFrame:
     """Add the number, or summed `weight`, of the rows that share the row's non-null `keys`."""
     size = F.count("*") if weight is None else F.sum(weight)
-    return join_group_sizes(rows, rows.groupBy(*keys).agg(size.alias(name)))
+    return join_groups(rows, rows.groupBy(*keys).agg(size.alias(name)), keys, name)
 
 
-def join_group_sizes(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Join rows to `sizes`, which has one row per group: its keys and, last, its size.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Join rows to `groups`, which has one row per value of `keys` and tells the group's `size`.
 
-    Rows of the largest groups get their size from a broadcast of bounded length and are never
-    shuffled; only the others take part in a shuffled join. Adaptive execution cannot do this for
-    us: it does not split a join that follows an aggregate.
+    Rows of the largest groups are served by a broadcast of bounded length and are never shuffled;
+    only the others take part in a shuffled join. Adaptive execution cannot do this for us: it does
+    not split a join that follows an aggregate.
     """
-    *keys, size = sizes.columns
-    # Catalyst would infer this filter for only some uses of the sizes, and then count twice.
-    sizes = sizes.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
-    largest = F.broadcast(sizes.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS))
+    keys = list(keys)
+    # Catalyst would infer this filter for only some uses of the groups, and then aggregate twice.
+    groups = groups.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS))
     in_largest = rows.join(largest, keys)
-    in_others = rows.join(largest, keys, "left_anti").join(sizes, keys)
-    return in_largest.unionByName(in_others).select(*rows.columns, size)
+    in_others = rows.join(largest, keys, "left_anti").join(groups, keys)
+    return in_largest.unionByName(in_others).select(*rows.columns, *groups.drop(*keys).columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions import labels
 from spendlake.functions.measures import comparable_money, percent, total
+from spendlake.functions.times import month_start
 from spendlake.operators.filters import from_sources
 from spendlake.operators.summaries import position_by, whole_summary
 
@@ -15,6 +16,8 @@ OTHER_FAMILIES = "Others"
 INPUT_TOKENS, OUTPUT_TOKENS = "Input (prompt)", "Output (completion)"
 ALL = "ALL"
 
+_CUBE_DIMENSIONS = ("log_month", "source_app", "model")
+
 
 def selected_totals(selected: Column, prefix: str = "") -> list[Column]:
     """Aggregates of a session's selected rows, from which `headline_figures` are made."""
@@ -131,30 +134,22 @@ def usage_cube(requests: DataFrame) -> DataFrame:
     Sessions and users are cubed apart and joined. Counting both in one cube would copy every
     request 24 times; this way only rows already summed per session or user are copied, 8 times.
     """
-    dimensions = ["log_month", "source_app", "model"]
-    monthly = requests.withColumn("log_month", F.trunc("log_date", "month"))
-
-    def cube(member: str, distinct_name: str, **sums: Column) -> DataFrame:
-        members = monthly.groupBy(*dimensions, member).agg(
-            F.count("*").alias("rows"), *(value.alias(name) for name, value in sums.items())
-        )
-        cells = members.cube(*dimensions).agg(
-            F.grouping_id().alias("rolled_up"),
-            F.count_distinct(member).alias(distinct_name),
-            *(total(name).alias(name) for name in sums),
-        )
-        month_text = F.substring(F.col("log_month").cast("string"), 1, 7)
-        return cells.withColumn("log_month", month_text).fillna(ALL, dimensions)
-
-    sums = {
-        "requests": F.count("*"),
-        "total_tokens": F.sum("total_tokens"),
-        "cost_usd": F.sum("cost_usd"),
-    }
-    keys = ["rolled_up", *dimensions]
-    both = cube("user_name", "users", **sums).join(cube("session_id", "sessions"), keys)
+    monthly = requests.withColumns({"log_month": month_start("log_date"), "requests": F.lit(1)})
+    keys = ["rolled_up", *_CUBE_DIMENSIONS]
+    sessions = _cube(monthly, "session_id", "sessions").select(*keys, "sessions")
+    both = _cube(monthly, "user_name", "users").join(sessions, keys)
     return both.select(*keys, "requests", "sessions", "users", "total_tokens", "cost_usd")
 
 
+def _cube(monthly: DataFrame, member: str, distinct_name: str) -> DataFrame:
+    sums = [total(name).alias(name) for name in ("requests", "total_tokens", "cost_usd")]
+    members = monthly.groupBy(*_CUBE_DIMENSIONS, member).agg(*sums)
+    cells = members.cube(*_CUBE_DIMENSIONS).agg(
+        F.grouping_id().alias("rolled_up"), F.count_distinct(member).alias(distinct_name), *sums
+    )
+    month_text = F.substring(F.col("log_month").cast("string"), 1, 7)
+    return cells.withColumn("log_month", month_text).fillna(ALL, _CUBE_DIMENSIONS)
+
+
 def _share_of_requests() -> Column:
     return percent("requests", F.sum("requests").over(whole_summary())).alias("share_pct")

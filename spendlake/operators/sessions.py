@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.measures import percent, total
 from spendlake.functions.times import period_number
 from spendlake.operators.filters import for_models, from_sources, has_session
-from spendlake.operators.group_sizes import join_group_sizes, with_group_size
+from spendlake.operators.group_sizes import join_groups, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
 from spendlake.operators.overview import selected_totals
 from spendlake.sources.scratch import materialize
@@ -80,7 +80,7 @@ def record_table(selected: DataFrame, summary: DataFrame) -> DataFrame:
     """The requests with their turns from a `session_summary`, newest first and numbered."""
     # The order within a day is free, so a hash spreads a busy day over many slices.
     shuffled = F.xxhash64("request_id", "start_time").alias("place_in_day")
-    counted = join_group_sizes(selected, summary.select("session_id", "turns"))
+    counted = join_groups(selected, summary.select("session_id", "turns"), ["session_id"], "turns")
     records = materialize(counted.select(*RECORD_COLUMNS, shuffled))
     newest_first = [F.isnull("request_date"), -F.unix_date("request_date"), "place_in_day"]
     numbered = scan_in_order(records, [], newest_first, running={"position": F.lit(1)})

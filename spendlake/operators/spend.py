@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spendlake.functions import labels
 from spendlake.functions.measures import billed, comparable_money, measured_duration, percent, total
+from spendlake.functions.times import month_start
 from spendlake.operators.duplicates import latest_records
 from spendlake.operators.graphs import connected_groups
+from spendlake.operators.group_sizes import join_groups
 from spendlake.operators.ordered import scan_in_order
 from spendlake.operators.overview import user_totals
 from spendlake.operators.summaries import calendar_of, fill_days
@@ -24,7 +26,7 @@ def cost_trend(requests: DataFrame) -> DataFrame:
     daily = _daily_cost(requests, "source_app")
     filled = fill_days(daily, "source_app", "request_date", "cost_usd", calendar_of("request_date"))
     in_time = Window.partitionBy("source_app").orderBy("request_date")
-    in_month = Window.partitionBy("source_app", F.trunc("request_date", "month"))
+    in_month = Window.partitionBy("source_app", month_start("request_date"))
     return filled.select(
         "*",
         F.avg("cost_usd").over(in_time.rowsBetween(-6, 0)).alias("avg_7d"),
@@ -134,21 +136,19 @@ def spend_by_tag(records: DataFrame) -> DataFrame:
 
 def key_sharing_groups(records: DataFrame) -> DataFrame:
     """Each user's team: everyone they are linked to by a chain of shared access keys."""
-    # Every side of a join below is a written table, so Spark can split the join for a key or a
-    # team that holds very many users.
     uses = materialize(
         records.where(F.col("user_name") != "")
         .groupBy("user_name", labels.non_empty(KEY_ALIAS).alias("key_alias"))
         .agg(F.sum(billed("spend")).alias("cost_usd"))
     )
-    owners = materialize(
+    owners = (
         uses.where(F.col("key_alias").isNotNull())
         .groupBy("key_alias")
-        .agg(F.min("user_name").alias("owner"))
+        .agg(F.min("user_name").alias("owner"), F.count("*").alias("users"))
     )
     # Linking a key's users to its first user connects them without listing their pairs.
-    links = uses.join(owners, "key_alias").selectExpr("owner AS a", "user_name AS b")
-    teams = connected_groups(links).toDF("user_name", "group_name")
+    links = join_groups(uses, owners, ["key_alias"], "users").select("owner", "user_name")
+    teams = connected_groups(links.toDF("a", "b")).toDF("user_name", "group_name")
 
     owned_keys = owners.select(F.col("owner").alias("user_name"), F.lit(1).alias("keys"))
     members = materialize(
@@ -163,7 +163,8 @@ def key_sharing_groups(records: DataFrame) -> DataFrame:
         F.sum("keys").alias("group_keys"),
         F.sum("cost_usd").alias("group_cost_usd"),
     )
-    return members.join(materialize(groups), "group_name").select("user_name", *groups.columns)
+    grouped = join_groups(members, groups, ["group_name"], "group_users")
+    return grouped.select("user_name", *groups.columns)
 
 
 def _daily_cost(requests: DataFrame, key: str) -> DataFrame:

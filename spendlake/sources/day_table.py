@@ -112,7 +112,7 @@ class DayTable:
 
     def _move_in(self, staged: str) -> None:
         for name in (self.folder / staged).glob(f"{_DAY_FOLDER}*/part-*"):
-            self.folder.move(f"{staged}/{name}", name)
+            (self.folder / staged / name).move_to(self.folder / name)
 
     def _day_path(self, day: date) -> str:
         return (self.folder / f"{_DAY_FOLDER}{day.isoformat()}").path

@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk. It need not exist yet."""
@@ -38,14 +40,14 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename an entry of this folder. An existing target is never replaced."""
-        destination = self._hadoop_path(target)
+    def move_to(self, target: "Folder") -> None:
+        """Rename what is at this path, within its file system. A target is never replaced."""
+        destination = target._hadoop_path()
         if self._file_system.exists(destination):
-            raise FileExistsError(f"{self.path}/{target}")
+            raise FileExistsError(target.path)
         self._file_system.mkdirs(destination.getParent())
-        if not self._file_system.rename(self._hadoop_path(source), destination):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
+        if not self._file_system.rename(self._hadoop_path(), destination):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -63,14 +65,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        (self / draft).move_to(self / name)
 
     @cached_property
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _hadoop_path(self, name: str = ""):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return getattr(self.spark._jvm, _PATH_CLASS)(f"{self.path}/{name}")
 
 
 class TemporaryFolder(Folder):

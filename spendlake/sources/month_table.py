@@ -1,20 +1,30 @@
 """The cool tier: old days compacted into one `log_month=YYYY-MM-01` folder per month."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.functions.times import month_start
-from spendlake.sources.days import logged_on
+from spendlake.sources.days import logged_on, rows_per_day
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
 from spendlake.sources.tables import STRICT_READ, empty_table
 
 
+class IncompleteCopyError(RuntimeError):
+    """The written months lack rows or have too many, so the table was left as it was."""
+
+
 class MonthTable:
-    """A table that is read and replaced by days like a `DayTable`, but has far fewer files."""
+    """A table that is read and replaced by days like a `DayTable`, but has far fewer files.
+
+    It may hold the only copy of a day, so nothing is overwritten: a month is written anew into a
+    `version=` folder, and the journal says which version holds each day.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -24,40 +34,59 @@ class MonthTable:
 
     def days(self) -> list[date]:
         """The days that have been put here, in order."""
-        return list(map(date.fromisoformat, self._journal.read().get("days", [])))
+        return sorted(self._folder_of_day())
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of these days, from the folders of their months only."""
-        days = sorted(set(days) & set(self.days()))
-        months = {f"log_month={day.replace(day=1).isoformat()}" for day in days}
-        found = [(self.folder / name).path for name in self.folder.glob("*") if name in months]
-        if not found:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**STRICT_READ)
-        return reader.parquet(*found).where(logged_on(days))
+        stored = self._folder_of_day()
+        return self._scan({day: stored[day] for day in stored.keys() & days})
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Store the `rows` of `days`, writing their months anew with all other days kept."""
-        days, stored = set(days), set(self.days())
+        """Make `rows` the whole content of `days`, writing their months anew with the other days.
+
+        The new months count only once they have been read back and hold as many rows for each day.
+        """
+        days, stored, version = set(days), self._folder_of_day(), uuid.uuid4().hex
         months = {day.replace(day=1) for day in days}
-        staying = self.read_days(day for day in stored - days if day.replace(day=1) in months)
-        (
-            rows.unionByName(staying)
-            .withColumn("log_month", month_start("log_date"))
-            .hint("rebalance", "log_month")
-            # Sorted by day, most of a month's row groups are skipped by a read of a few days.
-            .sortWithinPartitions("log_month", "log_date")
-            .write.partitionBy("log_month")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, mode="overwrite")
-        )
-        self._list_days(stored | days)
+        others = {day: name for day, name in stored.items() if day not in days}
+        staying = self.read_days(day for day in others if day.replace(day=1) in months)
+        whole_months = rows.unionByName(staying)
+
+        expected = rows_per_day(whole_months)
+        self._write(whole_months, version)
+        written = {day: f"log_month={day.replace(day=1)}/version={version}" for day in expected}
+        found = rows_per_day(self._scan(written))
+        if wrong := sorted(str(day) for day in expected if found.get(day) != expected[day]):
+            raise IncompleteCopyError(f"row counts differ for {', '.join(wrong)}")
+        self._record(others | written)
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Take days out of the table. Their rows go when their month is next written."""
-        stored = set(self.days())
-        if dropped := stored.intersection(days):
-            self._list_days(stored - dropped)
+        stored = self._folder_of_day()
+        if dropped := stored.keys() & days:
+            self._record({day: name for day, name in stored.items() if day not in dropped})
+
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions, which may be deleted while no job is running."""
+        current = set(self._folder_of_day().values())
+        names = self.folder.glob("log_month=*/version=*")
+        return [(self.folder / name).path for name in names if name not in current]
+
+    def _scan(self, folders: dict[date, str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        paths = sorted({(self.folder / name).path for name in folders.values()})
+        reader = self.spark.read.schema(self.schema).options(**STRICT_READ)
+        return reader.parquet(*paths).where(logged_on(sorted(folders)))
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        months = rows.withColumn("log_month", month_start("log_date"))
+        writer = months.hint("rebalance", "log_month").withColumn("version", F.lit(version)).write
+        writer.partitionBy("log_month", "version").parquet(self.folder.path, mode="append")
+
+    def _folder_of_day(self) -> dict[date, str]:
+        entries = self._journal.read().get("days", {})
+        return {date.fromisoformat(day): name for day, name in entries.items()}
 
-    def _list_days(self, days: set[date]) -> None:
-        self._journal.update({"days": sorted(day.isoformat() for day in days)})
+    def _record(self, folders: dict[date, str]) -> None:
+        self._journal.update({"days": {day.isoformat(): name for day, name in folders.items()}})

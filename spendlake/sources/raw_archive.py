@@ -22,7 +22,8 @@ def day_of_file(path: Column | str) -> Column:
     return F.translate(folders, "/", "-").cast("date")
 
 
-def _day_folders(day: date) -> str:
+def day_folders(day: date) -> str:
+    """Where a day's files lie, relative to the archive."""
     return day.isoformat().replace("-", "/")
 
 
@@ -47,7 +48,7 @@ class RawArchive:
         found = self.days() if days is None else sorted(set(days) & set(self.days()))
         if not found:
             return empty_table(self.spark, schema.LOG_LINES).drop("run_id")
-        folders = [(self.folder / _day_folders(day)).path for day in found]
+        folders = [(self.folder / day_folders(day)).path for day in found]
         files = self.spark.read.options(**STRICT_READ).text(folders)
         return self._lines(files).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
@@ -86,18 +87,13 @@ class RawArchive:
         the text, unless the partitions are `in_order` already, as those from `read` are.
         """
         days = days_of(lines) if days is None else sorted(days)
+        if not days:
+            return
         wanted = lines.where(logged_on(days))
         sort = wanted.sortWithinPartitions if in_order else wanted.orderBy
-        self._write(sort("log_date", "line_id"), days, overwrite=True)
-
-    def add_files(self, lines: DataFrame) -> None:
-        """Store lines as further files of their days."""
-        self._write(lines.orderBy("log_date", "line_id"), days_of(lines), overwrite=False)
-
-    def _write(self, lines: DataFrame, days: list[date], overwrite: bool) -> None:
-        if days:
-            with self._table_over(days) as table:
-                lines.select("line_text", "log_date").write.insertInto(table, overwrite=overwrite)
+        ordered = sort("log_date", "line_id").select("line_text", "log_date")
+        with self._table_over(days) as table:
+            ordered.write.insertInto(table, overwrite=True)
 
     @contextmanager
     def _table_over(self, days: list[date]) -> Iterator[str]:
@@ -109,7 +105,7 @@ class RawArchive:
         """
         table, root = f"spendlake_raw_{uuid.uuid4().hex}", self.folder.qualified()
         partitions = " ".join(
-            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(f'{root}/{_day_folders(day)}')}"
+            f"PARTITION (log_date = '{day}') LOCATION {_sql_text(f'{root}/{day_folders(day)}')}"
             for day in days
         )
         with TemporaryFolder(self.folder, "staging") as staging:

@@ -5,13 +5,14 @@ stopped and started again from its checkpoint between deliveries.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlake.sources.files import Folder
-from spendlake.sources.raw_archive import RawArchive
+from spendlake.sources.files import Folder, TemporaryFolder
+from spendlake.sources.raw_archive import RawArchive, day_folders
 from spendlake.sources.scratch import scratch_path
 
 DELIVERIES = 3
@@ -31,8 +32,9 @@ def replay_rows(
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 
     for number in range(deliveries):
-        (waiting / f"delivery={number}").create()
-        folder.move(f"waiting/delivery={number}", f"landed/{number}")
+        files = waiting / f"delivery={number}"
+        files.create()
+        files.move_to(folder / f"landed/{number}")
         stream = spark.readStream.schema(rows.schema).parquet((folder / "landed/*").path)
         start_job(stream).awaitTermination()
 
@@ -44,9 +46,16 @@ def replay_lines(
     middle = F.min("line_id") + F.floor((F.max("line_id") - F.min("line_id")) / 2)
     # One row per calendar day.
     middles = F.broadcast(lines.groupBy("log_date").agg(middle.alias("middle")))
-    halved = lines.join(middles, "log_date")
-
-    archive.folder.create()
-    for half in ("line_id <= middle", "line_id > middle"):
-        archive.add_files(halved.where(half))
-        start_job().awaitTermination()
+    halved = lines.join(middles, "log_date").select(
+        "line_text", "log_date", (F.col("line_id") > F.col("middle")).cast("int").alias("half")
+    )
+    with TemporaryFolder(archive.folder, "replay") as staging:
+        waiting = staging / "lines"
+        by_file = halved.hint("rebalance", "half", "log_date")
+        by_file.write.partitionBy("half", "log_date").text(waiting.path)
+        for half in (0, 1):
+            for name in waiting.glob(f"half={half}/*/part-*"):
+                _, day_folder, file_name = name.split("/")
+                day = date.fromisoformat(day_folder.removeprefix("log_date="))
+                (waiting / name).move_to(archive.folder / day_folders(day) / f"{half}-{file_name}")
+            start_job().awaitTermination()

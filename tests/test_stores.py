@@ -89,16 +89,16 @@ def test_an_unreadable_file_fails_the_read_even_in_a_lenient_session(spark, lake
 
 
 def test_a_batch_is_appended_once_even_after_a_crash_halfway(spark, lake, monkeypatch):
-    move = Folder.move
+    move_to = Folder.move_to
 
-    def crash_on_second_day(folder, source, target):
-        if str(day(1)) in target:
+    def crash_on_second_day(source, target):
+        if str(day(1)) in target.path:
             raise ConnectionError
-        move(folder, source, target)
+        move_to(source, target)
 
     batch = logged(spark, 0, 1)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Folder, "move", crash_on_second_day)
+        patch.setattr(Folder, "move_to", crash_on_second_day)
         lake.clean.append_batch(batch, "stream", 0)
     for _ in range(2):
         lake.clean.append_batch(batch, "stream", 0)
@@ -116,11 +116,10 @@ def test_archive_keeps_lines_unchanged_and_in_order_over_several_files(spark, la
     assert tuples(lake.raw.read(), "log_date", "line_text") == sorted((DAY, text) for text in texts)
 
 
-def test_archive_replaces_or_adds_to_single_days(spark, lake):
+def test_archive_replaces_single_days_and_leaves_no_table_behind(spark, lake):
     lake.raw.replace_days(lines(spark, {day(0): ["a", "b"], day(1): ["c"], day(2): ["d"]}))
     lake.raw.replace_days(lines(spark, {day(0): ["e"]}))
-    lake.raw.add_files(lines(spark, {day(1): ["f"]}))
-    assert values(lake.raw.read([day(0), day(1), day(9)]), "line_text") == ["c", "e", "f"]
+    assert values(lake.raw.read([day(0), day(1), day(9)]), "line_text") == ["c", "e"]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 

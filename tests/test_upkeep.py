@@ -10,7 +10,7 @@ from spendlake.jobs import ingest, merge, rollups, tiering
 from spendlake.jobs.sql import run_sql
 from spendlake.operators.duplicates import drop_daily_copies
 from spendlake.plans.upkeep import dedupe_requests
-from spendlake.sources.month_table import MonthTable
+from spendlake.sources.month_table import IncompleteCopyError, MonthTable
 from tests.comparing import data_files, dicts, table_rows, tuples, values
 from tests.rows import DAY, day, line, lines, requests
 
@@ -61,6 +61,21 @@ def test_upsert_moves_corrections_keeps_newer_rows_and_can_be_repeated(spark, la
     assert values(lake.quarantine.read(), "line_text") == ["oops"]
 
 
+def test_a_merge_that_crashes_while_swapping_a_day_loses_no_row(spark, lake, monkeypatch):
+    lake.clean.append(requests(spark, {"request_id": "only copy"}))
+    replace_requests = lake.replace_requests
+
+    def lose_the_day_and_crash(_rows, days):
+        replace_requests(requests(spark), days)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(lake, "replace_requests", lose_the_day_and_crash)
+        merge.upsert(lake, lines(spark, {DAY: [line(request_id="first")]}))
+    merge.upsert(lake, lines(spark, {day(1): [line(request_id="second")]}))
+    assert values(lake.requests(), "request_id") == ["first", "only copy", "second"]
+
+
 def test_session_table_skips_a_repeated_day_and_refuses_a_changed_one(spark, tmp_path):
     table = rollups.SessionTable(spark, str(tmp_path))
     second_day = requests(spark, {"log_date": day(1)}, {"log_date": day(1), "session_id": "t"})
@@ -97,22 +112,23 @@ def test_archiving_in_steps_keeps_every_row_in_exactly_one_tier(spark, lake):
 
     assert tuples(lake.requests()) == tuples(rows)
     assert (lake.cool.days(), lake.clean.days()) == (days[:3], days[3:])
-    assert len(data_files(lake.cool.folder)) == 2
+    assert len(lake.cool.read_days(days).inputFiles()) == 2
+    assert len(lake.cool.unused_folders()) == 1
     assert [Path(folder).exists() for folder in lake.clean.unused_folders()] == [True] * 3
     assert dicts(run_sql(lake, "SELECT count(*) AS n FROM clean_requests")) == [{"n": 8}]
 
 
 def test_no_day_is_dropped_if_the_copy_is_short(spark, lake, monkeypatch):
     lake.clean.append(requests(spark, {}, {}))
-    replace_days = MonthTable.replace_days
+    write = MonthTable._write
 
-    def lose_a_row(table, rows, days):
-        replace_days(table, rows.limit(1), days)
+    def lose_a_row(table, rows, version):
+        write(table, rows.limit(1), version)
 
-    monkeypatch.setattr(MonthTable, "replace_days", lose_a_row)
-    with pytest.raises(tiering.IncompleteCopyError):
+    monkeypatch.setattr(MonthTable, "_write", lose_a_row)
+    with pytest.raises(IncompleteCopyError):
         tiering.archive_before(lake, day(1))
-    assert lake.clean.days() == [DAY]
+    assert (lake.clean.days(), lake.cool.days()) == ([DAY], [])
     assert lake.requests().count() == 2
 
 
