@@ -22,6 +22,9 @@ MIN_SLICE_ROWS = 2500
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 32
+# Spark adds the partition's number to a seed. With seeds close together, the sample would draw the
+# same numbers as the tie-breaker did, and so see only its smallest values.
+_SAMPLE_SEED, _TIE_SEED = 0, 2**40
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -50,15 +53,13 @@ def scan_in_order(
     """
     running, totals, previous = running or {}, totals or {}, previous or {}
     sliced, slices = _slice(rows, keys, order)
-    spread = sliced if keys else sliced.repartitionById(slices, "_slice")
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order, "_tie")
+    in_slice = Window.partitionBy(*keys, "_slice", "_task").orderBy(*order, "_tie")
     added = (
         {name: F.sum(value).over(_through_current(in_slice)) for name, value in running.items()}
         | {name: F.sum(value).over(_whole(in_slice)) for name, value in totals.items()}
         | {name: F.last(value, True).over(_before(in_slice)) for name, value in previous.items()}
     )
-    scanned = spread.withColumns(added)
+    scanned = _deal_to_tasks(sliced, keys, slices).withColumns(added)
     if slices > 1:
         scanned = _inherit(scanned, sliced, keys, running, totals, previous)
     return scanned.select(*rows.columns, *added)
@@ -72,7 +73,7 @@ def _slice(
     cuts = _sample_cuts(placed)
     if len(set(cuts)) < len(cuts):
         # More than a slice of rows tie in the order. A stored random number tells them apart.
-        placed = _with_place(materialize(rows.withColumn("_tie", F.rand(0))), keys, order)
+        placed = _with_place(materialize(rows.withColumn("_tie", F.rand(_TIE_SEED))), keys, order)
         cuts = _sample_cuts(placed)
     if not cuts:
         return placed.withColumn("_slice", F.lit(0)), 1
@@ -91,6 +92,21 @@ def _slice(
     return sliced, len(cuts) + 1
 
 
+def _deal_to_tasks(sliced: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """Give a group's slices to the tasks in turn. Hashing them would let several meet in one."""
+    if not keys:
+        return sliced.withColumn("_task", F.col("_slice")).repartitionById(slices, "_task")
+    if slices == 1:
+        return sliced.withColumn("_task", F.lit(0))
+    tasks = _shuffle_partitions(sliced)
+    task = F.pmod(F.hash(*keys).cast("bigint") + F.col("_slice"), F.lit(tasks)).cast("int")
+    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     ranks = [F.col(column) if isinstance(column, str) else column for column in order]
     place = F.struct(
@@ -103,11 +119,9 @@ def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def _sample_cuts(placed: DataFrame) -> list[Row]:
     """Places, as JSON, that cut the large groups into slices: about `_MAX_SLICES` at most."""
-    settings = placed.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(_MAX_SLICES, _SLICES_PER_SHUFFLE_PARTITION * partitions)
+    slices = min(_MAX_SLICES, _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(placed))
     row_count = placed.count()
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    smallest = int(placed.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slice_rows = max(smallest, row_count // slices)
     if row_count <= slice_rows:
         return []
@@ -115,7 +129,7 @@ def _sample_cuts(placed: DataFrame) -> list[Row]:
     in_order = F.sort_array(F.collect_list("_place"))
     cuts = (
         placed.select("_place")
-        .sample(fraction=step / slice_rows, seed=0)
+        .sample(fraction=step / slice_rows, seed=_SAMPLE_SEED)
         .groupBy("_place.group")
         .agg(F.filter(in_order, lambda _, index: (index + 1) % step == 0).alias("cuts"))
         .select(F.explode("cuts").alias("cut"))

@@ -17,9 +17,11 @@ from spendlake.operators.filters import for_models, from_sources, has_session
 from spendlake.operators.group_sizes import join_groups, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
 from spendlake.operators.overview import selected_totals
+from spendlake.operators.summaries import whole_summary
 from spendlake.sources.scratch import materialize
 
 LONGEST_SHORT_SESSION = 5
+_LANES_PER_DAY = 1024
 
 SUMMARY_COLUMNS = (
     "request_date",
@@ -77,14 +79,30 @@ def filter_requests(
 
 
 def record_table(selected: DataFrame, summary: DataFrame) -> DataFrame:
-    """The requests with their turns from a `session_summary`, newest first and numbered."""
-    # The order within a day is free, so a hash spreads a busy day over many slices.
-    shuffled = F.xxhash64("request_id", "start_time").alias("place_in_day")
+    """The requests with their turns from a `session_summary`, newest first and numbered.
+
+    The order within a day is free, so each day's rows are dealt at random into lanes. A row's
+    `position` is its number within its lane plus the size of all earlier lanes.
+    """
     counted = join_groups(selected, summary.select("session_id", "turns"), ["session_id"], "turns")
-    records = materialize(counted.select(*RECORD_COLUMNS, shuffled))
-    newest_first = [F.isnull("request_date"), -F.unix_date("request_date"), "place_in_day"]
-    numbered = scan_in_order(records, [], newest_first, running={"position": F.lit(1)})
-    return numbered.select("position", *RECORD_COLUMNS).sortWithinPartitions("position")
+    lane = F.floor(F.rand(0) * _LANES_PER_DAY).alias("lane")
+    records = materialize(counted.select(*RECORD_COLUMNS, lane))
+
+    newest_first = whole_summary().orderBy(F.desc_nulls_last("day"), "day_lane")
+    lanes = (
+        records.groupBy(F.col("request_date").alias("day"), F.col("lane").alias("day_lane"))
+        .count()
+        .withColumn("before", F.sum("count").over(newest_first) - F.col("count"))
+    )
+    same_lane = F.expr("request_date <=> day AND lane = day_lane")
+    position = F.col("before") + F.row_number().over(Window.partitionBy("before").orderBy("lane"))
+    return (
+        # The lanes are a fixed number per calendar day.
+        records.join(F.broadcast(lanes), same_lane)
+        .repartitionByRange("before")
+        .select(position.alias("position"), *RECORD_COLUMNS)
+        .sortWithinPartitions("position")
+    )
 
 
 def session_points(summary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from spendlake.session import build_session
 from spendlake.sources.lake import Lake
 from tests import odd_tables
-from tests.settings import cutting_small_groups
+from tests.settings import cutting_small_groups, setting
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -64,3 +64,10 @@ def lake(spark, tmp_path):
 def small_slices(spark):
     with cutting_small_groups(spark):
         yield
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep the shuffle partitions apart, as they would be with enough data."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -11,14 +11,6 @@ from spendlake.operators.group_sizes import LARGEST_GROUPS, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
 from tests.comparing import assert_same_rows, tuples, values
 from tests.rows import at, frame
-from tests.settings import setting
-
-
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep the shuffle partitions apart, as they would be with enough data."""
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        yield
 
 
 def largest_task_share(rows):
@@ -65,10 +57,10 @@ def test_ordered_scan_equals_a_loop(spark, request, keys, sliced):
 
 @pytest.mark.parametrize("order", ["id", "constant"])
 def test_one_huge_group_is_spread_even_if_all_its_rows_tie(spark, small_slices, uncoalesced, order):
-    rows = spark.range(6000).selectExpr("id", "'hot' AS key", "id DIV 9999 AS constant")
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id", "'hot' AS key", "id DIV 9999 AS constant")
     numbered = scan_in_order(rows, ["key"], [order], running={"number": F.lit(1)})
     assert values(numbered, "number") == list(range(1, 6001))
-    assert largest_task_share(numbered) < 0.3
+    assert largest_task_share(numbered) < 0.2
 
 
 def test_scan_of_a_whole_table_comes_out_in_order(spark, small_slices):

@@ -133,7 +133,7 @@ def test_sharing_exactly_half_the_words_is_rephrasing(spark):
     assert tuples(runs) == [(1, "s", 4, 3, 3.0), (5, "s", 6, 2, 2.0)]
 
 
-def test_record_table_is_complete_and_its_files_are_in_position_order(spark, any_dir, small_slices):
+def test_record_table_is_complete_and_its_files_are_in_position_order(spark, any_dir, uncoalesced):
     rows = table_rows(any_dir, "interactions")
     in_range = [row for row in rows if row["log_date"].replace(day=1) == date(2025, 3, 1)]
     turns = Counter(row["session_id"] for row in in_range)
