@@ -72,6 +72,8 @@ class SegmentEncoder:
         is_start = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_start[spaces] = self._opens_segment[data[spaces + 1]]
+        # What follows a text's last character belongs to the next text.
+        is_start[text_offsets - 1] = False
         is_start[text_offsets] = True
         byte_offsets = np.flatnonzero(is_start)
 
