@@ -1,12 +1,18 @@
 """Named queries. Each takes `(spark, data_dir)` and applies one operator to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm import tables
+from spendlake.llm.decontamination import find_contamination
 from spendlake.llm.exact_dedup import exact_duplicates
+from spendlake.llm.language_id import fit_language_identifier, identify_languages
+from spendlake.llm.language_model import fit_language_model, score_texts
 from spendlake.llm.line_dedup import remove_boilerplate
+from spendlake.llm.near_dedup import near_duplicate_classes
 from spendlake.llm.packing import pack_pieces, token_pieces
+from spendlake.llm.personal_data import find_personal_data, fit_span_model
+from spendlake.llm.span_labelers import CERTAIN_KINDS
 from spendlake.llm.words import WHITE_SPACE
 
 
@@ -23,7 +29,73 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the third of them that is `held_out`."""
+    docs = tables.documents(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
+    identified = identify_languages(docs, fit_language_identifier(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw the seventh that is `held_out`."""
+    docs, held_out = tables.documents(spark, data_dir), _in_fold(2, of=7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain spans, counted by kind and as a digest, and a list of all its spans."""
+
+    def count_of(kind: str) -> Column:
+        of_kind = F.filter("certain", lambda span: span["kind"] == kind)
+        return F.array_size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    found = find_personal_data(docs, fit_span_model(docs))
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *map(count_of, CERTAIN_KINDS),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of which benchmark items."""
+    found = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.array_size("hit_words").cast("bigint").alias("n_hit"),
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.array_size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(tables.documents(spark, data_dir))
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten sources or more have in common."""
     cleaned = remove_boilerplate(tables.documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the id's checksum puts a document in this fold. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -63,15 +63,15 @@ def hash_shingles(
 ) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of `size` words, in order, and the offsets of each text's runs.
 
-    A text of fewer words, or of none, has one run: all that it holds.
+    A text of fewer words, or of none, has one run: all that it holds, hashed as a run of that size.
     """
     lengths = np.diff(offsets)
     starts = offsets[:-1] + size * np.arange(len(lengths))
     padded = np.zeros(len(word_hashes) + size * (len(lengths) + 1), np.uint64)
     padded[ranges(starts, lengths)] = word_hashes
 
-    rolling = padded[:-size].copy()
-    for step in range(1, size):
+    rolling = padded[size - 1 : -1].copy()
+    for step in reversed(range(size - 1)):
         rolling *= GOLDEN
         rolling += padded[step : step - size]
     counts = np.maximum(lengths - size + 1, 1)
