@@ -5,15 +5,18 @@ space or line feed that is followed by something visible. The stretches between
 segments here, are mostly single words, so each distinct one is encoded once and then looked up.
 """
 
+import json
 import os
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer, pre_tokenizers
 
 from spendlake.llm.arrays import binaries, offsets_of, string_bytes
+from spendlake.llm.words import hash_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
@@ -23,9 +26,10 @@ BOUNDARY_CHARS = 2
 
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CACHE_BYTES = 80 * 2**20
-_BYTES_PER_CACHE_ENTRY = 130
-_SEGMENTS_PER_CALL = 512
+_CACHE_BYTES = 32 * 2**20
+# The pattern by which byte-level tokenizers split, as far as short words need it.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+_SHORT_WORD = r"^[ \n][!-~\x{C0}-\x{52F}]{1,64}$"
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -61,10 +65,10 @@ class SegmentEncoder:
         self._opens_segment = np.arange(256) > ord(" ")
         self._opens_segment[_WIDE_SPACE_LEADS] = False
         # Added tokens are cut out first, which changes how the white space before them is split.
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            self._opens_segment[added.content.encode()[0]] = False
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_segment[[added.encode()[0] for added in self._added]] = False
+        self._short_words = _ShortWordEncoder(path)
+        self._cache = _Cache()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode texts that are not null."""
@@ -78,28 +82,72 @@ class SegmentEncoder:
         byte_offsets = np.flatnonzero(is_start)
 
         segments = binaries(data, byte_offsets).dictionary_encode()
-        distinct = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._look_up(segments.dictionary)
         ids, id_offsets = string_bytes(distinct.take(segments.indices))
         token_offsets = id_offsets // TOKEN_TYPE.itemsize
         first_segments = np.searchsorted(byte_offsets, text_offsets)
         return Encoded(ids.view(TOKEN_TYPE), token_offsets, byte_offsets, first_segments)
 
-    def _look_up(self, segments: list[bytes]) -> pa.Array:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = list(map(self._cache.get, segments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for indexes in batched(missing, _SEGMENTS_PER_CALL):
-            new = [segments[index] for index in indexes]
-            for index, segment, ids in zip(indexes, new, self._encode_anew(new)):
-                found[index] = self._cache[segment] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_anew(self, segments: list[bytes]) -> list[bytes]:
-        words = [segment.decode() for segment in segments]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        counts = np.bincount(encoding.word_ids, minlength=len(words))
-        cuts = (offsets_of(counts) * TOKEN_TYPE.itemsize).tolist()
-        self._cached_bytes += len(ids) + sum(map(len, words)) + _BYTES_PER_CACHE_ENTRY * len(words)
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        if self._cache.segments.nbytes + self._cache.ids.nbytes > _CACHE_BYTES:
+            self._cache = _Cache()
+        entries = self._cache.find(segments)
+        missing = np.flatnonzero(entries < 0)
+        new = segments.take(missing).cast(pa.string())
+        is_short = np.array(pc.match_substring_regex(new, _SHORT_WORD))
+        for added in self._added:
+            is_short &= ~np.array(pc.match_substring(new, added))
+        for chosen, encode in (is_short, self._short_words.encode), (~is_short, self._encode_any):
+            some = new.filter(chosen)
+            entries[missing[chosen]] = self._cache.add(some.cast(pa.binary()), encode(some))
+        return self._cache.ids.take(entries)
+
+    def _encode_any(self, segments: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(s, add_special_tokens=False) for s in segments.to_pylist())
+        return pa.array([np.array(e.ids, TOKEN_TYPE).tobytes() for e in encodings], pa.binary())
+
+
+class _ShortWordEncoder:
+    """The file's merges, run by tiktoken, which takes a quarter of the time for many short words."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # Printable bytes stand for themselves, and the others take the characters from 256 on.
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet)))
+        merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
+        tokens = list(dict.fromkeys([*alphabet, *merged]))
+        ranks = {bytes(map(byte_of.get, token)): rank for rank, token in enumerate(tokens)}
+        self._merger = Encoding(path, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ids = np.array([model["vocab"][token] for token in tokens], TOKEN_TYPE)
+        self._lengths = np.array(list(map(len, tokens)))
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        data, offsets = string_bytes(words)
+        ranks = self._merger.encode_to_numpy(data.tobytes().decode())
+        cuts = np.searchsorted(offsets_of(self._lengths[ranks]), offsets)
+        return binaries(self._ids[ranks], cuts * TOKEN_TYPE.itemsize)
+
+
+class _Cache:
+    """Segments and their ids. An entry is found by its hash and then compared in full."""
+
+    def __init__(self):
+        self.segments = self.ids = pa.array([b""])
+        # The first entry is no segment. Its hash is the largest, so that every search ends somewhere.
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.array([0])
+
+    def find(self, segments: pa.Array) -> np.ndarray:
+        entries = self._entries[np.searchsorted(self._hashes, hash_words(segments))]
+        return np.where(pc.equal(self.segments.take(entries), segments), entries, -1)
+
+    def add(self, segments: pa.Array, ids: pa.Array) -> np.ndarray:
+        entries, hashes = len(self.ids) + np.arange(len(ids)), hash_words(segments)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, entries[order])
+        self.segments = pa.concat_arrays([self.segments, segments])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        return entries
