@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def ingest(
         log.warning("No lines for %s; skipping it.", day)
 
     attempt = lake.progress.next_attempt()
-    archive(lake, lines, found, attempt, in_order)
+    archive(lake, lines, found, attempt, in_order, strict)
     reports = []
     for chunk in batched(found, days_per_commit):
         text = lines.where(logged_on(chunk)) if keep_line_ids else lake.raw.read(chunk)
@@ -89,17 +89,21 @@ def ingest(
 def resume(
     lake: Lake, *, strict: bool = False, days_per_commit: int = DAYS_PER_COMMIT
 ) -> list[DayReport]:
-    """Load every archived day that no earlier attempt has finished, and no other."""
+    """Load every archived day that no earlier attempt has finished, and no other.
+
+    A day that a strict load began is loaded strictly; `strict` extends that to the others.
+    """
     for day in lake.progress.attempts(DayStatus.ARRIVING):
         log.warning("The raw copy of %s was never completed; fetch it again.", day)
     passed_over = lake.progress.attempts(DayStatus.ARRIVING, DayStatus.LOADED, DayStatus.FAILED)
     pending = [day for day in lake.raw.days() if day not in passed_over]
 
-    attempt = lake.progress.next_attempt()
+    attempt, strict_days = lake.progress.next_attempt(), lake.progress.strict_days()
     reports = []
-    for chunk in batched(pending, days_per_commit):
-        with cleaning.staged_lines(lake.raw.read(chunk)) as checked:
-            reports += publish(lake, checked, attempt, strict)
+    for is_strict, days in groupby(pending, lambda day: strict or day in strict_days):
+        for chunk in batched(days, days_per_commit):
+            with cleaning.staged_lines(lake.raw.read(chunk)) as checked:
+                reports += publish(lake, checked, attempt, is_strict)
     return reports
 
 
@@ -135,33 +139,39 @@ def quarantine(lake: Lake, lines: DataFrame) -> None:
 
 
 def archive(
-    lake: Lake, lines: DataFrame, days: list[date], attempt: int, in_order: bool = False
+    lake: Lake,
+    lines: DataFrame,
+    days: list[date],
+    attempt: int,
+    in_order: bool = False,
+    strict: bool = False,
 ) -> None:
     """Store the raw copies of `days`, all of which must have lines.
 
     Lines are sorted by `line_id` first, unless their partitions are said to be `in_order`.
     """
-    lake.progress.mark(days, DayStatus.ARRIVING, attempt)
+    lake.progress.mark(days, DayStatus.ARRIVING, attempt, strict)
     lake.raw.replace_days(lines, days, in_order=in_order)
-    lake.progress.mark(days, DayStatus.ARCHIVED, attempt)
+    lake.progress.mark(days, DayStatus.ARCHIVED, attempt, strict)
 
 
 def publish(lake: Lake, checked: DataFrame, attempt: int, strict: bool = False) -> list[DayReport]:
     """Replace the clean and quarantined rows of every day among the staged lines."""
     counts = sorted(cleaning.line_counts(checked, "log_date").collect())
     reports = [_judge(day, strict) for day in counts]
-    loaded = [report.log_date for report in reports if report.status == DayStatus.LOADED]
-    failed = [report.log_date for report in reports if report.status == DayStatus.FAILED]
+    loaded = {day.log_date: day.clean_rows for day in reports if day.status == DayStatus.LOADED}
+    failed = [day.log_date for day in reports if day.status == DayStatus.FAILED]
+    bad = {day.log_date: day.bad_lines for day in reports}
 
     run_together(
         lake.spark,
         [
             lambda: lake.replace_requests(cleaning.valid_records(checked), loaded),
-            lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), loaded + failed),
+            lambda: lake.quarantine.replace_days(cleaning.bad_lines(checked), bad),
         ],
     )
-    lake.progress.mark(loaded, DayStatus.LOADED, attempt)
-    lake.progress.mark(failed, DayStatus.FAILED, attempt)
+    lake.progress.mark(loaded, DayStatus.LOADED, attempt, strict)
+    lake.progress.mark(failed, DayStatus.FAILED, attempt, strict)
     for report in reports:
         log.log(
             logging.ERROR if report.status == DayStatus.FAILED else logging.INFO,

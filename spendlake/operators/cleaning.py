@@ -15,6 +15,7 @@ from spendlake.functions import labels, times
 from spendlake.functions.json_values import JsonField
 from spendlake.functions.messages import user_message_count
 from spendlake.operators.parsing import TEXT_FIELDS, TOKEN_FIELDS, field, with_fields
+from spendlake.sources.raw_archive import with_line_numbers
 from spendlake.sources.scratch import staged
 
 BLANK, BAD, VALID = "blank", "bad", "valid"
@@ -46,8 +47,13 @@ def valid_records(checked: DataFrame) -> DataFrame:
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
-    """The rows of `check_lines` that belong in the quarantine, with its columns."""
-    return checked.where(F.col("status") == BAD).select(*schema.QUARANTINE.names)
+    """The rows of `check_lines` that belong in the quarantine. Lines of files get their numbers."""
+    return with_line_numbers(checked).where(F.col("status") == BAD).select(*schema.QUARANTINE.names)
+
+
+def is_blank() -> Column:
+    """Lines that are empty or hold only spaces and tabs."""
+    return F.col("line_text").rlike(r"^[ \t]*\z")
 
 
 def clean_requests(lines: DataFrame) -> DataFrame:
@@ -95,11 +101,10 @@ def _reasons() -> Column:
 
 
 def _results() -> dict[str, Column]:
-    blank = F.col("line_text").rlike(r"^[ \t]*\z")
     model_full = labels.or_unknown("model_value")
     finished = ("reasons", "request_date", "start_time", "end_time", "tags")
     return {
-        "status": F.when(F.col("reasons") == "", VALID).when(blank, BLANK).otherwise(BAD),
+        "status": F.when(F.col("reasons") == "", VALID).when(is_blank(), BLANK).otherwise(BAD),
         "request_id": labels.or_empty("request_id_value"),
         "session_id": labels.or_empty("session_id_value"),
         "user_name": labels.or_unknown("user_value"),

@@ -11,12 +11,7 @@ from spendlake.functions.measures import total
 from spendlake.jobs import exports, ingest, schedule
 from spendlake.sources import tables
 from spendlake.sources.days import days_of, logged_on
-from spendlake.sources.lake import DayStatus, Lake
-from spendlake.sources.scratch import scratch_path
-
-
-def _new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_path(spark, "lake"))
+from spendlake.sources.lake import DayStatus, Lake, scratch_lake
 
 
 def _raw_lines(lake: Lake) -> DataFrame:
@@ -34,14 +29,14 @@ def _by_day(days: DataFrame, *figures: DataFrame) -> DataFrame:
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load for every fetched day, and return the clean store."""
-    lake, lines = _new_lake(spark), tables.log_lines(spark, data_dir)
+    lake, lines = scratch_lake(spark), tables.log_lines(spark, data_dir)
     ingest.ingest(lake, lines, days_of(lines))
     return lake.clean.read()
 
 
 def raw_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every line unchanged, and return each day's size and checksum as read back."""
-    lake = _new_lake(spark)
+    lake = scratch_lake(spark)
     lake.raw.replace_days(tables.log_lines(spark, data_dir))
     folder = F.concat(F.lit("raw/"), F.translate(F.col("log_date").cast("string"), "-", "/"))
     days = lake.raw.checksums()
@@ -50,14 +45,14 @@ def raw_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines that would break a load, and return them with their reasons."""
-    lake = _new_lake(spark)
+    lake = scratch_lake(spark)
     ingest.quarantine(lake, tables.log_lines(spark, data_dir))
     return lake.quarantine.read()
 
 
 def strict_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day all or nothing, and report which days a bad line failed."""
-    lake, lines = _new_lake(spark), tables.log_lines(spark, data_dir)
+    lake, lines = scratch_lake(spark), tables.log_lines(spark, data_dir)
     ingest.ingest(lake, lines, days_of(lines), strict=True, keep_line_ids=True)
 
     failed = logged_on(lake.progress.attempts(DayStatus.FAILED))
@@ -71,7 +66,7 @@ def strict_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle every recorded fetch as the scheduled job would, and return the run log."""
-    lake = _new_lake(spark)
+    lake = scratch_lake(spark)
     lines = tables.log_lines(spark, data_dir).unionByName(tables.rerun_lines(spark, data_dir))
     schedule.process_runs(lake, tables.fetch_runs(spark, data_dir), lines)
     return schedule.run_log(lake).read()
@@ -79,7 +74,7 @@ def scheduled_extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_overwrites_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first fetches, replace the days that were fetched again, and describe each day."""
-    lake = _new_lake(spark)
+    lake = scratch_lake(spark)
     lines, reruns = tables.log_lines(spark, data_dir), tables.rerun_lines(spark, data_dir)
     ingest.ingest(lake, lines, days_of(lines))
     ingest.apply_reruns(lake, reruns)
@@ -97,7 +92,7 @@ def backfill_missing_days(
     end: date = date(2025, 4, 21),
 ) -> DataFrame:
     """Fill the clean store's gaps from the fetched lines, and say which days are still missing."""
-    lake, lines = _new_lake(spark), tables.log_lines(spark, data_dir)
+    lake, lines = scratch_lake(spark), tables.log_lines(spark, data_dir)
     lake.clean.append(tables.requests(spark, data_dir))
     report = ingest.backfill(lake, start, end, partial(ingest.ingest, lake, lines))
 
@@ -109,6 +104,6 @@ def backfill_missing_days(
 
 def session_turns_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the daily JSON Lines files to Parquet, with each session's turns within its file."""
-    lake = _new_lake(spark)
+    lake = scratch_lake(spark)
     lake.raw.replace_days(tables.log_lines(spark, data_dir))
     return exports.export_flat_log(lake.raw.read(), lake.path("flat_log"))

@@ -101,5 +101,11 @@ VIEWS = _struct(
     sources=ArrayType(StringType()),
 )
 
+# The task that a reader saw behind a session's opening question; null if they could not tell.
+TASK_LABELS = _struct(label_id=LongType(), session_id=StringType(), task=StringType())
+
+# One value of a dimension of the warehouse, with its key and the load that brought it.
+MEMBERS = _struct(member_name=StringType(), member_key=LongType(), first_load=LongType())
+
 # One figure of one of the dashboard's panels.
 FIGURES = _struct(panel=StringType(), label=StringType(), amount=DoubleType())

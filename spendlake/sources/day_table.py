@@ -1,7 +1,8 @@
 """Parquet tables with one `log_date=YYYY-MM-DD` folder per day."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,10 @@ _DAY_FOLDER = "log_date="
 _SMALL_WRITE_ROWS = 500_000
 
 
+class UnfinishedDayError(RuntimeError):
+    """A day's old files have gone and its new ones may not all be there."""
+
+
 class DayTable:
     """A partitioned table that is read by date range and written by whole days."""
 
@@ -27,7 +32,7 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that readers see, in order. A day that was replaced by nothing has no rows."""
-        return sorted(self._day_folders() - self._hidden_days())
+        return sorted((self._day_folders() | self._swapping().keys()) - self._hidden_days())
 
     def read(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The rows logged from `start` through `end`."""
@@ -40,27 +45,25 @@ class DayTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Make `rows` the whole content of `days`, by default of the days that occur in them.
 
-        Other days are not touched. Spark stages the files and swaps each day in when the write has
-        succeeded. Object stores swap file by file, so a new day is also hidden until it is whole.
+        `days` may map each day to its number of rows, which spares counting them. Other days are
+        not touched. Spark stages the files and swaps each day in when the write has succeeded.
+        Object stores swap file by file, so a new day is hidden until it is whole, and readers
+        refuse an old day from the moment that its files change until the swap has ended.
         """
         if days is not None:
-            days = set(days)
+            days = days if isinstance(days, Mapping) else set(days)
             rows = rows.where(logged_on(sorted(days)))
-        sizes = rows_per_day(rows)
-        days = set(sizes) if days is None else days
+        sizes = days if isinstance(days, Mapping) else rows_per_day(rows)
+        days = set(sizes if days is None else days)
         if not days:
             return
-        existing, hidden = days & self._day_folders(), self._hidden_days()
+        existing = days & self._day_folders()
+        hidden, swapping = self._hidden_days(), self._swapping()
 
-        self._hide(hidden | (days - existing))
-        if sizes:
-            writer = self._writer(rows, sum(sizes.values())).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-        for day in existing.difference(sizes):
-            # A dynamic overwrite passes over days without rows, which would keep their old ones.
-            nothing = empty_table(self.spark, self.schema).drop("log_date")
-            nothing.write.parquet(self._day_path(day), mode="overwrite")
-        self._hide(hidden - days)
+        before = {day: self._files_digest(day) for day in existing}
+        self._record(hidden | (days - existing), before | swapping)
+        self._overwrite(rows, sum(sizes.values()), [day for day in existing if not sizes.get(day)])
+        self._record(hidden - days, {day: swapping[day] for day in swapping.keys() - days})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, for a one-time import. Doing it twice adds them twice."""
@@ -85,13 +88,27 @@ class DayTable:
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Take days out of the table. As with an external table, their files are left in place."""
-        self._hide(self._hidden_days() | set(days))
+        self._record(self._hidden_days() | set(days), self._swapping())
 
     def unused_folders(self) -> list[str]:
         """Folders of dropped or unfinished days, which may be deleted while no job is running."""
         return [self._day_path(day) for day in sorted(self._day_folders() & self._hidden_days())]
 
+    def _overwrite(self, rows: DataFrame, row_count: int, emptied: list[date]) -> None:
+        if row_count:
+            writer = self._writer(rows, row_count).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        for day in emptied:
+            # A dynamic overwrite passes over days without rows, which would keep their old ones.
+            nothing = empty_table(self.spark, self.schema).drop("log_date")
+            nothing.write.parquet(self._day_path(day), mode="overwrite")
+
     def _scan(self, days: list[date]) -> DataFrame:
+        for day, digest in self._swapping().items():
+            if day in days and digest != self._files_digest(day):
+                raise UnfinishedDayError(
+                    f"{self._day_path(day)} is being replaced; if that job died, run it again"
+                )
         # Naming the folders spares listing the rest of the table. With a given schema, columns
         # that older files lack are null and no footers have to be merged.
         if not days:
@@ -124,5 +141,19 @@ class DayTable:
     def _hidden_days(self) -> set[date]:
         return set(map(date.fromisoformat, self._journal.read().get("hidden", [])))
 
-    def _hide(self, days: set[date]) -> None:
-        self._journal.update({"hidden": sorted(day.isoformat() for day in days)})
+    def _swapping(self) -> dict[date, str]:
+        """The days that are being replaced, each with the digest of its files from before."""
+        entries = self._journal.read().get("swapping", {})
+        return {date.fromisoformat(day): digest for day, digest in entries.items()}
+
+    def _files_digest(self, day: date) -> str:
+        names = self.folder.glob(f"{_DAY_FOLDER}{day.isoformat()}/*")
+        return sha256("\n".join(names).encode()).hexdigest()
+
+    def _record(self, hidden: set[date], swapping: dict[date, str]) -> None:
+        self._journal.update(
+            {
+                "hidden": sorted(day.isoformat() for day in hidden),
+                "swapping": {day.isoformat(): digest for day, digest in swapping.items()},
+            }
+        )

@@ -1,11 +1,16 @@
 """Folders on any file system that Spark can reach, for listings and small bookkeeping files."""
 
+import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_FILES_AT_ONCE = 16
 
 
 class Folder:
@@ -102,3 +107,40 @@ class TemporaryFolder(Folder):
     def remove_on_exit(self) -> None:
         """Have the folder removed when the Spark application's process ends."""
         self._file_system.deleteOnExit(self._hadoop_path())
+
+
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, paths: Iterable[str], count: int) -> list[bytes]:
+    """How each file's content begins, after decompression."""
+    settings = spark._jsc.hadoopConfiguration()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+
+    def read(path) -> bytes:
+        codec, stream = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(count))
+
+    return _for_each_file(spark, paths, read)
+
+
+def parquet_layouts(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Each file's columns and their stored types, as text; empty for a file without columns."""
+    settings = spark._jsc.hadoopConfiguration()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    parts = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+
+    def read(path) -> str:
+        footer = reader.readFooter(settings, path, parts.SKIP_ROW_GROUPS)
+        return footer.getFileMetaData().getSchema().getFields().toString().strip("[]")
+
+    return _for_each_file(spark, paths, read)
+
+
+def _for_each_file(spark: SparkSession, paths: Iterable[str], read: Callable) -> list:
+    hadoop_path = getattr(spark._jvm, _PATH_CLASS)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(lambda path: read(hadoop_path(path)), paths))

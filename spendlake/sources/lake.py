@@ -1,5 +1,6 @@
 """The stores of the daily load under one root folder, and the record of how far each day got."""
 
+import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 from enum import StrEnum
@@ -11,7 +12,10 @@ from spendlake.sources.day_table import DayTable
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
 from spendlake.sources.month_table import MonthTable
-from spendlake.sources.raw_archive import RawArchive
+from spendlake.sources.raw_archive import ANY_DAY, RawArchive
+from spendlake.sources.scratch import scratch_path
+
+log = logging.getLogger(__name__)
 
 
 class DayStatus(StrEnum):
@@ -24,7 +28,7 @@ class DayStatus(StrEnum):
 
 
 class LoadProgress:
-    """Each day's status, and the number of the load attempt that set it."""
+    """Each day's status, the number of the load attempt that set it, and that load's mode."""
 
     def __init__(self, folder: Folder):
         self._journal = Journal(folder)
@@ -33,11 +37,18 @@ class LoadProgress:
         """The number for a load that starts now."""
         return 1 + max((entry["attempt"] for entry in self._journal.read().values()), default=0)
 
-    def mark(self, days: Iterable[date], status: DayStatus, attempt: int) -> None:
+    def mark(
+        self, days: Iterable[date], status: DayStatus, attempt: int, strict: bool = False
+    ) -> None:
         """Record durably that the days have reached a status."""
-        entry = {"status": status, "attempt": attempt}
+        entry = {"status": status, "attempt": attempt, "strict": strict}
         self._journal.update({day.isoformat(): entry for day in days})
 
+    def strict_days(self) -> set[date]:
+        """The days whose last load was a strict one."""
+        entries = self._journal.read().items()
+        return {date.fromisoformat(day) for day, entry in entries if entry.get("strict")}
+
     def attempts(self, *statuses: DayStatus) -> dict[date, int]:
         """The days that have one of the statuses, each with the attempt that set it."""
         return {
@@ -66,6 +77,8 @@ class Lake:
     def requests(self, start: date = date.min, end: date = date.max) -> DataFrame:
         """The requests logged from `start` through `end`, in whichever tier they are."""
         stored = {*self.clean.days(), *self.cool.days()}
+        if not stored and self.clean.folder.glob(ANY_DAY):
+            log.warning("%s is kept in dated folders; import it first.", self.clean.folder.path)
         return self.requests_of(day for day in stored if start <= day <= end)
 
     def requests_of(self, days: Iterable[date]) -> DataFrame:
@@ -92,3 +105,11 @@ class Lake:
     def _cool_only(self, days: set[date]) -> set[date]:
         cool_days = days.intersection(self.cool.days())
         return cool_days.difference(self.clean.days()) if cool_days else cool_days
+
+
+def scratch_lake(spark: SparkSession, *imports: DataFrame) -> Lake:
+    """A new lake for this application, whose clean store has each table's rows and columns."""
+    lake = Lake(spark, scratch_path(spark, "lake"))
+    for requests in imports:
+        lake.clean.append(requests)
+    return lake

@@ -4,16 +4,19 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake import schema
 from spendlake.sources.days import days_of, logged_on
-from spendlake.sources.files import Folder, TemporaryFolder
+from spendlake.sources.files import Folder, TemporaryFolder, first_bytes, literal_path
 from spendlake.sources.tables import STRICT_READ, empty_table
 
-_ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def day_of_file(path: Column | str) -> Column:
@@ -27,6 +30,31 @@ def day_folders(day: date) -> str:
     return day.isoformat().replace("-", "/")
 
 
+def day_of_folders(name: str) -> date:
+    """The day with whose folders a relative path begins."""
+    return date.fromisoformat(name[:10].replace("/", "-"))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Make `line_id` count from 1 through each day's files, in order of name.
+
+    Takes stored rows that came from `RawArchive.read`, whose own ids depend on how Spark divided
+    the reading. Rows from `read_files` are counted per file, and rows from a table keep their ids.
+    """
+    if "split" not in lines.columns:
+        return lines
+    in_order = Window.partitionBy("split.counted_in").orderBy("split")
+    before = F.sum("lines").over(in_order) - F.col("lines")
+    shifts = (
+        lines.groupBy("split")
+        .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+        .withColumn("lines", F.col("last") - F.col("first") + 1)
+        .select("split", (before + 1 - F.col("first")).alias("shift"))
+    )
+    numbered = lines.join(shifts, "split").withColumn("line_id", F.col("line_id") + F.col("shift"))
+    return numbered.drop("split", "shift")
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -40,17 +68,19 @@ class RawArchive:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        names = self.folder.glob(_ANY_DAY)
-        return [date.fromisoformat(name.replace("/", "-")) for name in names]
+        return list(map(day_of_folders, self.folder.glob(ANY_DAY)))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """`line_id`, `log_date` and `line_text` of these days, by default of all."""
+        """`log_date` and `line_text` of these days, by default of all.
+
+        `line_id` counts up within each `split` of a file; see `with_line_numbers`.
+        """
         found = self.days() if days is None else sorted(set(days) & set(self.days()))
-        if not found:
-            return empty_table(self.spark, schema.LOG_LINES).drop("run_id")
-        folders = [(self.folder / day_folders(day)).path for day in found]
-        files = self.spark.read.options(**STRICT_READ).text(folders)
-        return self._lines(files).select(F.monotonically_increasing_id().alias("line_id"), "*")
+        return self._lines([(self.folder / day_folders(day)).path for day in found], per_file=False)
+
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """`read` for single files of the archive."""
+        return self._lines(paths, per_file=True)
 
     def checksums(self) -> DataFrame:
         """Each day's `line_count`, `byte_count` without line ends, and sum of the lines' CRC-32."""
@@ -64,25 +94,21 @@ class RawArchive:
             )
         )
 
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """`log_date` and `line_text` of every file as it lands."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader.text((self.folder / _ANY_DAY).path))
-
-    def stream_arrivals(self) -> DataFrame:
-        """The `log_date` of every file as it lands. The files themselves are not read."""
+    def stream_arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The `path` and `log_date` of every file as it lands. The files are not read."""
         columns = "path string, modificationTime timestamp, length long, content binary"
         reader = self.spark.readStream.format("binaryFile").schema(columns)
-        files = reader.load((self.folder / _ANY_DAY).path)
-        return files.select(day_of_file("path").alias("log_date"))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        files = reader.load((self.folder / ANY_DAY).path)
+        return files.select("path", day_of_file("path").alias("log_date"))
 
     def replace_days(
         self, lines: DataFrame, days: Iterable[date] | None = None, *, in_order: bool = False
     ) -> None:
         """Store the lines of `days`, by default all, in place of those days' files.
 
+        Each of the days must have a line.
         A day's files, in name order, hold its lines in `line_id` order. That takes a shuffle of all
         the text, unless the partitions are `in_order` already, as those from `read` are.
         """
@@ -95,6 +121,12 @@ class RawArchive:
         with self._table_over(days) as table:
             ordered.write.insertInto(table, overwrite=True)
 
+    def empty_days(self, days: Iterable[date]) -> None:
+        """Replace the files of these days by one without lines."""
+        nothing = empty_table(self.spark, schema.LOG_LINES).select("line_text")
+        for day in days:
+            nothing.write.mode("overwrite").text((self.folder / day_folders(day)).path)
+
     @contextmanager
     def _table_over(self, days: list[date]) -> Iterator[str]:
         """A short-lived external table whose partitions are the folders of these days.
@@ -120,8 +152,36 @@ class RawArchive:
             finally:
                 self.spark.sql(f"DROP TABLE {table}")
 
-    @staticmethod
-    def _lines(files: DataFrame) -> DataFrame:
-        return files.select(
-            day_of_file("_metadata.file_path").alias("log_date"), F.col("value").alias("line_text")
+    def _lines(self, paths: list[str], per_file: bool) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, schema.LOG_LINES).drop("run_id")
+        files = self.spark.read.options(**STRICT_READ).text(list(map(literal_path, paths)))
+        name = F.substring_index("_metadata.file_path", "/", -4)
+        split = F.struct(
+            (name if per_file else F.substring_index(name, "/", 3)).alias("counted_in"),
+            name.alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+        )
+        lines = files.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            day_of_file(name).alias("log_date"),
+            F.col("value").alias("line_text"),
+            split.alias("split"),
         )
+        return self._with_byte_order_marks(lines, files.inputFiles())
+
+    def _with_byte_order_marks(self, lines: DataFrame, addresses: list[str]) -> DataFrame:
+        """Put back the mark that Spark's reader drops from the start of a file."""
+        mark = _BYTE_ORDER_MARK.encode()
+        starts = first_bytes(self.spark, map(unquote, addresses), len(mark))
+        names = ("/".join(address.split("/")[-4:]) for address in addresses)
+        marked = [name for name, start in zip(names, starts) if start == mark]
+        if not marked:
+            return lines
+        openings = lines.where(F.col("split.file").isin(marked) & (F.col("split.start") == 0))
+        first_lines = openings.groupBy("split").agg(F.min("line_id").alias("first"))
+        # One number per marked file.
+        first_ids = first_lines.agg(F.collect_list("first")).scalar()
+        is_first = F.array_contains(first_ids, F.col("line_id"))
+        restored = F.when(is_first, F.concat(F.lit(_BYTE_ORDER_MARK), "line_text"))
+        return lines.withColumn("line_text", restored.otherwise(F.col("line_text")))

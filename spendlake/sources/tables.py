@@ -59,3 +59,8 @@ def fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filter choices of dashboard visitors."""
     return _read(spark, data_dir, schema.VIEWS, "dashboard_views")
+
+
+def task_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks that readers saw behind some sessions' opening questions."""
+    return _read(spark, data_dir, schema.TASK_LABELS, "session_task_labels")

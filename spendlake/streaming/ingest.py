@@ -1,7 +1,6 @@
 """Loading log files as they land in a lake's raw archive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake import schema
@@ -17,11 +16,14 @@ from spendlake.streaming import runner
 def append_new_files(
     lake: Lake, checkpoint: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Add each new file's requests and bad lines to the lake, exactly once."""
+    """Add each new file's requests and bad lines to the lake, exactly once.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    A bad line's `line_id` is its number within its own file.
+    """
+
+    def append(arrivals: DataFrame, batch_id: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        lines = batch.withColumn("line_id", F.monotonically_increasing_id())
+        lines = lake.raw.read_files([arrival.path for arrival in arrivals.collect()])
         with cleaning.staged_lines(lines) as checked:
             clean, bad = cleaning.valid_records(checked), cleaning.bad_lines(checked)
             if lake.cool.days():
@@ -34,7 +36,7 @@ def append_new_files(
                 ],
             )
 
-    writer = lake.raw.stream_lines(files_per_batch).writeStream.foreachBatch(append)
+    writer = lake.raw.stream_arrivals(files_per_batch).writeStream.foreachBatch(append)
     return runner.start(lake.spark, writer, checkpoint, every)
 
 

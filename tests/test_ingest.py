@@ -1,5 +1,7 @@
 """The daily load and its scheduled entry point. Broken lines are made up for the tests."""
 
+import gzip
+import zlib
 from datetime import datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
@@ -7,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from spendlake.jobs import ingest, schedule
-from spendlake.sources.day_table import DayTable
+from spendlake.sources.day_table import DayTable, UnfinishedDayError
 from spendlake.sources.days import today, yesterday
 from spendlake.sources.lake import DayStatus, Lake
 from spendlake.sources.raw_archive import RawArchive
@@ -99,6 +101,65 @@ def test_resume_finishes_a_crashed_load_without_rewriting_finished_days(spark, l
     assert ingest.resume(reopened) == []
 
 
+def test_a_resumed_strict_load_still_fails_its_bad_day(spark, lake, monkeypatch):
+    def crash(*_arguments):
+        raise ConnectionError
+
+    fetched = lines(spark, {day(0): [good("strict"), "oops"], day(1): [good("lenient"), "oops"]})
+    for when in (day(0), day(1)):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(ingest, "publish", crash)
+            ingest.ingest(lake, fetched, [when], strict=when == day(0))
+    reports = ingest.resume(Lake(spark, lake.root.path))
+    assert [report.status for report in reports] == [DayStatus.FAILED, DayStatus.LOADED]
+    assert stored_ids(lake) == ["lenient"]
+
+
+def test_readers_refuse_a_day_whose_swap_was_cut_short(spark, lake, monkeypatch):
+    days = [day(0), day(1)]
+    ingest.ingest(lake, lines(spark, dict.fromkeys(days, [good("old")])), days)
+    overwrite = lake.clean._overwrite
+
+    def swap_in_half_and_crash(rows, *rest):
+        overwrite(rows.limit(1), *rest)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(lake.clean, "_overwrite", swap_in_half_and_crash)
+        ingest.ingest(lake, lines(spark, {DAY: [good("a"), good("b")]}), [DAY])
+    reopened = Lake(spark, lake.root.path)
+    with pytest.raises(UnfinishedDayError, match=str(DAY)):
+        reopened.requests()
+    assert values(reopened.requests(day(1)), "request_id") == ["old"]
+    ingest.resume(reopened)
+    assert stored_ids(reopened) == ["a", "b", "old"]
+
+
+def test_marks_read_back_and_line_numbers_depend_on_the_day_alone(spark, lake):
+    texts = ["\ufeff{}", *map(good, "abcde"), "\ufeff{}", *map(good, "fghij"), "oops"]
+    fetched = lines(spark, {day(-1): [good("other")] * 40, DAY: texts})
+    encoded = [text.encode() for text in texts]
+    figures = (DAY, len(texts), sum(map(len, encoded)), sum(map(zlib.crc32, encoded)))
+    for days, lines_per_file in ([day(-1), DAY], "2"), ([DAY], "0"):
+        with (
+            setting(spark, "spark.sql.files.maxRecordsPerFile", lines_per_file),
+            setting(spark, "spark.sql.files.maxPartitionBytes", "100"),
+        ):
+            lake.raw.replace_days(fetched, days)
+            ingest.quarantine(lake, lake.raw.read(days))
+            assert tuples(lake.raw.checksums())[-1] == figures
+        bad = tuples(lake.quarantine.read(), "line_id", "line_text")
+        assert bad == [(1, "\ufeff{}"), (7, "\ufeff{}"), (13, "oops")]
+
+
+def test_a_mark_inside_a_compressed_file_is_archived(spark, lake, tmp_path):
+    fetched = tmp_path / "inbox/2025/03/10/log.jsonl.gz"
+    fetched.parent.mkdir(parents=True)
+    fetched.write_bytes(gzip.compress("\ufeff{}\n{}\n".encode()))
+    (report,) = ingest.ingest_files(lake, RawArchive(spark, str(tmp_path / "inbox")), [DAY])
+    assert (report.bad_lines, values(lake.raw.read(), "line_text")) == (1, ["{}", "\ufeff{}"])
+
+
 def test_resume_notices_a_raw_copy_newer_than_its_clean_day(spark, lake):
     ingest.ingest(lake, lines(spark, {DAY: [good("old")]}), [DAY])
     ingest.archive(lake, lines(spark, {DAY: [good("new")]}), [DAY], attempt=2)

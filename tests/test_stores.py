@@ -183,5 +183,6 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     named = {scratch.CHECKPOINT_SETTING: "hdfs:///shared"}
     assert scratch.shared_folder(session("yarn", named)) == "hdfs:///shared"
     assert scratch.shared_folder(session("local[2]", {})).startswith("file:")
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(session("yarn", {}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+            scratch.shared_folder(session(master, {}))

@@ -11,7 +11,7 @@ from spendlake.jobs.sql import run_sql
 from spendlake.operators.duplicates import drop_daily_copies
 from spendlake.plans.upkeep import dedupe_requests
 from spendlake.sources.month_table import IncompleteCopyError, MonthTable
-from tests.comparing import data_files, dicts, table_rows, tuples, values
+from tests.comparing import data_files, dicts, physical_plan, table_rows, tuples, values
 from tests.rows import DAY, day, line, lines, requests
 
 
@@ -61,6 +61,43 @@ def test_upsert_moves_corrections_keeps_newer_rows_and_can_be_repeated(spark, la
     assert values(lake.quarantine.read(), "line_text") == ["oops"]
 
 
+def test_merges_of_one_day_keep_all_that_each_sets_aside(spark, lake):
+    def side_tables():
+        origins = merge.STORED, merge.INCOMING
+        sides = (merge.rows_without_id(lake, origin).read() for origin in origins)
+        names = [values(rows, "user_name") for rows in sides]
+        return *names, values(lake.quarantine.read(), "line_text")
+
+    # The lines that are no JSON are deliberately broken.
+    ingest.ingest(lake, lines(spark, {DAY: [line(user="loaded"), "bad 0"]}), [DAY])
+    first = lines(spark, {DAY: [line(user="same"), line(user="first"), "bad 1"]})
+    second = lines(spark, {DAY: [line(user="same"), "bad 2"]})
+    merge.upsert(lake, first)
+    lake.clean.append(requests(spark, {"request_id": "", "user_name": "appended"}))
+    expected = ["appended", "loaded"], ["first", "same", "same"], ["bad 0", "bad 1", "bad 2"]
+    for fetched in (second, first, second):
+        merge.upsert(lake, fetched)
+        assert side_tables() == expected
+
+
+def test_a_later_merge_shuffles_only_the_ids_that_it_brings(spark, lake, monkeypatch):
+    stored = [{"request_id": str(n % 30), "log_date": day(n % 4)} for n in range(40)]
+    lake.clean.append(requests(spark, *stored))
+    merge.upsert(lake, lines(spark, {day(5): [line(request_id="new")]}))
+    plans, staged = [], merge.staged
+
+    def note_and_stage(rows):
+        plans.append(physical_plan(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(merge, "staged", note_and_stage)
+
+    changes = merge.upsert(lake, lines(spark, {day(6): [line(request_id="12")]}))
+    assert tuples(changes) == [("12", "updated")] and lake.requests().count() == 31
+    above_join, below_join = plans[0].split("LeftSemi, BuildRight")
+    assert (above_join.count("FileScan"), below_join.count("Exchange hash")) == (1, 0)
+
+
 def test_a_merge_that_crashes_while_swapping_a_day_loses_no_row(spark, lake, monkeypatch):
     lake.clean.append(requests(spark, {"request_id": "only copy"}))
     replace_requests = lake.replace_requests
