@@ -5,6 +5,7 @@ parse the text inside an array, followed by its own hash as a seal. The seal arr
 only if the text is exactly one value.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Spark's parser refuses names of over 50,000 characters, numbers of over 1,000 and strings of over
+# 20 million. Strings and runs of digits of these lengths stay below all three.
+_SAFE_CHARS, _SAFE_DIGITS = 20_000, 320
+_STRING_CHAR = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
 
 @dataclass(frozen=True)
 class JsonField:
@@ -73,10 +79,23 @@ def unsealed(sealed: Column, text: Column) -> Column:
     return F.when(intact, F.get(sealed["both"], 0))
 
 
-def sealed_variant(text: Column) -> Column:
-    """A VARIANT with the text's value at `$[0]`, to be trusted if `seal_is_intact`."""
+def sealed_variant(text: Column, needed: Sequence[str] = ()) -> Column:
+    """A VARIANT with the text's value at `$[0]`, to be trusted if `seal_is_intact`.
+
+    A text that the parser refuses is tried again with its overlong strings and numbers shortened,
+    except the strings of `needed` fields. That changes neither its validity nor any value's type.
+    """
     seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(_shortened(sealed, needed)))
+
+
+def _shortened(text: Column, needed: Sequence[str]) -> Column:
+    string = f'"{_STRING_CHAR}*+"'
+    names = "|".join(needed) or "(?!)"
+    whole = rf'("(?:{names})"\s*+:\s*+(?:{string}|\[(?:{string}|[\s,]|null)*+))'
+    long_string = f'("{_STRING_CHAR}{{0,{_SAFE_CHARS}}}+){_STRING_CHAR}*+("?)'
+    return F.regexp_replace(text, rf"{whole}|{long_string}|(\d{{1,{_SAFE_DIGITS}}})\d*", "$1$2$3$4")
 
 
 def seal_is_intact(sealed: Column, text: Column) -> Column:

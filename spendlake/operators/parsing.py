@@ -68,7 +68,7 @@ def _steps() -> list[dict[str, Column]]:
         {"sealed": json_values.sealed_struct(text, typed_columns)},
         {"typed": json_values.unsealed(F.col("sealed"), text)},
         {"is_plain": _is_plain(F.col("typed"))},
-        {"json": F.when(~is_plain, json_values.sealed_variant(text))},
+        {"json": F.when(~is_plain, json_values.sealed_variant(text, [*_FIELDS, "request_tags"]))},
         {
             "is_json": is_plain | json_values.seal_is_intact(F.col("json"), text),
             "exact": F.try_variant_get("json", "$[0]", as_variants),

@@ -9,8 +9,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from spendlake.operators import cleaning
-from tests.comparing import dicts
+from spendlake.operators import cleaning, quality
+from tests.comparing import dicts, tuples
 from tests.rows import DAY, line, lines, requests
 
 REASONS = {
@@ -164,6 +164,28 @@ def test_ordinary_record_becomes_one_typed_request(spark):
     ]
 
 
+def test_the_size_of_unused_values_does_not_decide_a_line(spark):
+    body = {"messages": [{"role": "user", "content": 'a "long" text\n' * 1_500_000}]}
+    huge = {"startTime": "", "user": "u" * 30_000, "proxy_server_request": body}
+    texts = [
+        line(**huge, total_tokens=2),
+        line(**huge, total_tokens=2.9),
+        f'{{"total_tokens": 2.9, "unused": {"7" * 1200}}}',
+        f'{{"total_tokens": 2.9, "unused": {{"{"n" * 60_000}": 1}}}}',
+        f'{{"unused": "{"n" * 60_000}\\x"}}',
+    ]
+    fetched = lines(spark, {DAY: texts})
+    checked = cleaning.check_lines(fetched).selectExpr("*", "length(user_name) AS name_length")
+    assert tuples(checked, "line_id", "reasons", "total_tokens", "name_length")[:4] == [
+        (1, "", 2, 30_000),
+        (2, "", 2, 30_000),
+        (3, "", 2, 7),
+        (4, "", 2, 7),
+    ]
+    profile = tuples(quality.field_profile(fetched), "field_name", "line_count", "share_pct")
+    assert ("total_tokens", 4, 100.0) in profile
+
+
 ANY_JSON = st.recursive(
     st.none()
     | st.booleans()
