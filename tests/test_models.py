@@ -13,7 +13,7 @@ from spendlake.models import forecast, prices, response_time, segments, source_c
 from spendlake.plans import learning
 from spendlake.sources import tables
 from tests.comparing import assert_same_rows, dicts, table_rows, tuples, values
-from tests.rows import at, day, history, records, requests
+from tests.rows import at, day, frame, history, records, requests
 
 
 def grouped(rows, key):
@@ -211,3 +211,35 @@ def test_planted_topics_are_found_from_opening_questions_alone(spark):
     keywords = dict(tuples(topics.describe_topics(assigned), "topic", "keywords"))
     for theme, topic in pairs:
         assert set(keywords[topic].split(", ")) <= set(themes[theme].split())
+
+
+def test_rare_words_make_a_topic_and_only_stop_words_make_none(spark):
+    # The questions are made up for the test. Each planted word is rarer than 10,000 others.
+    random, rare = Random(5), [f"rare{number}" for number in range(12)]
+    common = random.sample([f"word{number}" for number in range(10_500)] * 12, 126_000)
+    asked = {f"other {n}": ["help", *common[n : n + 300]] for n in range(0, len(common), 300)}
+    asked |= {f"planted {n}": [word for word in rare if word != rare[n]] for n in range(12)}
+    asked |= {"single 0": ["unheard"], "empty 0": ["The", "of", "?"]}
+    rows = [{"session_id": name} | history(" ".join(words)) for name, words in asked.items()]
+    assigned = topics.assign_topics(topics.opening_questions(records(spark, *rows)))
+
+    found = Counter(tuples(assigned, F.substring_index("session_id", " ", 1), "topic"))
+    assert [kind for kind, topic in found if topic == topics.NO_TOPIC] == ["empty"]
+    (planted,) = (topic for kind, topic in found if kind == "planted")
+    assert not found["other", planted]
+
+
+def test_topics_agree_with_hand_labels(spark, data_dir):
+    found = dicts(learning.topic_label_agreement(spark, data_dir))
+    labelled = [row for row in table_rows(data_dir, "session_task_labels") if row["task"]]
+    by_guessing = max(Counter(row["task"] for row in labelled).values()) / len(labelled)
+    agreeing = sum(topic["labels"] * topic["agreement_pct"] / 100 for topic in found)
+    assert agreeing / sum(topic["labels"] for topic in found) > 2 * by_guessing
+
+
+def test_agreement_counts_each_label_and_breaks_ties_by_name(spark):
+    sessions = frame(spark, "session_id string, topic int", zip("abcd", [1, 1, 2, 3]))
+    named = [("a", "tests"), ("a", "other"), ("b", "tests"), ("b", "tests"), ("c", "y"), ("c", "x")]
+    labels = frame(spark, "session_id string, task string", [*named, ("d", None), ("gone", "x")])
+    agreement = topics.label_agreement(sessions, labels)
+    assert tuples(agreement) == [(1, "tests", 4, 75), (2, "x", 2, 50)]
