@@ -11,11 +11,12 @@ from spendlake.functions.labels import DEFAULT_SOURCES
 from spendlake.functions.measures import total
 from spendlake.operators.filters import from_sources
 from spendlake.sources import tables
+from spendlake.sources.day_table import DayTable
 from spendlake.sources.lake import Lake
 from spendlake.sources.scratch import scratch_path
 from spendlake.sources.versioned_table import VersionedTable
 from spendlake.streaming import ingest, retries, totals
-from spendlake.streaming.replay import replay_lines, replay_rows
+from spendlake.streaming.replay import replay_days, replay_lines, replay_rows
 
 
 def _tracked(
@@ -66,6 +67,21 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(requests.schema).parquet(passed).select(*retries.VERSION_COLUMNS)
 
 
+def stream_drop_retries_bounded(
+    spark: SparkSession, data_dir: str, memory_days: int = 1
+) -> DataFrame:
+    """A stream's requests without the deliveries that repeat one of the same or the last day."""
+    requests = tables.requests(spark, data_dir).select(
+        "request_id", "log_date", "session_id", "start_time", "total_tokens", "cost_usd"
+    )
+    passed = DayTable(spark, scratch_path(spark, "passed"), requests.schema)
+    checkpoint = scratch_path(spark, "checkpoint")
+    replay_days(
+        requests, lambda rows: retries.drop_recent_retries(rows, passed, checkpoint, memory_days)
+    )
+    return passed.read()
+
+
 def stream_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean store after every log file has been loaded once, as it landed."""
     clean = _streamed_lake(spark, data_dir, ingest.append_new_files).clean.read()

@@ -7,10 +7,11 @@ stopped and started again from its checkpoint between deliveries.
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlake.sources.days import days_of
 from spendlake.sources.files import Folder, TemporaryFolder
 from spendlake.sources.raw_archive import RawArchive, day_folders
 from spendlake.sources.scratch import scratch_path
@@ -25,9 +26,27 @@ def replay_rows(
     deliveries: int = DELIVERIES,
 ) -> None:
     """Stream all rows through a job. Rows with the same `delivered_by` value arrive together."""
+    _replay(rows, F.pmod(F.xxhash64(delivered_by), F.lit(deliveries)), start_job, deliveries)
+
+
+def replay_days(
+    rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
+    """Stream all rows through a job in ascending `log_date`."""
+    days = days_of(rows)
+    firsts = [days[len(days) * number // deliveries] for number in range(1, deliveries) if days]
+    delivery = sum(((F.col("log_date") >= first).cast("int") for first in firsts), F.lit(0))
+    _replay(rows, delivery, start_job, deliveries)
+
+
+def _replay(
+    rows: DataFrame,
+    delivery: Column,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    deliveries: int,
+) -> None:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay"))
-    delivery = F.pmod(F.xxhash64(delivered_by), F.lit(deliveries))
     waiting = folder / "waiting"
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 

@@ -1,38 +1,92 @@
 """Dropping requests that the log server delivered more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.operators.duplicates import has_request_id
+from spendlake.sources.day_table import DayTable
+from spendlake.sources.files import Folder, TemporaryFolder
+from spendlake.sources.journal import Journal
+from spendlake.sources.scratch import staged
 from spendlake.streaming import runner
 
 # Deliveries that agree in these are the same version; a correction differs in tokens or cost.
 VERSION_COLUMNS = ["request_id", "session_id", "start_time", "total_tokens", "cost_usd"]
 
 
-def first_deliveries(requests: DataFrame, memory: str | None = None) -> DataFrame:
-    """The first delivery of each version of a request, and every row without a request id.
-
-    Versions are remembered for ever unless `memory` gives an interval such as "30 days". That
-    bounds the state, but rows from files more than that much older than the newest are dropped.
-    """
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """The first delivery of each version of a request, and every row without a request id."""
     # Rows without an id bypass the state, and so its shuffle.
     identified, anonymous = requests.where(has_request_id()), requests.where(~has_request_id())
-    if memory is None:
-        return identified.dropDuplicates(VERSION_COLUMNS).unionByName(anonymous)
-    timed = identified.withColumn("logged_at", F.col("log_date").cast("timestamp"))
-    first = timed.withWatermark("logged_at", memory).dropDuplicatesWithinWatermark(VERSION_COLUMNS)
-    return first.drop("logged_at").unionByName(anonymous)
+    return identified.dropDuplicates(VERSION_COLUMNS).unionByName(anonymous)
 
 
 def drop_retries(
+    requests: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the `first_deliveries` of a stream to the Parquet table at `path`, exactly once.
+
+    Versions are remembered for ever. For a stream that runs for years, see `drop_recent_retries`.
+    """
+    writer = first_deliveries(requests).writeStream.format("parquet").option("path", path)
+    return runner.start(requests.sparkSession, writer, checkpoint, every)
+
+
+def drop_recent_retries(
     requests: DataFrame,
-    path: str,
+    table: DayTable,
     checkpoint: str,
+    memory_days: int,
     every: str | None = None,
-    memory: str | None = None,
 ) -> StreamingQuery:
-    """Append the `first_deliveries` of a stream to the Parquet table at `path`, exactly once."""
-    writer = first_deliveries(requests, memory).writeStream.format("parquet").option("path", path)
-    return runner.start(requests.sparkSession, writer, checkpoint, every)
+    """Append a stream to `table` exactly once, without the deliveries of remembered versions.
+
+    The clock is the latest `log_date` seen, and a version is remembered through `memory_days` after
+    its latest delivery. A row from an earlier day passes unless its version is remembered. Spark's
+    own expiring state would drop such a row unseen, so the memory is a table in the checkpoint.
+    """
+    spark = requests.sparkSession
+    folder = Folder(spark, checkpoint) / "memory"
+    journal = Journal(folder)
+    written: list[TemporaryFolder] = []
+
+    def sift(batch: DataFrame, batch_id: int) -> None:
+        state = journal.read()
+        if state.get("batch_id") == batch_id:
+            return
+        memory = batch.select(*VERSION_COLUMNS, "log_date").limit(0)
+        if state:
+            memory = spark.read.schema(memory.schema).parquet(state["versions"])
+        newest = F.greatest(F.max(F.unix_date("log_date")), F.lit(state.get("clock")))
+        (clock,) = batch.agg(newest).first()
+
+        with staged(_judge(batch.where(has_request_id()), memory, memory_days)) as judged:
+            passed = judged.where("passes").select(*batch.columns)
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            table.append_batch(passed.union(batch.where(~has_request_id())), stream_id, batch_id)
+            is_recent = F.unix_date("log_date") + memory_days >= F.lit(clock)
+            unexpired = judged.where(F.col("is_latest") & is_recent).select(*memory.columns)
+            written.append(TemporaryFolder(folder, "versions"))
+            unexpired.write.parquet(versions := (written[-1] / "rows").qualified())
+        journal.update({"batch_id": batch_id, "clock": clock, "versions": versions})
+        while len(written) > 1:
+            written.pop(0).remove()
+
+    return runner.start(spark, requests.writeStream.foreachBatch(sift), checkpoint, every)
+
+
+def _judge(deliveries: DataFrame, memory: DataFrame, memory_days: int) -> DataFrame:
+    """One row per version and day, which says if it `passes` and if it `is_latest` of them."""
+    keys = [*VERSION_COLUMNS, "log_date"]
+    rest = [name for name in deliveries.columns if name not in keys]
+    both = deliveries.withColumn("known", F.lit(False)).unionByName(
+        memory.withColumn("known", F.lit(True)), allowMissingColumns=True
+    )
+    daily = both.groupBy(*keys).agg(F.max(F.struct("known", *rest)).alias("row"))
+
+    in_time = Window.partitionBy(*VERSION_COLUMNS).orderBy(F.desc("log_date"))
+    pause = F.datediff("log_date", F.lead("log_date").over(in_time))
+    is_remembered = F.bool_or("known").over(in_time) | (pause <= memory_days).eqNullSafe(True)
+    verdicts = {"passes": ~is_remembered, "is_latest": F.row_number().over(in_time) == 1}
+    return daily.select(*keys, "row.*").withColumns(verdicts)

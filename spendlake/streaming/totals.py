@@ -13,6 +13,7 @@ from spendlake.functions import labels
 from spendlake.functions.measures import billed, total
 from spendlake.functions.times import month_start
 from spendlake.operators import overview
+from spendlake.sources.scratch import staged
 from spendlake.sources.versioned_table import VersionedTable
 from spendlake.streaming import runner
 
@@ -48,7 +49,12 @@ def track_top_users(
     every: str | None = None,
     count: int = overview.TOP_USERS,
 ) -> StreamingQuery:
-    """Keep each month's list of the biggest spenders current."""
+    """Keep each month's list of the biggest spenders current.
+
+    All users' totals are kept in a table inside the given one. A batch writes those that it
+    changes, and ranks only the months in which it changed any.
+    """
+    all_totals = VersionedTable(table.spark, (table.folder / "user_totals").path)
     dated = requests.where(F.col("request_date").isNotNull())
     spend = overview.user_totals(dated, month_start("request_date").alias("month_start"))
 
@@ -59,11 +65,19 @@ def track_top_users(
         listed = ranked.where(F.col("position") <= count)
         return listed.withColumn("position", F.col("position").cast("bigint"))
 
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        table.replace(leaders(totals), batch_id=batch_id)
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        with staged(changes) as changed:
+            months = [month for (month,) in changed.select("month_start").distinct().collect()]
+            if not months:
+                return
+            by_month = changed.sortWithinPartitions("month_start")
+            all_totals.upsert(by_month, ["month_start", "user_name"], batch_id=batch_id)
+        touched = all_totals.read().where(F.col("month_start").isin(months))
+        # A month never loses a user, so its new list covers every position of the old one.
+        table.upsert(leaders(touched), ["month_start", "position"], batch_id=batch_id)
 
     table.create_if_missing(leaders(spend).schema)
-    writer = spend.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = spend.writeStream.outputMode("update").foreachBatch(publish)
     return runner.start(requests.sparkSession, writer, checkpoint, every)
 
 

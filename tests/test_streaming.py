@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendlake import schema
 from spendlake.jobs import tiering
 from spendlake.sources.day_table import DayTable
+from spendlake.sources.files import Folder
+from spendlake.sources.journal import Journal
 from spendlake.sources.versioned_table import VersionedTable
 from spendlake.streaming import ingest, retries, totals
 from tests.comparing import data_files, tuples, values
-from tests.rows import DAY, day, line, requests
+from tests.rows import DAY, day, line, records, requests
 
 
 def land(lake, when, name, *texts):
@@ -64,6 +67,14 @@ def test_each_file_is_loaded_once_across_a_crash_and_restarts(lake, monkeypatch)
     assert tuples(lake.quarantine.read(), "log_date", "reasons") == [(DAY, "json")]
 
 
+@pytest.mark.parametrize("job", [ingest.append_new_files, ingest.rebuild_touched_days])
+def test_a_byte_order_mark_is_judged_alike_on_any_line(lake, job):
+    land(lake, DAY, "odd [name]", "\ufeff{}", "{}", "\ufeff{}")
+    catch_up(job, lake)
+    bad = tuples(lake.quarantine.read(), "line_id", "line_text")
+    assert (lake.requests().count(), bad) == (1, [(1, "\ufeff{}"), (3, "\ufeff{}")])
+
+
 def test_a_late_file_for_an_archived_day_joins_that_days_rows(spark, lake):
     lake.clean.append(requests(spark, {"request_id": "archived"}))
     tiering.archive_before(lake, day(1))
@@ -106,6 +117,39 @@ def test_totals_count_a_repeated_batch_once_and_take_very_late_rows(
     assert tuples(table.read()) == [(day(0), 2, 1.0), (day(900), 1, 1.0)]
 
 
+def test_top_users_count_a_repeated_batch_once_and_rank_only_its_months(
+    spark, deliver, tmp_path, monkeypatch
+):
+    table = VersionedTable(spark, str(tmp_path / "top"))
+
+    def run(stream):
+        totals.track_top_users(stream, table, str(tmp_path / "state"), count=2).awaitTermination()
+
+    costs = {"ada": 3.0, "bo": 2.0, "cy": 1.5}
+    march = [{"user_name": name, "cost_usd": cost} for name, cost in costs.items()]
+    run(deliver(*march, {"request_date": day(30)}))
+    earlier_files = set(table.read().inputFiles())
+    overtaking = deliver({"user_name": "cy"})
+    with crashing_after(monkeypatch, VersionedTable, "upsert"):
+        run(overtaking)
+    run(overtaking)
+
+    ranked = tuples(table.read(), F.month("month_start"), "position", "user_name", "total_cost")
+    assert ranked == [(3, 1, "ada", 3.0), (3, 2, "cy", 2.5), (4, 1, "ada", 1.0)]
+    written_since = spark.read.parquet(*set(table.read().inputFiles()) - earlier_files)
+    assert values(written_since, F.month("month_start")) == [3, 3]
+
+
+def test_sessions_count_a_repeated_batch_once(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path / "sessions"))
+    records(spark, {}, {"model": "lab/finch-2"}).coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema.RECORDS).parquet(str(tmp_path / "in"))
+    with crashing_after(monkeypatch, VersionedTable, "upsert"):
+        totals.track_sessions(stream, table, str(tmp_path / "state")).awaitTermination()
+    totals.track_sessions(stream, table, str(tmp_path / "state")).awaitTermination()
+    assert tuples(table.read(), "turns", "cost_usd", "last_model") == [(2, 2.0, "finch-2")]
+
+
 def test_a_stream_can_keep_running_and_leaves_the_sessions_settings_alone(spark, deliver, tmp_path):
     table, settings = VersionedTable(spark, str(tmp_path / "top")), spark.conf.getAll
     stream = deliver({"user_name": "early"})
@@ -121,17 +165,39 @@ def test_a_stream_can_keep_running_and_leaves_the_sessions_settings_alone(spark,
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("memory", [None, "30 days"])
+@pytest.mark.parametrize("memory", [None, 30])
 def test_retries_are_dropped_across_restarts_but_not_corrections(spark, deliver, tmp_path, memory):
     passed, checkpoint = str(tmp_path / "passed"), str(tmp_path / "checkpoint")
     untimed, anonymous = {"start_time": None, "cost_usd": None}, {"request_id": ""}
     later = [untimed | {"log_date": day(9)}, untimed | {"cost_usd": 2.0}, anonymous]
     for delivery in ([untimed, untimed, anonymous], later):
-        query = retries.drop_retries(deliver(*delivery), passed, checkpoint, memory=memory)
-        query.awaitTermination()
+        stream, table = deliver(*delivery), DayTable(spark, passed, schema.REQUESTS)
+        if memory:
+            retries.drop_recent_retries(stream, table, checkpoint, memory).awaitTermination()
+        else:
+            retries.drop_retries(stream, passed, checkpoint).awaitTermination()
     assert tuples(spark.read.parquet(passed), "request_id", "cost_usd") == [
         ("", 1.0),
         ("", 1.0),
         ("r", 2.0),
         ("r", None),
     ]
+
+
+def test_expiring_memory_stays_small_and_loses_no_late_row(spark, deliver, tmp_path, monkeypatch):
+    table, checkpoint = DayTable(spark, str(tmp_path / "out"), schema.REQUESTS), tmp_path / "state"
+
+    def run(**days):
+        stream = deliver(*({"request_id": k, "log_date": day(n)} for k in days for n in days[k]))
+        query = retries.drop_recent_retries(stream, table, str(checkpoint), memory_days=1)
+        query.awaitTermination()
+
+    run(daily=[0, 1, 2], paused=[0, 0], yesterday=[2])
+    with crashing_after(monkeypatch, DayTable, "append_batch"):
+        run(daily=[2, 3, 4], paused=[2], yesterday=[3])
+    run(late=[-50, -50], daily=[-50], paused=[1])
+
+    firsts = [("daily", 0), ("late", -50), *(("paused", n) for n in (0, 1, 2)), ("yesterday", 2)]
+    assert tuples(table.read(), "request_id", "log_date") == [(k, day(n)) for k, n in firsts]
+    memory = Journal(Folder(spark, str(checkpoint / "memory"))).read()["versions"]
+    assert values(spark.read.parquet(memory), "request_id") == ["daily", "yesterday"]
