@@ -1,10 +1,14 @@
-"""Publishing every frame that the dashboard draws, for one choice of dates and sources."""
+"""Publishing every frame that the dashboard draws, for one choice of its filters.
+
+The range is scanned three times: for the sessions, for the record table, and for all small charts
+together.
+"""
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from spendlake import schema
 from spendlake.functions.labels import DEFAULT_SOURCES
+from spendlake.functions.measures import bin_width, total
 from spendlake.operators import histograms, overview, sessions
-from spendlake.operators.filters import chosen_range, from_sources, logged_between
+from spendlake.operators.filters import chosen_range, for_models, from_sources, logged_between
+from spendlake.operators.views import ALL_SOURCES
 from spendlake.session import run_together
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
@@ -23,30 +29,76 @@ from spendlake.sources.tables import empty_table
 log = logging.getLogger(__name__)
 
 KPI_LABELS = ("requests", "sessions", "cost_usd", "total_tokens", "avg_turns", "cache_hit_pct")
+OVERVIEW_PANELS = ("kpi", "model", "daily_cost", "tokens", "source", "turns", "top_users")
+
+_CHART_KEYS = {
+    "model": ("model",),
+    "day": ("request_date",),
+    "source": ("source_app",),
+    "user": ("user_name",),
+    "response": histograms.RESPONSE_BIN,
+}
+_AMOUNTS = ("cost_usd", "prompt_tokens", "completion_tokens")
 
 
-def frames(
-    in_range: DataFrame, sources: Sequence[str], summary: DataFrame
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each frame from the range's requests and their `session_summary`."""
-    selected = in_range.where(from_sources(sources))
+def session_frames(summary: DataFrame) -> dict[str, DataFrame]:
+    """The frames that follow from the selected sessions' `session_summary` alone."""
     by_turns = histograms.sessions_by_turns(summary)
     return {
-        "records": lambda: sessions.record_table(selected, summary),
-        "session_cost": lambda: sessions.session_points(summary),
-        "kpi": lambda: summary.agg(*overview.headline_figures()),
-        "turns": lambda: by_turns,
-        "turns_histogram": lambda: histograms.turns_histogram(by_turns),
-        "response_times": lambda: histograms.response_time_histogram(selected),
-        "model": lambda: overview.model_usage(selected),
-        "daily_cost": lambda: overview.daily_totals(selected),
-        "tokens": lambda: overview.token_totals(selected),
-        # This chart is there to show what the source filter hides.
-        "source": lambda: overview.source_usage(in_range),
-        "top_users": lambda: overview.top_users(selected, overview.by_spend()),
+        "kpi": summary.agg(*overview.headline_figures()),
+        "session_cost": sessions.session_points(summary),
+        "session_tokens": summary.select("session_id", "prompt_tokens", "completion_tokens"),
+        "turns": by_turns,
+        "turns_histogram": histograms.turns_histogram(by_turns),
     }
 
 
+def chart_cells(in_range: DataFrame, summary: DataFrame) -> DataFrame:
+    """The sums behind all small charts, in one scan of requests that say if they are `selected`."""
+    span = summary.agg((F.max("slowest") - F.min("fastest")).alias("span"))
+    width = span.select(bin_width(F.col("span"), histograms.BINS)).scalar()
+    keys = [key for of_chart in _CHART_KEYS.values() for key in of_chart]
+    charts = [F.when(F.grouping(first) == 0, name) for name, (first, *_) in _CHART_KEYS.items()]
+    return (
+        histograms.with_response_bins(in_range, width)
+        .groupingSets([["selected", *chart] for chart in _CHART_KEYS.values()], "selected", *keys)
+        .agg(
+            F.coalesce(*charts).alias("chart"),
+            F.count("*").alias("requests"),
+            *(total(name).alias(name) for name in _AMOUNTS),
+        )
+    )
+
+
+def chart_frames(cells: DataFrame) -> dict[str, DataFrame]:
+    """The frames that follow from the `chart_cells`."""
+
+    def selected(chart: str) -> DataFrame:
+        has_key = F.col(_CHART_KEYS[chart][0]).isNotNull()
+        return cells.where((F.col("chart") == chart) & F.col("selected") & has_key)
+
+    users = selected("user").select("user_name", F.col("cost_usd").alias("total_cost"), "requests")
+    # This chart is there to show what the filters hide.
+    sources = cells.where(F.col("chart") == "source").groupBy("source_app")
+    return {
+        "model": overview.ranked_models(selected("model").select("model", "requests")),
+        "daily_cost": selected("day").select("request_date", "requests", "cost_usd"),
+        "tokens": overview.token_totals(selected("source")),
+        "source": overview.ranked_sources(sources.agg(F.sum("requests").alias("requests"))),
+        "top_users": overview.first_users(users, overview.by_spend()),
+        "response_times": histograms.labelled_response_bins(selected("response")),
+    }
+
+
+def caption(summary: DataFrame, start: date, end: date, sources: Sequence[str]) -> DataFrame:
+    """One row with the number of selected `records`, and the range and sources in words."""
+    return summary.agg(
+        total("requests").alias("records"),
+        F.lit(f"{start} to {end}").alias("range_text"),
+        F.lit(", ".join(sources) or ALL_SOURCES).alias("sources_text"),
+    )
+
+
 class Dashboard:
     """Published frames. A refresh replaces all of them at once, when the last one is written."""
 
@@ -61,9 +113,14 @@ class Dashboard:
         start: date | None = None,
         end: date | None = None,
         sources: Sequence[str] = DEFAULT_SOURCES,
+        models: Sequence[str] = (),
+        turns: tuple[int, int] | None = None,
     ) -> bool:
         """Publish the frames for a range, for the day `start`, or by default for the last 30 days.
 
+        An empty list of sources or models means all. `turns` selects sessions by their number of
+        requests in the range, both ends included, whatever the other filters hide of them.
+
         If the range has no data, warn, leave the published frames as they are and return False.
         """
         start, end = chosen_range(start, end)
@@ -74,44 +131,64 @@ class Dashboard:
 
         edition, schemas = f"edition-{uuid.uuid4().hex}", {}
 
-        def write(name: str, compute: Callable[[], DataFrame]) -> None:
-            frame = compute()
+        def write(name: str, frame: DataFrame) -> None:
             frame.write.parquet((self.folder / edition / name).path)
             schemas[name] = frame.schema.jsonValue()
 
-        # Five frames share the one shuffle by session. The requests themselves are not cached, as
-        # each other frame reads just a few of their columns straight from Parquet.
-        with staged(sessions.session_summary(in_range, sources)) as summary:
-            recipes = frames(in_range, sources, summary)
-            run_together(self.spark, [partial(write, *recipe) for recipe in recipes.items()])
-        choice = {"start": start.isoformat(), "end": end.isoformat(), "sources": list(sources)}
-        self._journal.update({"edition": edition, "schemas": schemas, **choice})
+        def write_charts(marked: DataFrame, summary: DataFrame) -> None:
+            with staged(chart_cells(marked, summary)) as cells:
+                charts = chart_frames(cells)
+                run_together(self.spark, [partial(write, *chart) for chart in charts.items()])
+
+        chosen = sessions.session_summary(in_range, sources, models)
+        with staged(chosen.where(F.col("turns").between(*turns)) if turns else chosen) as summary:
+            is_wanted = from_sources(sources) & for_models(models)
+            marked = in_range.withColumn("selected", is_wanted)
+            if turns:
+                lengths = summary.select("session_id", "turns")
+                marked = in_range.drop("turns").join(lengths, "session_id", "left")
+                marked = marked.withColumn("selected", is_wanted & F.col("turns").isNotNull())
+            frames = {
+                "records": sessions.record_table(in_range.drop("turns").where(is_wanted), summary),
+                "caption": caption(summary, start, end, sources),
+                **session_frames(summary),
+            }
+            writes = [partial(write, *frame) for frame in frames.items()]
+            run_together(self.spark, [partial(write_charts, marked, summary), *writes])
+
+        dates = {"start": start.isoformat(), "end": end.isoformat()}
+        filters = {"sources": list(sources), "models": list(models), "turns": turns}
+        self._journal.update({"edition": edition, "schemas": schemas} | dates | filters)
         return True
 
     def frame(self, name: str) -> DataFrame:
-        """One of the published `frames`."""
+        """One of the published frames."""
         return self._frame(self._journal.read(), name)
 
-    def figures(self) -> DataFrame:
-        """The small frames as one long table of `panel`, `label` and `amount`."""
+    def figures(self, panels: Sequence[str] = OVERVIEW_PANELS) -> DataFrame:
+        """Some of the panels as one long table of `panel`, `label` and `amount`."""
         state = self._journal.read()
         if not state:
             return empty_table(self.spark, schema.FIGURES)
-        frame = partial(self._frame, state)
+        frame = cache(partial(self._frame, state))
 
         kpis = frame("kpi").unpivot([], list(KPI_LABELS), "name", "value")
         is_input = F.col("token_type") == overview.INPUT_TOKENS
         token_label = F.when(is_input, "prompt").otherwise("completion")
-        panels = [
-            _panel("kpi", kpis, "name", "value"),
-            _panel("model", frame("model"), "model", "requests"),
-            _panel("daily_cost", frame("daily_cost"), "request_date", "cost_usd"),
-            _panel("tokens", frame("tokens"), token_label, "tokens"),
-            _panel("source", frame("source"), "source_app", "requests"),
-            _panel("turns", frame("turns"), "turns", "sessions"),
-            _panel("top_users", frame("top_users"), "user_name", "total_cost"),
-        ]
-        return reduce(DataFrame.unionByName, panels)
+        caption_label = F.concat_ws(": ", "range_text", "sources_text")
+        known = {
+            "kpi": (kpis, "name", "value"),
+            "model": (frame("model"), "model", "requests"),
+            "daily_cost": (frame("daily_cost"), "request_date", "cost_usd"),
+            "tokens": (frame("tokens"), token_label, "tokens"),
+            "source": (frame("source"), "source_app", "requests"),
+            "turns": (frame("turns"), "turns", "sessions"),
+            "top_users": (frame("top_users"), "user_name", "total_cost"),
+            "session_input": (frame("session_tokens"), "session_id", "prompt_tokens"),
+            "session_output": (frame("session_tokens"), "session_id", "completion_tokens"),
+            "caption": (frame("caption"), caption_label, "records"),
+        }
+        return reduce(DataFrame.unionByName, (_panel(name, *known[name]) for name in panels))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier editions, which may be deleted while no refresh is running."""

@@ -1,12 +1,13 @@
 """Distributions of session lengths and response times, on bins whose width is easy to read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import bin_width
 from spendlake.operators.summaries import whole_summary
 
 BINS = 20
+RESPONSE_BIN = ("bin_index", "cache_hit", "bin_width")
 
 
 def sessions_by_turns(sessions: DataFrame) -> DataFrame:
@@ -35,11 +36,17 @@ def response_time_histogram(requests: DataFrame, bins: int = BINS) -> DataFrame:
     timed = requests.where(F.col("duration_s").isNotNull())
     span = timed.agg((F.max("duration_s") - F.min("duration_s")).alias("span"))
     width = span.select(bin_width(F.col("span"), bins)).scalar()
+    binned = with_response_bins(timed, width).groupBy(*RESPONSE_BIN)
+    return labelled_response_bins(binned.agg(F.count("*").alias("requests")))
+
+
+def with_response_bins(requests: DataFrame, width: Column) -> DataFrame:
+    """Add `bin_width` and `bin_index`, which is null without a response time."""
     index = F.floor(F.col("duration_s") / F.col("bin_width"))
-    return (
-        timed.withColumn("bin_width", width)
-        .groupBy(index.alias("bin_index"), "cache_hit", "bin_width")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("bin_start", F.col("bin_index") * F.col("bin_width"))
-        .select("bin_index", "cache_hit", "bin_start", "bin_width", "requests")
-    )
+    return requests.withColumn("bin_width", width).withColumn("bin_index", index)
+
+
+def labelled_response_bins(counts: DataFrame) -> DataFrame:
+    """`response_time_histogram` from the number of `requests` in each `RESPONSE_BIN`."""
+    start = (F.col("bin_index") * F.col("bin_width")).alias("bin_start")
+    return counts.select("bin_index", "cache_hit", start, "bin_width", "requests")

@@ -66,7 +66,11 @@ def kpis(requests: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFr
 
 def model_usage(requests: DataFrame) -> DataFrame:
     """Requests per model, with their share of all and their rank."""
-    counts = requests.groupBy("model").agg(F.count("*").alias("requests"))
+    return ranked_models(requests.groupBy("model").agg(F.count("*").alias("requests")))
+
+
+def ranked_models(counts: DataFrame) -> DataFrame:
+    """`model_usage` from each model's number of `requests`."""
     return counts.select("*", _share_of_requests(), position_by(F.desc("requests"), "model"))
 
 
@@ -102,7 +106,11 @@ def token_totals(requests: DataFrame) -> DataFrame:
 
 def source_usage(requests: DataFrame) -> DataFrame:
     """Requests per client application, with their rank."""
-    counts = requests.groupBy("source_app").agg(F.count("*").alias("requests"))
+    return ranked_sources(requests.groupBy("source_app").agg(F.count("*").alias("requests")))
+
+
+def ranked_sources(counts: DataFrame) -> DataFrame:
+    """`source_usage` from each source's number of `requests`."""
     return counts.select("*", position_by(F.desc("requests"), "source_app"))
 
 
@@ -124,8 +132,13 @@ def by_calls() -> list[Column]:
 
 
 def top_users(requests: DataFrame, order: Sequence[Column], count: int = TOP_USERS) -> DataFrame:
-    """The first users `by_spend` or `by_calls`. Each task keeps only its own first ones."""
-    return user_totals(requests).orderBy(*order).limit(count).select("*", position_by(*order))
+    """The first users `by_spend` or `by_calls`."""
+    return first_users(user_totals(requests), order, count)
+
+
+def first_users(totals: DataFrame, order: Sequence[Column], count: int = TOP_USERS) -> DataFrame:
+    """`top_users` from the `user_totals`. Each task keeps only its own first ones."""
+    return totals.orderBy(*order).limit(count).select("*", position_by(*order))
 
 
 def usage_cube(requests: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ Turns are counted before any filter on source or model, which therefore never ch
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import percent, total
 from spendlake.functions.times import period_number
 from spendlake.operators.filters import for_models, from_sources, has_session
-from spendlake.operators.group_sizes import join_groups, with_group_size
+from spendlake.operators.group_sizes import with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
 from spendlake.operators.overview import selected_totals
 from spendlake.operators.summaries import whole_summary
@@ -22,6 +22,7 @@ from spendlake.sources.scratch import materialize
 
 LONGEST_SHORT_SESSION = 5
 _LANES_PER_DAY = 1024
+_COPIES_PER_RUN = 10_000
 
 SUMMARY_COLUMNS = (
     "request_date",
@@ -53,15 +54,25 @@ def with_turns(requests: DataFrame, per_day: bool = False) -> DataFrame:
     return with_group_size(requests, keys, "turns")
 
 
-def session_summary(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """One row per session that has a request from one of the sources.
+def session_summary(
+    requests: DataFrame, sources: Sequence[str], models: Sequence[str] = ()
+) -> DataFrame:
+    """One row per session that has a request from one of the sources to one of the models.
 
-    It has the session's `turns`, the `selected_totals` of those requests and the `source_app` of
-    the first of them. Figures that a caller does not use are not computed.
+    It has the session's `turns`; and of those requests the `selected_totals`, the input and output
+    tokens, the `fastest` and `slowest` response and the first `source_app`. Figures that a caller
+    does not use are not computed.
     """
-    selected = from_sources(sources)
-    first_source = _first_logged("source_app", selected).alias("source_app")
-    figures = [F.count("*").alias("turns"), *selected_totals(selected), first_source]
+    selected = from_sources(sources) & for_models(models)
+    figures = [
+        F.count("*").alias("turns"),
+        *selected_totals(selected),
+        F.sum(F.when(selected, F.col("prompt_tokens"))).alias("prompt_tokens"),
+        F.sum(F.when(selected, F.col("completion_tokens"))).alias("completion_tokens"),
+        F.min(F.when(selected, F.col("duration_s"))).alias("fastest"),
+        F.max(F.when(selected, F.col("duration_s"))).alias("slowest"),
+        _first_logged("source_app", selected).alias("source_app"),
+    ]
     return requests.groupBy("session_id").agg(*figures).where(F.col("requests") > 0)
 
 
@@ -79,28 +90,45 @@ def filter_requests(
 
 
 def record_table(selected: DataFrame, summary: DataFrame) -> DataFrame:
-    """The requests with their turns from a `session_summary`, newest first and numbered.
+    """The requests of a stored `session_summary` with their turns, newest first and numbered.
 
-    The order within a day is free, so each day's rows are dealt at random into lanes. A row's
-    `position` is its number within its lane plus the size of all earlier lanes.
+    The order within a day is free, so each day's rows are dealt by hash into lanes. A row's
+    `position` is its number within its lane plus the size of all earlier lanes. Identical rows
+    travel as runs of bounded length, so that even they are spread. The requests are read once.
     """
-    counted = join_groups(selected, summary.select("session_id", "turns"), ["session_id"], "turns")
-    lane = F.floor(F.rand(0) * _LANES_PER_DAY).alias("lane")
-    records = materialize(counted.select(*RECORD_COLUMNS, lane))
-
-    newest_first = whole_summary().orderBy(F.desc_nulls_last("day"), "day_lane")
-    lanes = (
-        records.groupBy(F.col("request_date").alias("day"), F.col("lane").alias("day_lane"))
+    copies, skipped = F.col("count"), F.col("skipped")
+    run_starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))
+    runs = (
+        selected.join(summary.select("session_id", "turns"), "session_id")
+        # Grouping by a struct makes this a shuffle of its own, which leaves Spark free to split a
+        # hot session in the join.
+        .groupBy(F.struct(*RECORD_COLUMNS).alias("record"))
         .count()
-        .withColumn("before", F.sum("count").over(newest_first) - F.col("count"))
+        .withColumn("skipped", F.explode(run_starts))
+        .select(
+            "record",
+            F.struct("record.request_date").alias("day"),
+            F.pmod(F.xxhash64("record", skipped), F.lit(_LANES_PER_DAY)).alias("lane"),
+            F.least(copies - skipped, F.lit(_COPIES_PER_RUN)).alias("rows"),
+        )
     )
-    same_lane = F.expr("request_date <=> day AND lane = day_lane")
-    position = F.col("before") + F.row_number().over(Window.partitionBy("before").orderBy("lane"))
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")
+
+    lanes = runs.groupBy("day", "lane").agg(F.sum("rows").alias("rows"))
+    days = lanes.groupBy("day").agg(F.sum("rows").alias("rows"))
+    days = days.select("day", rows_before(whole_summary().orderBy(F.desc("day"))).alias("newer"))
+    before = F.col("newer") + rows_before(Window.partitionBy("day").orderBy("lane"))
+    offsets = lanes.join(days, "day").select("day", "lane", before.alias("before"))
+
+    first = F.col("before") + rows_before(Window.partitionBy("before").orderBy("lane")) + 1
+    positions = F.sequence("first", F.col("first") + F.col("rows") - 1)
     return (
-        # The lanes are a fixed number per calendar day.
-        records.join(F.broadcast(lanes), same_lane)
+        runs.join(offsets, ["day", "lane"])
         .repartitionByRange("before")
-        .select(position.alias("position"), *RECORD_COLUMNS)
+        .withColumn("first", first)
+        .select(F.explode(positions).alias("position"), "record.*")
         .sortWithinPartitions("position")
     )
 

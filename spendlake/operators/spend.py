@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from spendlake.functions import labels
 from spendlake.functions.measures import billed, comparable_money, measured_duration, percent, total
-from spendlake.functions.times import month_start
+from spendlake.functions.times import days_through, month_start
 from spendlake.operators.duplicates import latest_records
 from spendlake.operators.graphs import connected_groups
 from spendlake.operators.group_sizes import join_groups
 from spendlake.operators.ordered import scan_in_order
 from spendlake.operators.overview import user_totals
-from spendlake.operators.summaries import calendar_of, fill_days
 from spendlake.sources.scratch import materialize
 
 KEY_ALIAS = "metadata.user_api_key_alias"
@@ -22,17 +21,40 @@ BASELINE_DAYS, MIN_BASELINE_DAYS = 28, 5
 
 
 def cost_trend(requests: DataFrame) -> DataFrame:
-    """Each source's cost on every calendar day, with its weekly mean and month-to-date total."""
+    """Each source's cost on every calendar day, with its weekly mean and month-to-date total.
+
+    One mistyped year makes the calendar millions of days long, so it is dealt out by months. Each
+    month is worked out together with the week before it.
+    """
     daily = _daily_cost(requests, "source_app")
-    filled = fill_days(daily, "source_app", "request_date", "cost_usd", calendar_of("request_date"))
-    in_time = Window.partitionBy("source_app").orderBy("request_date")
-    in_month = Window.partitionBy("source_app", month_start("request_date"))
-    return filled.select(
-        "*",
-        F.avg("cost_usd").over(in_time.rowsBetween(-6, 0)).alias("avg_7d"),
-        F.sum("cost_usd").over(in_month.orderBy("request_date")).alias("month_to_date"),
-        F.lag("cost_usd", 7).over(in_time).alias("week_before"),
+    day, month = F.col("request_date"), F.col("month")
+    span = daily.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    months = F.sequence(month_start("span.first"), F.col("span.last"), F.expr("INTERVAL 1 MONTH"))
+    needed_in = F.array_distinct(F.array(month_start(day), month_start(day + 7)))
+    costs = (
+        daily.withColumn("month", F.explode(needed_in))
+        .groupBy("source_app", "month")
+        .agg(F.map_from_entries(F.collect_list(F.struct(day, "cost_usd"))).alias("costs"))
+    )
+    first, last = F.greatest(month - 7, "span.first"), F.least(F.last_day(month), "span.last")
+    filled = (
+        daily.select("source_app")
+        .distinct()
+        .withColumn("span", span)
+        .withColumn("month", F.explode(months))
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, "source_app", "month")
+        .join(costs, ["source_app", "month"], "left")
+        .withColumn("request_date", F.explode(days_through(first, last)))
+        .withColumn("cost_usd", F.coalesce(F.try_element_at("costs", day), F.lit(0.0)))
     )
+    in_time = Window.partitionBy("source_app", "month").orderBy(day)
+    trend = {
+        "avg_7d": F.avg("cost_usd").over(in_time.rowsBetween(-6, 0)),
+        "month_to_date": F.sum(F.when(day >= month, F.col("cost_usd"))).over(in_time),
+        "week_before": F.lag("cost_usd", 7).over(in_time),
+    }
+    in_month = filled.withColumns(trend).where(day >= month)
+    return in_month.select("source_app", "request_date", "cost_usd", *trend)
 
 
 def spend_spikes(requests: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ request, session or user, see `spendlake.operators.ordered`.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlake.functions.times import days_through
-
 
 def whole_summary() -> WindowSpec:
     """A window over all rows of a summary."""
@@ -20,11 +18,6 @@ def position_by(*order: Column | str) -> Column:
     return F.row_number().over(whole_summary().orderBy(*order)).cast("bigint").alias("position")
 
 
-def calendar_of(day: str) -> Column:
-    """Every date from the summary's earliest through its latest."""
-    return days_through(F.min(day).over(whole_summary()), F.max(day).over(whole_summary()))
-
-
 def fill_days(daily: DataFrame, key: str, day: str, amount: str, days: Column) -> DataFrame:
     """One row per `key` and date of the array `days`, with a missing `amount` as 0."""
     amounts = F.map_from_entries(F.collect_list(F.struct(day, amount)))

@@ -15,20 +15,28 @@ from spendlake.sources.scratch import materialize
 ALL_SOURCES = "All"
 MAX_BROADCAST_VIEW_DAYS = 200_000
 
+_TASKS_PER_DAY = 32
 
-def join_views(views: DataFrame, daily: DataFrame, span: DataFrame) -> DataFrame:
+
+def join_views(views: DataFrame, daily: DataFrame, span: DataFrame, *keys: str) -> DataFrame:
     """Pair each view with the rows of `daily` in its range, and say if their source is `selected`.
 
-    A range is first cut to the days that `span` has, so that one of centuries costs no more.
+    A range is first cut to the days that `span` has, so that one of centuries costs no more. If
+    the views are too many to broadcast, the `keys` of a day's rows spread them over several tasks.
     """
     earliest, latest = span.agg(F.min("log_date"), F.max("log_date")).first()
     first, last = F.greatest("start_date", F.lit(earliest)), F.least(_last_day(), F.lit(latest))
     view_days = views.withColumn("log_date", F.explode(days_through(first, last)))
     # Spark would judge this side by its size before the days are listed.
-    is_small = view_days.count() <= MAX_BROADCAST_VIEW_DAYS
-    view_days = view_days.hint("broadcast" if is_small else "merge")
+    if view_days.count() <= MAX_BROADCAST_VIEW_DAYS:
+        paired = daily.join(F.broadcast(view_days), "log_date")
+    else:
+        salted = daily.withColumn("salt", F.pmod(F.hash(*keys), F.lit(_TASKS_PER_DAY)))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_TASKS_PER_DAY - 1)))
+        copies = view_days.withColumn("salt", salts).hint("merge")
+        paired = salted.join(copies, ["log_date", "salt"]).drop("salt")
     chosen = F.array_contains("sources", F.col("source_app")).eqNullSafe(True)
-    return daily.join(view_days, "log_date").withColumn("selected", _unfiltered() | chosen)
+    return paired.withColumn("selected", _unfiltered() | chosen)
 
 
 def view_kpis(views: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def view_kpis(views: DataFrame, requests: DataFrame) -> DataFrame:
     )
     amounts = ["requests", "cache_hits", "cost_usd", "total_tokens"]
     figures = (
-        join_views(choices, session_days, requests)
+        join_views(choices, session_days, requests, "session_id")
         .groupBy("session_id", "choice_id")
         .agg(
             F.sum("requests").alias("turns"),
@@ -69,7 +77,7 @@ def view_captions(views: DataFrame, requests: DataFrame) -> DataFrame:
     """Each view's record count, range and sources, and whether its range holds any data at all."""
     daily = materialize(requests.groupBy("log_date", "source_app").count())
     found = (
-        join_views(views, daily, daily)
+        join_views(views, daily, daily, "source_app")
         .groupBy("view_id")
         .agg(
             total(F.when(F.col("selected"), F.col("count"))).alias("records"),

@@ -14,7 +14,8 @@ from spendlake.jobs.dashboard import Dashboard
 from spendlake.operators import histograms, overview, sessions, views
 from spendlake.operators.filters import default_range, from_sources, logged_between
 from spendlake.sources import tables
-from spendlake.sources.scratch import scratch_path, write_and_read
+from spendlake.sources.lake import scratch_lake
+from spendlake.sources.scratch import materialize, scratch_path, write_and_read
 
 # The day on which "the last 30 days" end unless a caller names another.
 REPORT_DAY = date(2025, 3, 31)
@@ -84,8 +85,8 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_records_table(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """An export of the last 30 days' requests with their sessions' turns, newest first."""
     in_range = tables.requests(spark, data_dir).where(logged_between(*default_range(today)))
-    summary = sessions.session_summary(in_range, DEFAULT_SOURCES)
-    table = sessions.record_table(in_range.where(from_sources(DEFAULT_SOURCES)), summary)
+    turns = sessions.session_summary(in_range, DEFAULT_SOURCES).select("session_id", "turns")
+    table = sessions.record_table(in_range.where(from_sources(DEFAULT_SOURCES)), materialize(turns))
     return write_and_read(table, scratch_path(spark, "records"))
 
 
@@ -112,6 +113,24 @@ def dashboard_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Publish all frames for the last 30 days, and list the published panels' figures."""
-    dashboard = Dashboard(spark, scratch_path(spark, "dashboard"))
-    dashboard.refresh(tables.requests(spark, data_dir), *default_range(today))
-    return dashboard.figures()
+    return _published(spark, data_dir, today).figures()
+
+
+def dashboard_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = REPORT_DAY,
+    models: Sequence[str] = ("orvane-medium-3", "orvane-medium-4"),
+    turns: tuple[int, int] | None = (2, 50),
+) -> DataFrame:
+    """Publish all frames for some models and session lengths, and list the detailed panels."""
+    panels = "model", "daily_cost", "turns", "session_input", "session_output", "source", "caption"
+    return _published(spark, data_dir, today, models=models, turns=turns).figures(panels)
+
+
+def _published(spark: SparkSession, data_dir: str, today: date, **filters) -> Dashboard:
+    """The last 30 days' dashboard of a new lake that holds all requests by day."""
+    lake, dates = scratch_lake(spark, tables.requests(spark, data_dir)), default_range(today)
+    dashboard = Dashboard(spark, lake.path("dashboard"))
+    dashboard.refresh(lake.requests(*dates), *dates, **filters)
+    return dashboard

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from spendlake.operators.graphs import connected_groups, trace_roots
 from spendlake.operators.group_sizes import LARGEST_GROUPS, with_group_size
 from spendlake.operators.ordered import nulls_last, scan_in_order
+from spendlake.operators.sessions import record_table
+from spendlake.operators.spend import cost_trend
 from tests.comparing import assert_same_rows, tuples, values
-from tests.rows import at, frame
+from tests.rows import at, day, frame, requests
 
 
 def largest_task_share(rows):
@@ -75,6 +77,20 @@ def test_group_sizes_are_right_inside_and_outside_the_largest_groups(spark):
     assert tuples(sized) == [(key, sizes[key]) for key in keys]
 
 
+def test_a_far_off_date_gives_the_whole_calendar_over_many_tasks(spark):
+    far_off = day(200_000)
+    trend = cost_trend(requests(spark, {}, {"request_date": far_off}))
+    assert trend.agg(F.count("*"), F.max("request_date")).first() == (200_001, far_off)
+    assert largest_task_share(trend.withColumnRenamed("avg_7d", "number")) < 0.6
+
+
+def test_copies_of_one_request_are_numbered_by_many_tasks(spark, uncoalesced):
+    copies = requests(spark, {}).withColumn("copy", F.explode(F.expr("sequence(1, 95000)")))
+    table = record_table(copies, frame(spark, "session_id string, turns long", [("s", 95_000)]))
+    assert values(table, "position") == list(range(1, 95_001))
+    assert largest_task_share(table.withColumnRenamed("position", "number")) < 0.4
+
+
 def test_roots_of_a_deep_chain_and_of_random_trees(spark):
     random = Random(2)
     parents = {node: node - 1 for node in range(1, 1500)}

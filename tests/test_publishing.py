@@ -41,6 +41,36 @@ def test_an_empty_range_warns_but_a_filter_without_matches_is_published(spark, t
     assert dashboard.unused_folders() == []
 
 
+def test_model_and_turns_filters_reach_every_frame_but_the_sources(spark, tmp_path):
+    long_session = [{"session_id": "long", "duration_s": 900.0}] * 4
+    rows = requests(spark, {}, {}, {"model": "other"}, {"session_id": "short"}, *long_session)
+    dashboard = Dashboard(spark, str(tmp_path))
+    dashboard.refresh(rows, DAY, sources=[], models=["wren-1"], turns=(2, 3))
+    expected = {
+        "caption": (2, "2025-03-10 to 2025-03-10", "All"),
+        "session_tokens": ("s", 20, 10),
+        "turns": (3, 1),
+        "model": ("wren-1", 2, 100.0, 1),
+        "daily_cost": (DAY, 2, 2.0),
+        "top_users": ("ada", 2.0, 2, 1),
+        "response_times": (2, False, 2.0, 1.0, 2),
+        "source": ("curl", 8, 1),
+    }
+    assert {name: tuples(dashboard.frame(name)) for name in expected} == {
+        name: [row] for name, row in expected.items()
+    }
+    assert tuples(dashboard.frame("records"), "position", "turns") == [(1, 3), (2, 3)]
+
+
+def test_days_outside_the_range_are_not_read(spark, lake):
+    lake.clean.append(requests(spark, {}, {"log_date": day(1)}))
+    # Deliberately corrupted for the test.
+    Path(lake.clean.folder.path, f"log_date={day(1)}", "part-broken.parquet").write_text("no table")
+    dashboard = Dashboard(spark, lake.path("dashboard"))
+    assert dashboard.refresh(lake.requests(), DAY)
+    assert values(dashboard.frame("caption"), "records") == [1]
+
+
 @pytest.fixture
 def usage(spark):
     names = ["ada", "ada", "Ada", "ada ", "", None]
