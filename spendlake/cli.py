@@ -10,15 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.functions.labels import DEFAULT_SOURCES
-from spendlake.jobs import exports, ingest, merge, rollups, schedule
+from spendlake.jobs import erasure, exports, imports, ingest, merge, rollups, schedule
 from spendlake.jobs.dashboard import Dashboard
 from spendlake.jobs.sql import run_sql
 from spendlake.jobs.tiering import archive_before
+from spendlake.jobs.warehouse import Warehouse
 from spendlake.operators.filters import chosen_range, default_range
 from spendlake.plans import named_queries
 from spendlake.session import build_session
 from spendlake.sources import tables
-from spendlake.sources.days import today, yesterday
+from spendlake.sources.days import days_of, today, yesterday
 from spendlake.sources.lake import DayStatus, Lake
 from spendlake.sources.raw_archive import RawArchive
 from spendlake.sources.versioned_table import VersionedTable
@@ -27,7 +28,7 @@ from spendlake.streaming.ingest import append_new_files, rebuild_touched_days
 # A job exits with this when it ran to its end but left something for a person to look at.
 NEEDS_ATTENTION = 3
 PREVIEW_ROWS = 50
-DASHBOARD_FOLDER = "dashboard"
+DASHBOARD_FOLDER, WAREHOUSE_FOLDER = "dashboard", "warehouse"
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -97,10 +98,32 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     archive_before(Lake(spark, options.lake), options.before or first_shown.replace(day=1))
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take over a clean store that is kept in YYYY/MM/DD folders under the old column names."""
+    found = imports.import_dated_store(Lake(spark, options.lake), options.store)
+    return 0 if found else NEEDS_ATTENTION
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Remove the listed users' requests and lines from the lake."""
+    report = erasure.erase_users(Lake(spark, options.lake), spark.read.parquet(options.users))
+    report.groupBy("store_name").sum().show()
+    return 0 if report.where("unchecked_rows > 0").isEmpty() else NEEDS_ATTENTION
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add days of the clean store to the star schema, each once."""
+    lake = Lake(spark, options.lake)
+    warehouse = Warehouse(spark, lake.path(WAREHOUSE_FOLDER))
+    for day in days_of(lake.requests_of(options.day or [yesterday()])):
+        warehouse.load(int(f"{day:%Y%m%d}"), lake.requests(day, day))
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that are no longer read and may be deleted while no job is running."""
     lake = Lake(spark, options.lake)
     summaries = [VersionedTable(spark, lake.path(name)) for name in rollups.TABLE_NAMES]
+    summaries += Warehouse(spark, lake.path(WAREHOUSE_FOLDER)).dimensions.values()
     dashboard = Dashboard(spark, lake.path(DASHBOARD_FOLDER))
     for store in (lake.clean, lake.cool, schedule.run_log(lake), *summaries, dashboard):
         for folder in store.unused_folders():
@@ -112,7 +135,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     lake = Lake(spark, options.lake)
     dashboard = Dashboard(spark, lake.path(DASHBOARD_FOLDER))
     start, end = chosen_range(options.start, options.end)
-    if not dashboard.refresh(lake.requests(start, end), start, end, options.sources):
+    filters = options.sources, options.models, options.turns
+    if not dashboard.refresh(lake.requests(start, end), start, end, *filters):
         return NEEDS_ATTENTION
     dashboard.frame("kpi").show(truncate=False, vertical=True)
     return 0
@@ -192,12 +216,20 @@ def _parser() -> argparse.ArgumentParser:
     command = add("archive", _archive, "lake")
     command.add_argument("--before", **day, help="by default, months that are over 30 days past")
 
+    add("import", _import, "lake").add_argument("store", help="the folder that holds the years")
+
+    add("erase", _erase, "lake").add_argument("users", help="a Parquet table with `user_name`")
+
+    add("warehouse", _warehouse, "lake", "--day")
+
     add("unused", _unused, "lake")
 
     command = add("dashboard", _dashboard, "lake")
     command.add_argument("--start", **day, help="without --end, this day alone")
     command.add_argument("--end", **day)
     command.add_argument("--sources", nargs="*", default=DEFAULT_SOURCES, help="none means all")
+    command.add_argument("--models", nargs="*", default=(), help="by default all")
+    command.add_argument("--turns", nargs=2, type=int, metavar="N", help="fewest and most turns")
 
     add("sql", _sql, "lake", "--output").add_argument("statement")
 

@@ -1,5 +1,6 @@
 """Jobs that read, repair, summarise or move an existing clean store."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,21 @@ from pyspark.sql import functions as F
 
 from spendlake import schema
 from spendlake.jobs import merge, tiering
+from spendlake.jobs.message_store import MessageStore
 from spendlake.jobs.rollups import DailyRollup, SessionTable
 from spendlake.jobs.sql import run_sql
+from spendlake.jobs.warehouse import Warehouse
 from spendlake.operators import cleaning, duplicates
 from spendlake.operators.filters import default_range
 from spendlake.plans.dashboard import REPORT_DAY
 from spendlake.sources import tables
 from spendlake.sources.day_table import DayTable
 from spendlake.sources.days import days_of
-from spendlake.sources.lake import Lake
+from spendlake.sources.lake import Lake, scratch_lake
 from spendlake.sources.scratch import application_folder, scratch_path
 
+log = logging.getLogger(__name__)
+
 MONTHLY_BILL = """
 SELECT trunc(log_date, 'month') AS month_start,
        IF(contains(model_full, '/'), substring_index(model_full, '/', 1), '') AS provider,
@@ -30,16 +35,9 @@ GROUP BY ALL
 """
 
 
-def _lake_holding(*imports: DataFrame) -> Lake:
-    """A new lake whose clean store has each table's rows, in files with that table's columns."""
-    lake = Lake(imports[0].sparkSession, scratch_path(imports[0].sparkSession, "lake"))
-    for requests in imports:
-        lake.clean.append(requests)
-    return lake
-
-
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    return _lake_holding(tables.early_requests(spark, data_dir), tables.requests(spark, data_dir))
+    older, current = tables.early_requests(spark, data_dir), tables.requests(spark, data_dir)
+    return scratch_lake(spark, older, current)
 
 
 def date_range_scan(
@@ -56,7 +54,7 @@ def sql_over_clean_store(
     spark: SparkSession, data_dir: str, statement: str = MONTHLY_BILL
 ) -> DataFrame:
     """The answer to SQL on the clean store's files; by default the monthly bill per provider."""
-    return run_sql(_lake_holding(tables.requests(spark, data_dir)), statement)
+    return run_sql(scratch_lake(spark, tables.requests(spark, data_dir)), statement)
 
 
 def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched records into the clean store, and list its requests with their outcomes."""
-    lake = _lake_holding(tables.requests(spark, data_dir))
+    lake = scratch_lake(spark, tables.requests(spark, data_dir))
     changes = merge.upsert(lake, tables.log_lines(spark, data_dir))
     merged = lake.clean.read().select("request_id", "log_date", "total_tokens", "cost_usd")
     return merged.join(changes, "request_id", "left").fillna(duplicates.KEPT, "outcome")
@@ -106,3 +104,19 @@ def archive_cold_days(spark: SparkSession, data_dir: str, today: date = REPORT_D
     for folder in lake.clean.unused_folders():
         application_folder(spark).remove_inside(folder)
     return tiering.inventory(lake)
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse with older and current requests, retry a load, and list the members."""
+    older, current = tables.early_requests(spark, data_dir), tables.requests(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    for number, requests in (1, older), (2, current), (2, current):
+        warehouse.load(number, requests)
+    return warehouse.member_totals()
+
+
+def store_messages_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each distinct message once, and return every record's messages as restored."""
+    store = MessageStore(spark, scratch_path(spark, "messages"))
+    log.info("%s", store.write(tables.records(spark, data_dir)))
+    return store.message_lists()

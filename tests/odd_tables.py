@@ -27,7 +27,7 @@ SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-USERS = ["ada", "Ada", "ada ", "bo", "cy", "di", "ed", "f", "Øy", "unknown", "\uff5e", "\U0001f600"]
+USERS = ["ada", "Ada", "ada ", "bo", "cy", "d7", "ed", "f", "Øy", "unknown", "\uff5e", "\U0001f600"]
 MODELS = ["lab/orvane-large-3", "a/b/orvane-medium-3", "Orvane-Medium-3", "wren", "x/", "unknown"]
 SOURCES = ["Claude-Code", "curl", "python-script", "SafeMind", "unknown"]
 CLIENT_TAGS = ["Claude-Code/1", "curl Claude-Code", "PYTHON", "SafeMIND", "curl"]

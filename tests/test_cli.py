@@ -43,6 +43,10 @@ def test_a_lakes_life_from_first_load_to_archive(run, inbox, tmp_path):
     assert "3.5" in run("sql", lake, "SELECT sum(cost_usd) FROM clean_requests")[1]
     assert "3.5" in run("dashboard", lake, "--end", "2025-03-31", "--sources")[1]
     assert run("dashboard", lake, "--start", "2020-01-01") == (NEEDS_ATTENTION, "")
+    filters = "--models", "unknown", "--turns", 3, 9
+    assert "3.5" not in run("dashboard", lake, "--end", "2025-03-31", *filters)[1]
+    assert run("warehouse", lake, "--day", "2025-03-10") == (0, "")
+    assert run("import", lake, tmp_path / "nothing") == (NEEDS_ATTENTION, "")
 
 
 def test_results_and_exports_are_written_to_new_folders(spark, run, odd_dir, tmp_path):
