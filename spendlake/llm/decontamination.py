@@ -116,7 +116,9 @@ def _search(
     skipped = (start - F.col("context_start")).cast("int")
     in_place = F.filter(
         F.sequence(F.lit(1), length - shingle_size + 1),
-        lambda at: F.slice("words", at, shingle_size) == F.slice("context", skipped + at, shingle_size),
+        lambda at: (
+            F.slice("words", at, shingle_size) == F.slice("context", skipped + at, shingle_size)
+        ),
     )
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     occurrences = probes.join(prefixes, "shingle").where(
@@ -124,7 +126,7 @@ def _search(
     )
     hits = (
         occurrences.join(windows.select("words", "item_id").distinct(), "words")
-        .select("doc_key", "item_id", F.explode(F.sequence(start, start + length - 1)).alias("word"))
+        .withColumn("word", F.explode(F.sequence(start, start + length - 1)))
         .groupBy("doc_key")
         .agg(
             F.sort_array(F.collect_set("word")).alias("hit_words"),
@@ -135,7 +137,7 @@ def _search(
 
 
 def _prefixes(members: DataFrame, containment: float) -> DataFrame:
-    """The rarest shingles of each distinct window, and how many of all its shingles are `needed`."""
+    """The rarest shingles of each distinct window, and how many of its shingles are `needed`."""
     member = F.struct(F.coalesce("frequency", F.lit(0)), "shingle", "place")
     rarest_first = F.sort_array(F.collect_set(member)).alias("members")
     size = F.array_size("members")

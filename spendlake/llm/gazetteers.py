@@ -34,7 +34,7 @@ DIALLING_CODES = tuple(
     for prefix in ("+", "00")
     for code in "1 7 31 32 33 34 39 41 43 44 49 52 55 61 81 86 91".split()
 )
-KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_PREFIXES = tuple("AIza AKIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split())
 
 # Network addresses that point to nobody: unspecified, loopback, link-local, and masks.
 IMPERSONAL_ADDRESSES = ("0.", "127.", "169.254.", "255.")

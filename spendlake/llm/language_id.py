@@ -89,10 +89,12 @@ def identify_languages(
 def _judge(texts: pa.Array, model: SubwordClassifier, min_confidence: float) -> pa.Array:
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     names = pa.array([*model.labels, UNDETERMINED])
-    best, score, rejected = np.full(len(texts), len(model.labels)), np.zeros(len(texts)), ~has_letter
+    best, score = np.full(len(texts), len(model.labels)), np.zeros(len(texts))
+    rejected = ~has_letter
     if model.labels:
         probabilities = model.probabilities(texts)[has_letter]
-        best[has_letter], score[has_letter] = probabilities.argmax(axis=1), probabilities.max(axis=1)
+        best[has_letter] = probabilities.argmax(axis=1)
+        score[has_letter] = probabilities.max(axis=1)
         rejected |= score < min_confidence
     columns = [names.take(best), pa.array(score), pa.array(rejected)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])

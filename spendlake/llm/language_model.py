@@ -39,6 +39,7 @@ _END = b" "
 _ENDING_BYTES = 2
 _COUNTS_PER_FLUSH = 1_000_000
 _LEVELS_PER_DOUBLING = 8
+_COUNT_COLUMNS = ["word", "count", "ending"]
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, log_classes double, "
     "rare_words array<binary>"
@@ -62,7 +63,7 @@ class Lexicon(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The table of `word` and `count`, the numbers of all and of distinct tokens, and the network."""
+    """The table of `word` and `count`, the numbers of all and of distinct tokens, and the model."""
 
     counts: DataFrame
     tokens: int
@@ -79,7 +80,8 @@ def fit_language_model(docs: DataFrame, common_words: int = COMMON_WORDS) -> Lan
     """
     texts = for_python(docs.select(whole_text(docs)))
     partial_counts = texts.mapInArrow(_count_words, "word binary, count bigint, ending int")
-    counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    counts = partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+    counts = materialize(counts)
     lexicon, tokens, distinct_tokens = _summarize(counts, common_words)
 
     learned = texts.mapInArrow(
@@ -164,14 +166,14 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if pending:
         yield from _summed(pending)
     if texts:
-        yield pa.record_batch({"word": [_END], "count": [texts], "ending": np.int32([_END_CLASS])})
+        yield pa.record_batch([[_END], [texts], np.int32([_END_CLASS])], _COUNT_COLUMNS)
 
 
 def _summed(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
     for batch in by_word.aggregate([("count", "sum")]).to_batches():
         words = batch["word"]
-        yield pa.record_batch({"word": words, "count": batch["count_sum"], "ending": _endings(words)})
+        yield pa.record_batch([words, batch["count_sum"], _endings(words)], _COUNT_COLUMNS)
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -183,7 +185,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 class _Tokens(NamedTuple):
-    """Some texts' words, their ranks among the common ones or -1, and each token's three classes."""
+    """Some texts' words, their ranks among the common ones or -1, and three classes per token."""
 
     words: pa.Array
     word_offsets: np.ndarray

@@ -9,8 +9,9 @@ close to the threshold to be trusted are counted exactly. Everything runs in the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.frames import broadcast_if_few, document_key
+from spendlake.llm.frames import document_key
 from spendlake.llm.words import WHITE_SPACE
+from spendlake.operators.joins import broadcast_if_few
 from spendlake.sources.scratch import materialize
 
 MIN_SITES = 10

@@ -5,7 +5,7 @@
    band thus share a pivot, and no pairs are ever listed.
 3. A task gets a pivot's texts and compares those that are not yet connected, exactly. It returns
    only the links that joined something.
-4. A pivot with too many texts for a task, a crowd, is cut into blocks that each hold the pivot. That
+4. A crowd, a pivot with too many texts for a task, is cut into blocks that all hold the pivot. That
    connects a group of near copies of any size in linear time. Nodes that stay outside their crowd's
    largest class are then compared with all its blocks, unless so much of their text is unique that
    they can be close to nothing. So no bucket is capped and no link is lost.
@@ -23,19 +23,14 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import binaries, lists, owners, text_slices
 from spendlake.llm.components import component_labels, relabel
-from spendlake.llm.frames import (
-    broadcast_if_few,
-    document_key,
-    for_python,
-    whole_text,
-    without_documents,
-)
+from spendlake.llm.frames import document_key, for_python, whole_text, without_documents
 from spendlake.llm.prob_minhash import (
     band_hashes,
     probability_jaccard,
     signatures,
     weighted_shingles,
 )
+from spendlake.operators.joins import broadcast_if_few
 from spendlake.sources.scratch import materialize
 
 _SLICE_BYTES = 2**18
@@ -44,6 +39,7 @@ _BANDED = (
     "bands array<bigint>"
 )
 _SKETCHED = "node bigint, text string, sketch binary"
+_SHINGLES = "node bigint, shingle bigint, weight double"
 # A pair is verified unless its estimate is so many standard errors below the threshold.
 _DOUBT = 6
 
@@ -178,10 +174,10 @@ def _link(nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFr
 
 
 def _loners(crowded: DataFrame, sketched: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The nodes that are close to no other in any crowd: similarity is at most the shared weight."""
+    """The nodes that are close to no other in a crowd: similarity is at most the shared weight."""
     texts = sketched.join(crowded, "node", "left_semi").select("node", "text")
     return (
-        texts.mapInArrow(partial(_list_shingles, rule), "node bigint, shingle bigint, weight double")
+        texts.mapInArrow(partial(_list_shingles, rule), _SHINGLES)
         .groupBy("shingle")
         .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
         .where("n = 1")

@@ -37,7 +37,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability, by a model that never saw the seventh that is `held_out`."""
+    """Each document's log10 probability, by a model that never saw the `held_out` seventh."""
     docs, held_out = tables.documents(spark, data_dir), _in_fold(2, of=7)
     model = fit_language_model(docs.where(~held_out))
     return score_texts(docs, model).select(
@@ -52,7 +52,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's certain spans, counted by kind and as a digest, and a list of all its spans."""
+    """Each document's certain spans, counted by kind and as a digest, and all its spans listed."""
 
     def count_of(kind: str) -> Column:
         of_kind = F.filter("certain", lambda span: span["kind"] == kind)

@@ -19,7 +19,7 @@ class TokenTree:
         return cls(_heap_of_sums(chars), _heap_of_sums(tokens))
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds a position, or the nearest one, and where its text starts and ends."""
+        """The leaf that holds a position, or the nearest one, and the start and end of its text."""
         position = max(0, min(position, self.chars[1] - 1))
         node, start = 1, 0
         while 2 * node < len(self.chars):
@@ -30,7 +30,7 @@ class TokenTree:
         return node - len(self.chars) // 2, start, start + self.chars[node]
 
     def overwrite(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
-        """Put new leaves in place of those from `first` to `last`. Earlier leaves keep their numbers.
+        """Put new leaves in place of those from `first` to `last`. Earlier ones keep their numbers.
 
         Only the sums above them change, unless there are more new leaves than old ones.
         """

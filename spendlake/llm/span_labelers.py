@@ -57,7 +57,7 @@ class Candidate(NamedTuple):
 
 
 class _Rule(NamedTuple):
-    """Matches of `pattern` that are `valid`. Only texts that match the cheap `hint` can have any."""
+    """Matches of `pattern` that are `valid`. Only lines that match the cheap `hint` have any."""
 
     hint: str
     pattern: str
@@ -121,6 +121,7 @@ _CERTAIN = {
 }
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_IPV4, _IPV6 = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", r"(?:[0-9a-f]{1,4}::?){3,7}[0-9a-f]{1,4}"
 _PROPOSERS = {
     "email": _Proposer(
         r"(?i)@|[\[( ]dot[\]) ]|[\[(]at[\])]",
@@ -131,7 +132,7 @@ _PROPOSERS = {
     ),
     "ip": _Proposer(
         r"[0-9]\.[0-9]|:[0-9A-Fa-f]*:",
-        r"(?i)(?<![\w.:])(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|(?:[0-9a-f]{1,4}::?){3,7}[0-9a-f]{1,4})\b",
+        rf"(?i)(?<![\w.:])(?:{_IPV4}|{_IPV6})\b",
         r"[0-9.]+|.*::.*|(?:\w+:){7}\w+",
         lambda value: _unless(":" in value or _has_octets(value)),
         lambda value: _unless(not value.startswith(IMPERSONAL_ADDRESSES)),
@@ -200,7 +201,7 @@ def certain_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
 
 def candidates(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
     """All proposals with their votes, each with the number of its text."""
-    usual_forms = {kind: regex.compile(proposer.usual_form) for kind, proposer in _PROPOSERS.items()}
+    usual_forms = {kind: regex.compile(_PROPOSERS[kind].usual_form) for kind in KINDS}
     for kind, number, text, match in _matches(texts, _PROPOSERS):
         start, end = match.span(match.re.groupindex.get("value", 0))
         value = text[start:end]

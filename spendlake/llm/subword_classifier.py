@@ -89,7 +89,8 @@ def _descend(
     steps = _STEPS * max(1, len(per_label) // _PASSAGES_PER_STEP)
     chances = 1 / per_label[truth] / len(per_label)
     for step, drawn in enumerate(random.choice(len(truth), (steps, _PASSAGES_PER_STEP), p=chances)):
-        used, column = np.unique(buckets[ranges(starts[drawn], lengths[drawn])], return_inverse=True)
+        subwords = buckets[ranges(starts[drawn], lengths[drawn])]
+        used, column = np.unique(subwords, return_inverse=True)
         cells = np.repeat(np.arange(len(drawn)), lengths[drawn]) * len(used) + column
         counts = np.bincount(cells, minlength=len(drawn) * len(used)).reshape(len(drawn), len(used))
         shares = (counts / np.maximum(lengths[drawn], 1)[:, None]).astype(np.float32)
@@ -129,7 +130,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the byte n-grams of each word, with a space on either side, and their offsets."""
+    """The buckets of the byte n-grams of each word between two spaces, and their offsets."""
     data, offsets = string_bytes(words)
     lengths = np.diff(offsets) + 2
     offsets = offsets_of(lengths)

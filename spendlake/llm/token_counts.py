@@ -22,7 +22,8 @@ from spendlake.llm.tokenizing import BOUNDARY_CHARS, SegmentEncoder, tokenizer_f
 
 SEGMENTS_PER_LEAF = 16
 
-_INDEXED = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
+_TREE = "n_tokens bigint, char_sums array<int>, token_sums array<int>"
+_INDEXED = f"doc_id bigint, text string, {_TREE}"
 _EDITED = f"{_INDEXED}, tokens_before bigint, edits_applied bigint, reencoded_chars bigint"
 
 Leaves = tuple[list[int], list[int]]
@@ -83,7 +84,8 @@ def _edit(tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     encoder = SegmentEncoder(tokenizer)
     for batch in text_slices(batches):
         texts = batch["text"].to_pylist()
-        trees = list(map(TokenTree, _int_lists(batch["char_sums"]), _int_lists(batch["token_sums"])))
+        sums = _int_lists(batch["char_sums"]), _int_lists(batch["token_sums"])
+        trees = list(map(TokenTree, *sums))
         tokens_before = [tree.tokens[1] for tree in trees]
         regions = list(map(_touched_regions, trees, batch["edits"].to_pylist()))
         rewritten = [

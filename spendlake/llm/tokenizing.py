@@ -28,7 +28,7 @@ BOUNDARY_CHARS = 2
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _CACHE_BYTES = 32 * 2**20
 # The pattern by which byte-level tokenizers split, as far as short words need it.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _SHORT_WORD = r"^[ \n][!-~\x{C0}-\x{52F}]{1,64}$"
 
 
@@ -65,7 +65,7 @@ class SegmentEncoder:
         self._opens_segment = np.arange(256) > ord(" ")
         self._opens_segment[_WIDE_SPACE_LEADS] = False
         # Added tokens are cut out first, which changes how the white space before them is split.
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._opens_segment[[added.encode()[0] for added in self._added]] = False
         self._short_words = _ShortWordEncoder(path)
         self._cache = _Cache()
@@ -103,23 +103,25 @@ class SegmentEncoder:
         return self._cache.ids.take(entries)
 
     def _encode_any(self, segments: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(s, add_special_tokens=False) for s in segments.to_pylist())
+        texts = segments.to_pylist()
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return pa.array([np.array(e.ids, TOKEN_TYPE).tobytes() for e in encodings], pa.binary())
 
 
 class _ShortWordEncoder:
-    """The file's merges, run by tiktoken, which takes a quarter of the time for many short words."""
+    """The file's merges, run by tiktoken, which needs a quarter of the time for short words."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         # Printable bytes stand for themselves, and the others take the characters from 256 on.
         alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
-        byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet)))
+        printable_first = sorted(range(256), key=lambda byte: chr(byte) not in alphabet)
+        byte_of = dict(zip(alphabet, printable_first))
         merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
         tokens = list(dict.fromkeys([*alphabet, *merged]))
         ranks = {bytes(map(byte_of.get, token)): rank for rank, token in enumerate(tokens)}
-        self._merger = Encoding(path, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._merger = Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._ids = np.array([model["vocab"][token] for token in tokens], TOKEN_TYPE)
         self._lengths = np.array(list(map(len, tokens)))
 
@@ -135,7 +137,7 @@ class _Cache:
 
     def __init__(self):
         self.segments = self.ids = pa.array([b""])
-        # The first entry is no segment. Its hash is the largest, so that every search ends somewhere.
+        # The first entry is no segment. Its hash is the largest, so every search ends somewhere.
         self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.array([0])
 
     def find(self, segments: pa.Array) -> np.ndarray:

@@ -13,9 +13,10 @@ from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
+KEYS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"c" * 70]), max_size=4).map(b"".join)
 
 
-@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"c" * 70]), max_size=4).map(b"".join)))
+@given(st.lists(KEYS))
 @settings(deadline=None)
 def test_trie_holds_each_string_with_its_smallest_identifier(keys):
     trie = PatriciaTrie()

@@ -35,7 +35,8 @@ def test_counts_are_exact_and_context_helps_on_held_out_texts(spark, data_dir):
     training = {n: text for n, text in rows if zlib.crc32(b"%d" % n) % 7 != 2}
     found = dicts(text_likelihoods(spark, data_dir))
     assert_same_rows([tuple(map(r.get, BASE)) for r in found], base_scores(rows, training.values()))
-    assert {row["train_tokens"] for row in found} == {sum(len(tokens(t)) for t in training.values())}
+    train_tokens = sum(len(tokens(text)) for text in training.values())
+    assert {row["train_tokens"] for row in found} == {train_tokens}
     assert all(row["held_out"] == (row["doc_id"] not in training) for row in found)
 
     held_out = [row for row in found if row["held_out"]]

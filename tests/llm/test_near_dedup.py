@@ -98,7 +98,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     texts += [" ".join(random_words(130, "chain")[n : n + 60]) for n in range(0, 70, 5)]
     random.Random(0).shuffle(texts)
     docs = documents(spark, enumerate(texts)).coalesce(3)
-    found = near_duplicate_classes(docs, NearDuplicateRule(bands=96, rows_per_band=2, block_texts=6))
+    crowding = NearDuplicateRule(bands=96, rows_per_band=2, block_texts=6)
+    found = near_duplicate_classes(docs, crowding)
     assert tuples(found) == brute_force(dict(enumerate(texts)))
 
 

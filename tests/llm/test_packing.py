@@ -92,7 +92,8 @@ def test_plan_for_the_corpus_is_complete_and_near_the_lower_bound(spark, data_di
 def test_odd_rows(odd_docs, ids_of):
     packed = dicts(pack_pieces(token_pieces(odd_docs)))
     found = [(*tuple(piece.values())[:4], zlib.crc32(piece["ids"])) for piece in packed]
-    assert_same_rows(found, [p for n, text, *_ in ODD_ROWS for p in expected_pieces(n, ids_of(text))])
+    expected = [piece for n, text, *_ in ODD_ROWS for piece in expected_pieces(n, ids_of(text))]
+    assert_same_rows(found, expected)
     assert sequence_count(packed, 1024) == ceil(sum(piece["length"] for piece in packed) / 1024)
 
 

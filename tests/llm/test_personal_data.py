@@ -109,7 +109,8 @@ def test_corpus_keeps_its_certain_spans_and_gains_its_secrets_and_adjoining_card
         secrets = re.finditer(r"(?i)token\W+([0-9a-f]{40})", doc["text"])
         listed += [f"secret:{match.start(1)}:{match.end(1)}" for match in secrets]
         cards = re.finditer(r"\b[0-9]{16}\b", doc["text"])
-        listed += [f"card:{match.start()}:{match.end()}" for match in cards if plainly_certain(match[0])]
+        valid = [card.span() for card in cards if plainly_certain(card[0])]
+        listed += [f"card:{start}:{end}" for start, end in valid]
         assert set(row["spans"].split(",")) - {""} == set(listed)
     assert not found
 

@@ -16,7 +16,7 @@ CLEAN = {n: prose(120, n, "aeklmn" if n % 2 else "iourst") for n in range(24)}
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("pipeline")
     mirrored = prose(50, "mirrored", "iourst")
-    rows = [(n, f"{text}\nAll rights reserved", f"lang{n % 2}", f"site{n}") for n, text in CLEAN.items()]
+    rows = [(n, f"{CLEAN[n]}\nAll rights reserved", f"lang{n % 2}", f"site{n}") for n in CLEAN]
     rows += [(100 + n, mirrored, "lang0", f"site{n}") for n in range(12)]
     rows += [
         (200, "12345 !!!", "lang0", "site0"),

@@ -21,7 +21,8 @@ def folder(data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.duplicate_owners, queries.benchmark_overlap, queries.texts_without_boilerplate]
+    "query",
+    [queries.duplicate_owners, queries.benchmark_overlap, queries.texts_without_boilerplate],
 )
 def test_query_equals_its_plain_sql(spark, folder, query):
     columns, expected = run_sql(folder, plain_sql(query.__name__))

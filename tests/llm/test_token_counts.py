@@ -91,7 +91,8 @@ def test_odd_edits(spark, ids_of):
 
 def test_odd_rows(odd_docs, ids_of):
     prefix = F.expr("array(struct(0 AS start, 0 AS end, 'So: ' AS replacement))")
-    found = tuples(apply_edits(index_tokens(odd_docs), prefix), "doc_id", "tokens_before", "n_tokens")
+    prefixed = apply_edits(index_tokens(odd_docs), prefix)
+    found = tuples(prefixed, "doc_id", "tokens_before", "n_tokens")
     texts = [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(found, [(n, len(ids_of(t)), len(ids_of(f"So: {t}"))) for n, t in texts])
 
