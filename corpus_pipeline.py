@@ -75,7 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
     docs = tables.documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
