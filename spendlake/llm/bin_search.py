@@ -1,8 +1,9 @@
 """Packing one task's items into bins: best fit first, then exchanges between underfull bins.
 
-A bin is a list of item numbers. An exchange is made only if it raises the sum of the squared fills,
-which moves free room from fuller bins to emptier ones until some have nothing left. That sum is
-bounded, so the search ends.
+A bin is a list of item numbers. An exchange is made if it raises the sum of the squared fills,
+which moves free room from fuller bins to emptier ones until some have nothing left. When none does,
+full bins trade two items for one of the same weight, which gives the search smaller items to work
+with. Neither can go on for ever.
 """
 
 from bisect import bisect_left, insort
@@ -15,6 +16,9 @@ import numpy as np
 
 Bin = list[int]
 
+# Full bins are left alone if no more than this share of all bins could be saved.
+_NEGLIGIBLE_WASTE = 0.001
+
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
     """Put each item, largest first, into the bin that it leaves with the least room."""
@@ -88,7 +92,7 @@ class _Search:
         for number in self._underfull():
             self._publish(number)
         exchanged = True
-        while exchanged:
+        while exchanged or self._free_small_items():
             exchanged = False
             for number in sorted(self._underfull(), key=lambda number: -self._gaps[number]):
                 self._versions[number] += 1
@@ -119,6 +123,29 @@ class _Search:
         self._publish(target)
         return True
 
+    def _free_small_items(self) -> bool:
+        """Swap pairs in full bins for single items of underfull ones. False if none was swapped."""
+        underfull, traded = self._underfull(), set()
+        spare_bins = sum(self._gaps[number] for number in underfull) // self._capacity
+        if spare_bins <= _NEGLIGIBLE_WASTE * len(self._bins):
+            return False
+        holders = defaultdict(list)
+        for number in underfull:
+            for item in self._bins[number]:
+                holders[self._sizes[item]].append((number, item))
+        for full in (number for number, gap in enumerate(self._gaps) if not gap):
+            for weight, pair in self._subsets(full)[1].items():
+                if holders[weight]:
+                    holder, item = holders[weight].pop()
+                    self._move(pair, full, holder)
+                    self._move((item,), holder, full)
+                    traded.add(holder)
+                    break
+        for number in traded:
+            self._versions[number] += 1
+            self._publish(number)
+        return bool(traded)
+
     def _move(self, items: tuple[int, ...], source: int, target: int) -> None:
         for item in items:
             self._bins[source].remove(item)

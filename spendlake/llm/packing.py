@@ -2,11 +2,12 @@
 
 Pieces that fill a sequence need no search and no shuffle. The others are dealt at random into
 shards of bounded size, each packed by best fit and improved by exchanges. The sequences that are
-still underfull are then dealt anew, so that the search goes on between different shards.
+still underfull are then dealt anew, for as long as that fills or empties enough of them.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -24,6 +25,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 PIECES_PER_SHARD = 20_000
 
+# Another deal is made if the last one filled or emptied at least so many sequences per piece.
+_WORTHWHILE_GAIN = 1e-4
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -65,23 +68,24 @@ def pack_pieces(
         )
     ).selectExpr("*", "item AS sequence_id", "0L AS offset", f"size = {capacity} AS is_full")
 
-    def search(rows: DataFrame, shards: int, method) -> DataFrame:
-        shard = F.pmod(F.xxhash64("sequence_id", F.lit(method.__name__)), F.lit(shards))
-        dealt = rows.withColumn("shard", shard.cast("int")).repartitionById(shards, "shard")
-        return dealt.groupBy("shard").applyInArrow(lambda part: method(part, capacity), rows.schema)
-
-    def shards_for(rows: DataFrame) -> int:
-        return max(1, ceil(rows.count() / pieces_per_shard))
-
-    short = alone.where("NOT is_full")
-    shards = shards_for(short)
-    packed = search(short, shards, _pack_afresh)
-    if shards > 1:
+    finished, unfinished = [alone.where("is_full")], alone.where("NOT is_full")
+    sequences = rows = unfinished.count()
+    worthwhile = max(1, rows * _WORTHWHILE_GAIN)
+    for deal in count():
+        shards = max(1, ceil(rows / pieces_per_shard))
+        shard = F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(shards)).cast("int")
+        dealt = unfinished.withColumn("shard", shard).repartitionById(shards, "shard")
+        packed = dealt.groupBy("shard").applyInArrow(lambda t: _search(t, capacity), alone.schema)
+        if shards == 1:
+            break
         packed = materialize(packed)
         underfull = packed.where("NOT is_full")
-        repacked = search(underfull, shards_for(underfull), _pack_further)
-        packed = packed.where("is_full").unionByName(repacked)
-    return alone.where("is_full").unionByName(packed).select("piece.*", "sequence_id", "offset")
+        rows, still_open = underfull.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        if sequences - still_open < worthwhile:
+            break
+        finished.append(packed.where("is_full"))
+        unfinished, sequences = underfull, still_open
+    return reduce(DataFrame.union, finished, packed).select("piece.*", "sequence_id", "offset")
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:
@@ -125,14 +129,7 @@ def _cut_into_pieces(
         )
 
 
-def _pack_afresh(shard: pa.Table, capacity: int) -> pa.Table:
-    order = np.argsort(shard["item"].to_numpy())
-    sizes = shard["size"].to_numpy()[order].tolist()
-    bins = improve(best_fit_decreasing(sizes, capacity), sizes, capacity)
-    return _placed(shard, order, bins, capacity)
-
-
-def _pack_further(shard: pa.Table, capacity: int) -> pa.Table:
+def _search(shard: pa.Table, capacity: int) -> pa.Table:
     """Search on from the present sequences, or from a fresh best fit if that needs fewer."""
     order = np.argsort(shard["item"].to_numpy())
     sizes = shard["size"].to_numpy()[order].tolist()
