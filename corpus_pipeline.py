@@ -6,6 +6,8 @@ others. Any column may be null, rows may repeat, texts may have any length, and
 stays empty; each stage says what it does with such rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from spendlake.llm.language_id import fit_language_identifier, identify_language
 from spendlake.llm.line_dedup import remove_boilerplate
 from spendlake.llm.near_dedup import drop_near_duplicates
 from spendlake.llm.packing import pack_pieces, token_pieces
-from spendlake.sources.scratch import materialize
+from spendlake.session import build_session
+from spendlake.sources.files import TemporaryFolder
+from spendlake.sources.scratch import application_folder, write_and_read
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,7 +80,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
-    docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, previous = tables.documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(application_folder(spark), name)
+        docs = write_and_read(stage(spark, docs, sf_dir), (folder / "rows").path)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed token pieces.")
+    parser.add_argument("data_dir", help="the folder of the tables `documents` and `benchmark`")
+    parser.add_argument("output", help="a new folder for the pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
