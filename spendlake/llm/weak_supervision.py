@@ -26,16 +26,19 @@ def estimate_accuracies(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray
 
     Takes the distinct patterns of votes with their kinds and counts, and treats labelers as
     independent given the truth (Dawid and Skene, 1979). A lone vote meets neither agreement nor
-    dissent, so only patterns with several votes say anything about accuracy.
+    dissent, so it counts with the assumed accuracy; otherwise a few conflicts would discredit a
+    labeler that mostly votes alone.
     """
-    cast = (votes != 0) * (counts * (np.count_nonzero(votes, axis=1) > 1))[:, None]
+    cast = (votes != 0) * counts[:, None]
+    is_lone = np.count_nonzero(votes, axis=1, keepdims=True) == 1
     total = np.full((len(KINDS), len(LABELERS)), float(_ASSUMED_VOTES))
     np.add.at(total, kinds, cast)
     accuracies = np.full(total.shape, ASSUMED_ACCURACY)
     for _ in range(_EM_ITERATIONS):
         personal = consensus(accuracies, kinds, votes)[:, None]
         right = np.full(total.shape, ASSUMED_ACCURACY * _ASSUMED_VOTES)
-        np.add.at(right, kinds, cast * np.where(votes > 0, personal, 1 - personal))
+        chance_right = np.where(votes > 0, personal, 1 - personal)
+        np.add.at(right, kinds, cast * np.where(is_lone, ASSUMED_ACCURACY, chance_right))
         accuracies = np.clip(right / total, 0.5, 0.99)
     return accuracies
 

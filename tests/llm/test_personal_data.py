@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendlake.llm.personal_data import find_personal_data, fit_span_model, redacted
 from spendlake.llm.queries import personal_data_spans
 from spendlake.llm.span_labelers import certain_spans
-from spendlake.llm.weak_supervision import PRIOR, estimate_accuracies
+from spendlake.llm.weak_supervision import PRIOR, consensus, estimate_accuracies
 from tests.comparing import dicts, table_rows, tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents
 
@@ -86,6 +86,12 @@ def test_reliabilities_are_recovered_from_votes_alone():
     assert estimated[0] == pytest.approx(accuracies, abs=0.02)
 
 
+def test_a_few_conflicts_do_not_silence_a_labeler_that_mostly_votes_alone():
+    kinds, votes = np.zeros(2, int), np.array([[0, 0, 0, 1, 0], [0, -1, 0, 1, 0]])
+    accuracies = estimate_accuracies(kinds, votes, np.array([97_000, 3_000]))
+    assert consensus(accuracies, kinds, votes)[0] > 0.6
+
+
 def test_personal_data_is_masked_and_lookalikes_stay(spark):
     docs = documents(spark, enumerate([*PERSONAL, *HARMLESS]))
     assert masked(docs, fit_span_model(docs)) == [*PERSONAL.values(), *HARMLESS]
