@@ -77,7 +77,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, **options) -> DataFram
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with all their columns."""
     _, hits = _search(docs, items, **options)
-    return without_documents(docs, materialize(hits.select("doc_key")))
+    return without_documents(docs, hits)
 
 
 def _search(
@@ -124,7 +124,7 @@ def _search(
     occurrences = probes.join(prefixes, "shingle").where(
         F.when(fits, F.array_size(in_place) >= F.col("needed"))
     )
-    hits = (
+    hits = materialize(
         occurrences.join(windows.select("words", "item_id").distinct(), "words")
         .withColumn("word", F.explode(F.sequence(start, start + length - 1)))
         .groupBy("doc_key")

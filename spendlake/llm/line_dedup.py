@@ -40,7 +40,8 @@ def remove_boilerplate(
     """
     sightings = materialize(line_sightings(docs, site))
     boilerplate = materialize(widespread_lines(sightings, min_sites, sketch_bits))
-    cuts = (
+    # Stored, since Spark splits a hot key in a join of tables but not in one after an aggregate.
+    cuts = materialize(
         sightings.join(broadcast_if_few(boilerplate.select("line_hash")), "line_hash", "left_semi")
         .groupBy("doc_key")
         .agg(F.collect_set("line_number").alias("line_numbers"))
