@@ -168,7 +168,13 @@ def _link(nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFr
 
     crowded = members.join(broadcast_if_few(crowds), "pivot", "left_semi")
     crowded = materialize(relabel(crowded.withColumn("label", F.col("node")), "label", labels))
-    open_nodes = materialize(crowded.join(_loners(crowded, sketched, rule), "node", "left_anti"))
+    by_crowd = crowded.groupBy("pivot").agg((F.min("label") < F.max("label")).alias("is_divided"))
+    pivots = materialize(by_crowd.where("is_divided"))
+    if pivots.isEmpty():
+        return labels
+
+    divided = crowded.join(broadcast_if_few(pivots), "pivot", "left_semi")
+    open_nodes = materialize(divided.join(_loners(divided, sketched, rule), "node", "left_anti"))
     further = _verify(_stray_tiles(open_nodes), sketched, rule)
     return labels if further.isEmpty() else component_labels(links.union(further))
 
