@@ -18,7 +18,8 @@ from spendlake.llm.frames import document_id, for_python, whole_text
 from spendlake.llm.subword_classifier import SubwordClassifier, fit_classifier
 
 UNDETERMINED = "und"
-MIN_CONFIDENCE = 0.6
+# A text stays if its language is likelier right than wrong, as it is for one that quotes another.
+MIN_CONFIDENCE = 0.5
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_PASSAGES = 6000
 MAX_LANGUAGES = 256
