@@ -25,7 +25,7 @@ _STRICT = {
 
 # Spark's parser refuses names of over 50,000 characters, numbers of over 1,000 and strings of over
 # 20 million. Strings and runs of digits of these lengths stay below all three.
-_SAFE_CHARS, _SAFE_DIGITS = 20_000, 320
+_SAFE_CHARS, _SAFE_DIGITS = 25_000, 320
 _STRING_CHAR = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 
 
@@ -82,18 +82,19 @@ def unsealed(sealed: Column, text: Column) -> Column:
 def sealed_variant(text: Column, needed: Sequence[str] = ()) -> Column:
     """A VARIANT with the text's value at `$[0]`, to be trusted if `seal_is_intact`.
 
-    A text that the parser refuses is tried again with its overlong strings and numbers shortened,
-    except the strings of `needed` fields. That changes neither its validity nor any value's type.
+    Strings and numbers for which the parser might refuse the text are shortened first, except the
+    strings of `needed` fields. That changes neither the text's validity nor any value's type.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(_shortened(sealed, needed)))
+    is_long = (F.octet_length(text) > 2 * _SAFE_CHARS) | text.rlike(rf"\d{{{_SAFE_DIGITS}}}")
+    return F.try_parse_json(F.when(is_long, _shortened(sealed, needed)).otherwise(sealed))
 
 
 def _shortened(text: Column, needed: Sequence[str]) -> Column:
     string = f'"{_STRING_CHAR}*+"'
     names = "|".join(needed) or "(?!)"
-    whole = rf'("(?:{names})"\s*+:\s*+(?:{string}|\[(?:{string}|[\s,]|null)*+))'
+    whole = rf'("(?:{names})"\s*+:\s*+(?:{string}|\[(?:{string}|[^"\]])*+))'
     long_string = f'("{_STRING_CHAR}{{0,{_SAFE_CHARS}}}+){_STRING_CHAR}*+("?)'
     return F.regexp_replace(text, rf"{whole}|{long_string}|(\d{{1,{_SAFE_DIGITS}}})\d*", "$1$2$3$4")
 
