@@ -228,7 +228,11 @@ def _all_below(count: Column) -> Column:
 
 def _verify(tiles: DataFrame, sketched: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Links `a`, `b` that connect all that is similar within each tile, beyond the known labels."""
-    filled = tiles.join(sketched, "node").groupBy("pivot", "tile")
+    # A crowd's tiles go to the tasks in turn. They are small but slow, so tasks must not be merged.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("pivot") + F.col("tile"), F.lit(tasks)).cast("int")
+    dealt = tiles.join(sketched, "node").withColumn("task", task).repartitionById(tasks, "task")
+    filled = dealt.groupBy("task", "pivot", "tile")
     return materialize(filled.applyInArrow(lambda tile: _connect(tile, rule), "a bigint, b bigint"))
 
 
