@@ -50,6 +50,7 @@ REQUESTS = _struct(
 )
 REQUESTS_WITH_TURNS = _struct(*REQUESTS, turns=LongType())
 REQUESTS_WITH_COPIES = _struct(*REQUESTS, copies=LongType())
+REQUESTS_WITH_OUTCOME = _struct(*REQUESTS, outcome=StringType())
 
 # A line that could not be loaded, unchanged, with the reasons separated by commas.
 QUARANTINE = _struct(
