@@ -60,32 +60,18 @@ def pack_pieces(
     """
     is_valid = F.col("length").between(1, capacity)
     invalid = F.raise_error(f"a piece must have 1 to {capacity} tokens")
-    alone = materialize(
+    stored = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("piece"),
             F.when(is_valid, F.col("length")).otherwise(invalid).cast("bigint").alias("size"),
             F.monotonically_increasing_id().alias("item"),
         )
-    ).selectExpr("*", "item AS sequence_id", "0L AS offset", f"size = {capacity} AS is_full")
-
-    finished, unfinished = [alone.where("is_full")], alone.where("NOT is_full")
-    sequences = rows = unfinished.count()
-    worthwhile = max(1, rows * _WORTHWHILE_GAIN)
-    for deal in count():
-        shards = max(1, ceil(rows / pieces_per_shard))
-        shard = F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(shards)).cast("int")
-        dealt = unfinished.withColumn("shard", shard).repartitionById(shards, "shard")
-        packed = dealt.groupBy("shard").applyInArrow(lambda t: _search(t, capacity), alone.schema)
-        if shards == 1:
-            break
-        packed = materialize(packed)
-        underfull = packed.where("NOT is_full")
-        rows, still_open = underfull.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
-        if sequences - still_open < worthwhile:
-            break
-        finished.append(packed.where("is_full"))
-        unfinished, sequences = underfull, still_open
-    return reduce(DataFrame.union, finished, packed).select("piece.*", "sequence_id", "offset")
+    )
+    alone = stored.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")})
+    is_short = F.col("size") < capacity
+    places = _find_places(alone.where(is_short).drop("piece"), capacity, pieces_per_shard)
+    placed = stored.where(is_short).join(places.select("item", "sequence_id", "offset"), "item")
+    return alone.where(~is_short).unionByName(placed).select("piece.*", "sequence_id", "offset")
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:
@@ -129,6 +115,29 @@ def _cut_into_pieces(
         )
 
 
+def _find_places(alone: DataFrame, capacity: int, pieces_per_shard: int) -> DataFrame:
+    """Pack items that start in a sequence each. The search sees only their sizes."""
+    finished, unfinished = [], alone.withColumn("is_full", F.lit(False))
+    columns = unfinished.schema
+    sequences = rows = unfinished.count()
+    worthwhile = max(1, rows * _WORTHWHILE_GAIN)
+    for deal in count():
+        shards = max(1, ceil(rows / pieces_per_shard))
+        shard = F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(shards)).cast("int")
+        dealt = unfinished.withColumn("shard", shard).repartitionById(shards, "shard")
+        packed = dealt.groupBy("shard").applyInArrow(lambda t: _search(t, capacity), columns)
+        if shards == 1:
+            break
+        packed = materialize(packed)
+        underfull = packed.where("NOT is_full")
+        rows, still_open = underfull.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+        if sequences - still_open < worthwhile:
+            break
+        finished.append(packed.where("is_full"))
+        unfinished, sequences = underfull, still_open
+    return reduce(DataFrame.union, finished, packed)
+
+
 def _search(shard: pa.Table, capacity: int) -> pa.Table:
     """Search on from the present sequences, or from a fresh best fit if that needs fewer."""
     order = np.argsort(shard["item"].to_numpy())
@@ -149,11 +158,13 @@ def _placed(shard: pa.Table, order: np.ndarray, bins: list[Bin], capacity: int)
     bin_offsets = offsets_of([len(items) for items in bins])
     bin_of = owners(bin_offsets)
     filled = offsets_of(shard["size"].to_numpy()[rows])
-    places = {
-        "sequence_id": shard["item"].to_numpy()[rows[bin_offsets[bin_of]]],
-        "offset": filled[:-1] - filled[bin_offsets[bin_of]],
-        "is_full": (np.diff(filled[bin_offsets]) == capacity)[bin_of],
-    }
-    as_arrived = np.argsort(rows)
-    unchanged = {name: shard[name] for name in ("piece", "size", "item")}
-    return pa.table(unchanged | {name: values[as_arrived] for name, values in places.items()})
+    items, firsts = shard["item"].to_numpy()[rows], bin_offsets[bin_of]
+    return pa.table(
+        {
+            "size": np.diff(filled),
+            "item": items,
+            "sequence_id": items[firsts],
+            "offset": filled[:-1] - filled[firsts],
+            "is_full": (np.diff(filled[bin_offsets]) == capacity)[bin_of],
+        }
+    )
