@@ -12,7 +12,7 @@ from spendlake.llm.words import WHITE_SPACE
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents
 
-VERDICT = "doc_id", "keep_id", "group_size", "kept"
+OWNERSHIP = "doc_id", "keep_id", "group_size", "kept"
 KEYS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"c" * 70]), max_size=4).map(b"".join)
 
 
@@ -31,7 +31,7 @@ def test_rank_comes_before_the_id_and_only_listed_characters_are_ignored(spark):
     texts = ["ab c", "a b c", "a\tb\nc", "abc ", "ABC"]
     docs = documents(spark, enumerate(texts))
     found = exact_duplicates(docs, ignore=WHITE_SPACE, rank=-F.length("text"))
-    assert tuples(found, *VERDICT) == [
+    assert tuples(found, *OWNERSHIP) == [
         (0, 1, 3, False),
         (1, 1, 3, True),
         (2, 1, 3, False),
@@ -45,14 +45,14 @@ def test_spilling_and_a_hot_text_change_nothing(spark):
     found = exact_duplicates(documents(spark, enumerate(texts)).repartition(3), trie_bytes=2000)
     owners = [texts.index(text) for text in texts]
     expected = [(n, owner, owners.count(owner), n == owner) for n, owner in enumerate(owners)]
-    assert tuples(found, *VERDICT) == expected
+    assert tuples(found, *OWNERSHIP) == expected
 
 
 def test_odd_rows(odd_docs):
     repeated = [(1, 1, 4, True), (1, 1, 4, False), (2, 1, 4, False), (None, 1, 4, False)]
     empty = [(3, 3, 3, True), (4, 3, 3, False), (None, 3, 3, False)]
     alone = [(doc_id, doc_id, 1, True) for doc_id in (1, None, 5, 6)]
-    assert_same_rows(tuples(exact_duplicates(odd_docs), *VERDICT), repeated + empty + alone)
+    assert_same_rows(tuples(exact_duplicates(odd_docs), *OWNERSHIP), repeated + empty + alone)
 
 
 def test_empty_table(no_docs):
