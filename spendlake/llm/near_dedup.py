@@ -55,7 +55,7 @@ class NearDuplicateRule(NamedTuple):
     threshold: float = 0.8
     bands: int = 32
     rows_per_band: int = 6
-    block_texts: int = 256
+    block_texts: int = 64
     block_bytes: int = 2**22
 
 
