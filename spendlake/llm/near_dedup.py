@@ -6,9 +6,11 @@
 3. A task gets a pivot's texts and compares those that are not yet connected, exactly. It returns
    only the links that joined something.
 4. A crowd, a pivot with too many texts for a task, is cut into blocks that all hold the pivot. That
-   connects a group of near copies of any size in linear time. Nodes that stay outside their crowd's
-   largest class are then compared with all its blocks, unless so much of their text is unique that
-   they can be close to nothing. So no bucket is capped and no link is lost.
+   connects a group of near copies of any size in linear time.
+5. The nodes of crowds that still hold several classes are filed anew under their rarest shingles,
+   which parts those that only share a template, and steps 2 to 4 are repeated on these buckets.
+6. Nodes that even then stay outside their crowd's largest class are compared with all its blocks.
+   So no bucket is capped and no link is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,10 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import binaries, lists, owners, text_slices
+from spendlake.llm.arrays import binaries, lists, text_slices
 from spendlake.llm.components import component_labels, relabel
 from spendlake.llm.frames import document_key, for_python, whole_text, without_documents
 from spendlake.llm.prob_minhash import (
@@ -30,6 +32,7 @@ from spendlake.llm.prob_minhash import (
     signatures,
     weighted_shingles,
 )
+from spendlake.llm.rare_shingles import rare_shingle_buckets
 from spendlake.operators.joins import broadcast_if_few
 from spendlake.sources.scratch import materialize
 
@@ -39,7 +42,6 @@ _BANDED = (
     "bands array<bigint>"
 )
 _SKETCHED = "node bigint, text string, sketch binary"
-_SHINGLES = "node bigint, shingle bigint, weight double"
 # A pair is verified unless its estimate is so many standard errors below the threshold.
 _DOUBT = 6
 
@@ -139,58 +141,85 @@ def _classes(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _link(nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """`node` and the `label` of its class, for the nodes that have a link."""
-    load = F.greatest(F.col("bytes") / rule.block_bytes, F.lit(1 / rule.block_texts))
-    entries = nodes.select("node", F.explode("bands").alias("bucket"), load.alias("load"))
-    buckets = materialize(
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("entries"))
-        .where("entries > 1")
-        .drop("entries")
-    )
-    members = materialize(
-        entries.join(broadcast_if_few(buckets), "bucket").select("pivot", "node", "load").distinct()
+    load = F.greatest(F.col("bytes") / rule.block_bytes, F.lit(1 / rule.block_texts)).alias("load")
+    in_bands = nodes.select(
+        "node", F.col("node").alias("label"), load, F.explode("bands").alias("bucket")
     )
+    members = _tie_to_pivots(in_bands, F.min("node"))
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.doc_key")
     fetched = texts.join(broadcast_if_few(materialize(wanted)), "doc_key").select("node", "text")
     sketched = materialize(fetched.distinct().mapInArrow(partial(_sketch, rule), _SKETCHED))
 
-    crowds = materialize(members.groupBy("pivot").agg(_blocks("blocks")).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    is_pivot = F.col("node") == F.col("pivot")
-    its_blocks = F.when(is_pivot, _all_below(blocks)).otherwise(F.array(_block_of_node(blocks)))
-    tiles = members.join(broadcast_if_few(crowds), "pivot", "left").select(
-        "pivot", "node", F.col("node").alias("label"), F.explode(its_blocks).alias("tile")
-    )
-    links = _verify(tiles, sketched, rule)
+    crowds = _crowds(members)
+    links = _verify(_pivot_tiles(members, crowds), sketched, rule)
     labels = component_labels(links)
-    if crowds.isEmpty():
+    if (divided := _divided(members, crowds, labels)) is None:
         return labels
 
-    crowded = members.join(broadcast_if_few(crowds), "pivot", "left_semi")
-    crowded = materialize(relabel(crowded.withColumn("label", F.col("node")), "label", labels))
-    by_crowd = crowded.groupBy("pivot").agg((F.min("label") < F.max("label")).alias("is_divided"))
-    pivots = materialize(by_crowd.where("is_divided"))
-    if pivots.isEmpty():
+    members = _refile(divided, sketched, rule)
+    if members.isEmpty():
+        return labels
+    crowds = _crowds(members)
+    links = links.union(_verify(_undecided(_pivot_tiles(members, crowds)), sketched, rule))
+    labels = component_labels(links)
+    if (divided := _divided(members, crowds, labels)) is None:
         return labels
 
-    divided = crowded.join(broadcast_if_few(pivots), "pivot", "left_semi")
-    open_nodes = materialize(divided.join(_loners(divided, sketched, rule), "node", "left_anti"))
-    further = _verify(_stray_tiles(open_nodes), sketched, rule)
+    further = _verify(_stray_tiles(divided), sketched, rule)
     return labels if further.isEmpty() else component_labels(links.union(further))
 
 
-def _loners(crowded: DataFrame, sketched: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The nodes that are close to no other in a crowd: similarity is at most the shared weight."""
-    texts = sketched.join(crowded, "node", "left_semi").select("node", "text")
-    return (
-        texts.mapInArrow(partial(_list_shingles, rule), _SHINGLES)
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
-        .where("n = 1")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("unshared"))
-        .where(F.col("unshared") > 1 - rule.threshold + 1e-6)
+def _tie_to_pivots(entries: DataFrame, pivot: Column) -> DataFrame:
+    """`pivot`, `node`, `label` and `load` for the entries of buckets with more than one label."""
+    buckets = materialize(
+        entries.groupBy("bucket")
+        .agg(pivot.alias("pivot"), _is_divided())
+        .where("is_divided")
+        .drop("is_divided")
     )
+    tied = entries.join(broadcast_if_few(buckets), "bucket")
+    return materialize(tied.select("pivot", "node", "label", "load").distinct())
+
+
+def _refile(members: DataFrame, sketched: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Tie nodes to new pivots: in the bucket of each rare shingle, its most typical text."""
+    nodes = materialize(members.select("node", "label", "load").distinct())
+    texts = sketched.join(broadcast_if_few(nodes), "node", "left_semi")
+    entries = rare_shingle_buckets(texts, rule.shingle_words, rule.threshold)
+    most_typical = F.max_by("node", F.struct("typicality", "node"))
+    return _tie_to_pivots(entries.join(broadcast_if_few(nodes), "node"), most_typical)
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("pivot").agg(_blocks("blocks")).where("blocks > 1"))
+
+
+def _divided(members: DataFrame, crowds: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """The members, with these labels, of the crowds that hold several classes, if there are any."""
+    if crowds.isEmpty():
+        return None
+    crowded = members.join(broadcast_if_few(crowds), "pivot", "left_semi")
+    crowded = materialize(relabel(crowded.withColumn("label", F.col("node")), "label", labels))
+    pivots = materialize(crowded.groupBy("pivot").agg(_is_divided()).where("is_divided"))
+    if pivots.isEmpty():
+        return None
+    return crowded.join(broadcast_if_few(pivots), "pivot", "left_semi")
+
+
+def _pivot_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
+    """One tile for each block of a pivot's nodes, with the pivot in all of them."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    is_pivot = F.col("node") == F.col("pivot")
+    its_blocks = F.when(is_pivot, _all_below(blocks)).otherwise(F.array(_block_of_node(blocks)))
+    placed = members.join(broadcast_if_few(crowds), "pivot", "left")
+    return placed.select("pivot", "node", "label", F.explode(its_blocks).alias("tile"))
+
+
+def _undecided(tiles: DataFrame) -> DataFrame:
+    """The tiles that hold more than one class."""
+    tile = Window.partitionBy("pivot", "tile")
+    is_divided = F.min("label").over(tile) < F.max("label").over(tile)
+    return tiles.withColumn("is_divided", is_divided).where("is_divided").drop("is_divided")
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
@@ -214,6 +243,10 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     return placed.select("pivot", "node", "label", F.explode(its_tiles).alias("tile"))
 
 
+def _is_divided() -> Column:
+    return (F.min("label") < F.max("label")).alias("is_divided")
+
+
 def _blocks(name: str) -> Column:
     return F.ceil(F.sum("load")).alias(name)
 
@@ -275,12 +308,3 @@ def _sketch(rule: NearDuplicateRule, batches: Iterable[pa.RecordBatch]) -> Itera
 def _signatures(batch: pa.RecordBatch, rule: NearDuplicateRule) -> np.ndarray:
     bags = weighted_shingles(batch["text"], rule.shingle_words)
     return signatures(bags, rule.bands * rule.rows_per_band)
-
-
-def _list_shingles(
-    rule: NearDuplicateRule, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        shingles, weights, offsets = weighted_shingles(batch["text"], rule.shingle_words)
-        node = batch["node"].take(owners(offsets))
-        yield pa.record_batch({"node": node, "shingle": shingles.view(np.int64), "weight": weights})

@@ -12,6 +12,7 @@ from spendlake.llm.components import component_labels
 from spendlake.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicate_classes
 from spendlake.llm.prob_minhash import probability_jaccard, signatures, weighted_shingles
 from spendlake.llm.queries import similarity_classes
+from spendlake.llm.rare_shingles import rare_shingle_buckets
 from tests.comparing import assert_same_rows, table_rows, tuples, values
 from tests.llm.corpora import documents, prose, random_words, table
 
@@ -103,6 +104,43 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     assert tuples(found) == brute_force(dict(enumerate(texts)))
 
 
+def pairs_filed_together(spark, texts, size):
+    nodes, buckets = table(spark, "node bigint, text string", enumerate(texts)), defaultdict(list)
+    for node, bucket in tuples(rare_shingle_buckets(nodes, size, 0.8), "node", "bucket"):
+        buckets[bucket].append(node)
+    return {pair for held in buckets.values() for pair in combinations(sorted(held), 2)}
+
+
+def test_a_template_alone_brings_no_texts_together(spark):
+    template = prose(100, seed="template")
+    texts = [f"{template} {prose(30, n // 2)} {prose(1, 1000 + n)}" for n in range(100)]
+    # Any two of these have a similarity of 0.75, though each is 86% template.
+    texts += [f"{template} {prose(16, 2000 + n)}" for n in range(100)]
+    assert pairs_filed_together(spark, texts, 5) == {(n, n + 1) for n in range(0, 100, 2)}
+
+
+def test_rare_shingles_part_no_similar_texts_whatever_their_weights(spark):
+    draw, vocabulary = random.Random(3), random_words(14, seed=3)
+    texts = [
+        " ".join(draw.choices(vocabulary, range(1, 15), k=draw.randint(0, 60))) for _ in range(120)
+    ]
+    bags, everything = [bag(text, 1) for text in texts], set(combinations(range(len(texts)), 2))
+    similar = {(a, b) for a, b in everything if similarity(bags[a], bags[b]) >= 0.8 - 1e-9}
+    assert len(similar) > 100
+    assert similar <= pairs_filed_together(spark, texts, 1) < everything
+
+
+def test_no_link_is_lost_where_no_shingle_is_rare(spark):
+    draw, vocabulary = random.Random(4), random_words(20, seed=4)
+    texts = [" ".join(draw.sample(vocabulary, 13)) for _ in range(150)]
+    bags = [bag(text, 1) for text in texts]
+    links = [(a, b) for a, b in combinations(range(150), 2) if is_similar(bags[a], bags[b])]
+    crowding = NearDuplicateRule(shingle_words=1, bands=96, rows_per_band=2, block_texts=8)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)).coalesce(3), crowding)
+    assert len(links) > 5
+    assert dict(tuples(found, "doc_id", "class_id")) == smallest_connected(range(150), links)
+
+
 def test_odd_rows(odd_docs):
     repeated = [(1, 1, 4, True), (1, 1, 4, False), (2, 1, 4, False), (None, 1, 4, False)]
     blank = [(doc_id, 3, 4, doc_id == 3) for doc_id in (3, 4, 5, None)]
