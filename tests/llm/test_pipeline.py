@@ -4,8 +4,10 @@ import pytest
 
 import corpus_pipeline
 from spendlake.llm.tables import DOCUMENTS
+from spendlake.operators import joins
 from tests.comparing import tuples
 from tests.llm.corpora import documents, prose, table
+from tests.settings import setting
 
 LEAK = prose(12, seed="leak", letters="aeklmn")
 STAGES = dict(corpus_pipeline.STAGES)
@@ -29,6 +31,18 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Joins as they run on a small corpus, and as they run when no side is small."""
+    if request.param == "broadcast":
+        yield
+        return
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.mark.usefixtures("either_join")
 def test_only_clean_documents_are_packed_and_without_their_boilerplate(spark, folder, ids_of):
     packed = tuples(corpus_pipeline.run(spark, folder), "doc_id", "length")
     staying = CLEAN | {100: prose(50, "mirrored", "iourst")}
