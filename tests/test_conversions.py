@@ -1,7 +1,10 @@
 """Importing an old store, loading the warehouse, storing messages once and erasing users."""
 
+import gzip
 from collections import defaultdict
 from datetime import datetime
+from hashlib import sha512
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +18,12 @@ from spendlake.jobs.message_store import MessageStore, Savings
 from spendlake.jobs.warehouse import DIMENSIONS, BrokenReferenceError, Warehouse
 from spendlake.plans import upkeep
 from spendlake.sources import tables
+from spendlake.sources.files import Folder
+from spendlake.sources.journal import Journal
 from tests.comparing import assert_same_rows, data_files, dicts, table_rows, tuples, values
 from tests.rows import DAY, day, frame, history, line, lines, records, requests
+from tests.settings import setting
+from tests.traffic import traffic
 
 
 def old_file(root, when, **columns):
@@ -162,3 +169,83 @@ def test_an_erasure_that_crashes_while_swapping_loses_no_other_row(spark, lake,
         erasure.erase_users(lake, users(spark, "eve"))
     erasure.erase_users(lake, users(spark, "eve"))
     assert values(lake.requests(), "user_name") == ["ada"]
+
+
+def archive_in_files(lake, when, sizes, compress=False):
+    """Give a day files of so many lines, a third of them eve's; return the others in order."""
+    folder, staying = Path(lake.path(f"raw/{when:%Y/%m/%d}")), []
+    folder.mkdir(parents=True)
+    for number, size in enumerate(sizes):
+        # The lines are made up for the test, with notes that hardly compress.
+        notes = (sha512(f"{when} {number} {n}".encode()).hexdigest() for n in range(size))
+        texts = [line(user="ada" if n % 3 else "eve", note=note) for n, note in enumerate(notes)]
+        texts[1] = f"\ufeff{texts[1]}"
+        name, content = f"log {number:02d}=%.jsonl", "\n".join(texts).encode()
+        if compress:
+            name, content = f"{name}.gz", gzip.compress(content)
+        (folder / name).write_bytes(content)
+        staying += [text for n, text in enumerate(texts) if n % 3]
+    return staying
+
+
+def archived(lake, when, decode=bytes):
+    files = sorted(Path(lake.path(f"raw/{when:%Y/%m/%d}")).glob("[!._]*"))
+    return b"".join(decode(file.read_bytes()) for file in files).decode().splitlines()
+
+
+def test_erasure_writes_kept_lines_once_and_does_not_shuffle_them(spark, lake):
+    staying = archive_in_files(lake, DAY, [500, 6000, 20, 3000])
+    splits = str(max(24, spark.sparkContext.defaultParallelism))
+    with (
+        setting(spark, "spark.sql.files.minPartitionNum", splits),
+        setting(spark, "spark.sql.files.openCostInBytes", "1"),
+        traffic(spark) as moved,
+    ):
+        erasure.erase_users(lake, users(spark, "eve"))
+    assert archived(lake, DAY) == staying
+    assert len(staying) <= moved["written_rows"] < len(staying) + 10
+    assert moved["shuffled_bytes"] < sum(map(len, staying)) / 10
+
+
+@pytest.mark.parametrize("name_bytes", [0, 100], ids=["shuffled list", "broadcast list"])
+@pytest.mark.parametrize("split_bytes", ["4k", "128m"])
+def test_erasure_keeps_each_days_order_and_compression(
+    spark, lake, monkeypatch, uncoalesced, name_bytes, split_bytes
+):
+    plain = archive_in_files(lake, day(0), [30, 300])
+    compressed = archive_in_files(lake, day(1), [30, 300], compress=True)
+    monkeypatch.setattr(erasure, "MAX_BROADCAST_NAME_BYTES", name_bytes)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
+        setting(spark, "spark.sql.files.maxRecordsPerFile", "10"),
+    ):
+        erasure.erase_users(lake, users(spark, "eve"))
+    assert archived(lake, day(0)) == plain
+    assert archived(lake, day(1), gzip.decompress) == compressed
+
+
+@pytest.mark.parametrize("moves", [0, 2])
+def test_an_erasure_that_crashes_between_files_loses_no_other_line(spark, lake, monkeypatch, moves):
+    staying = archive_in_files(lake, DAY, [5, 9, 7])
+    move_to, numbers = Folder.move_to, count()
+
+    def move_some_and_crash(source, target):
+        if "/raw/2025/" in target.path and next(numbers) == moves:
+            raise ConnectionError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_to", move_some_and_crash)
+        erasure.erase_users(lake, users(spark, "eve"))
+    erasure.erase_users(lake, users(spark, "eve"))
+    assert archived(lake, DAY) == staying
+
+
+def test_an_unfinished_erasure_is_completed_from_a_table_of_kept_lines(spark, lake):
+    staying, kept = archive_in_files(lake, DAY, [5, 9]), lake.path("erasures/raw/kept/rows")
+    lake.raw.read().where("NOT contains(line_text, 'eve')").write.parquet(kept)
+    Journal(lake.root / "erasures/raw").update({"pending": {"rows": kept, "days": [str(DAY)]}})
+    lake.raw.empty_days([DAY])
+    erasure.erase_users(lake, users(spark, "eve"))
+    assert archived(lake, DAY) == staying

@@ -1,5 +1,6 @@
 """The stores keep what they are given, replace only what they are told to, and survive failures."""
 
+import gzip
 import zlib
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,10 +15,12 @@ from spendlake.plans.loads import raw_day_archive
 from spendlake.sources import scratch
 from spendlake.sources.files import Folder
 from spendlake.sources.journal import Journal
+from spendlake.sources.lake import Lake
 from spendlake.sources.versioned_table import MAX_VERSIONS, VersionedTable
 from tests.comparing import data_files, table_rows, tuples, values
 from tests.rows import DAY, day, frame, lines, requests
 from tests.settings import setting
+from tests.traffic import traffic
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -63,6 +66,18 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_small_day_by_one(spark, lak
     assert hot > 2 and small == 1
 
 
+def test_many_rows_that_lie_by_day_replace_their_days_without_a_shuffle(spark, lake):
+    rows = spark.range(600_000, numPartitions=4).select(
+        F.col("id").cast("string").alias("request_id"),
+        F.date_add(F.lit(DAY), (F.col("id") / 200_000).cast("int")).alias("log_date"),
+    )
+    with traffic(spark) as moved:
+        lake.clean.replace_days(rows)
+    sizes = lake.clean.read().groupBy("log_date").count()
+    assert tuples(sizes) == [(day(offset), 200_000) for offset in range(3)]
+    assert moved["written_rows"] == 600_000 and moved["shuffled_bytes"] < 10_000
+
+
 def test_a_failed_write_leaves_old_days_readable_and_new_ones_unseen(spark, lake):
     lake.clean.replace_days(logged(spark, 0, request_id="old"))
     with pytest.raises(SPARK_ERRORS):
@@ -116,6 +131,22 @@ def test_archive_keeps_lines_unchanged_and_in_order_over_several_files(spark, la
     assert tuples(lake.raw.read(), "log_date", "line_text") == sorted((DAY, text) for text in texts)
 
 
+def test_a_compressing_archive_holds_the_same_lines(spark, tmp_path):
+    lake, texts = Lake(spark, str(tmp_path), compress_raw=True), ["\ufeffb", "", "a\u2028", "c"]
+    lake.raw.replace_days(lines(spark, {DAY: texts}).repartition(3))
+    files = sorted(Path(lake.path("raw/2025/03/10")).glob("part-*"))
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in files)
+    assert content == "\n".join([*texts, ""]).encode()
+    assert values(Lake(spark, str(tmp_path)).raw.read(), "line_text") == sorted(texts)
+
+
+def test_a_missing_draft_empties_no_day(spark, lake):
+    lake.raw.replace_days(lines(spark, {DAY: ["a"]}))
+    with pytest.raises(FileNotFoundError):
+        lake.raw.publish_draft(lake.root / "gone", [DAY])
+    assert values(lake.raw.read(), "line_text") == ["a"]
+
+
 def test_archive_replaces_single_days_and_leaves_no_table_behind(spark, lake):
     lake.raw.replace_days(lines(spark, {day(0): ["a", "b"], day(1): ["c"], day(2): ["d"]}))
     lake.raw.replace_days(lines(spark, {day(0): ["e"]}))
