@@ -5,14 +5,19 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlake.jobs import ingest, merge, rollups, tiering
 from spendlake.jobs.sql import run_sql
+from spendlake.operators import joins
 from spendlake.operators.duplicates import drop_daily_copies
 from spendlake.plans.upkeep import dedupe_requests
+from spendlake.sources import day_table
 from spendlake.sources.month_table import IncompleteCopyError, MonthTable
 from tests.comparing import data_files, dicts, physical_plan, table_rows, tuples, values
 from tests.rows import DAY, day, line, lines, requests
+from tests.settings import setting
+from tests.traffic import traffic
 
 
 def test_one_whole_copy_per_day_and_id_survives(spark, any_dir):
@@ -98,6 +103,39 @@ def test_a_later_merge_shuffles_only_the_ids_that_it_brings(spark, lake, monkeyp
     assert (above_join.count("FileScan"), below_join.count("Exchange hash")) == (1, 0)
 
 
+def test_a_merge_of_too_many_ids_to_broadcast_does_not_shuffle_the_store(spark, lake, monkeypatch):
+    # The long session ids are made up for the test, so that whole rows outweigh hashes of ids.
+    session = F.concat(*(F.sha2(F.concat("id", F.lit(part)), 512) for part in "abcd"))
+    stored = spark.range(20_000).crossJoin(requests(spark, {}))
+    ids = {"request_id": F.col("id").cast("string"), "session_id": session}
+    with traffic(spark) as whole_store:
+        lake.clean.append(stored.withColumns(ids))
+    fetched = lines(spark, {day(1): [line(request_id=str(n)) for n in range(19_950, 20_050)]})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(day_table, "_SMALL_WRITE_ROWS", 10)
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), traffic(spark) as moved:
+        changes = merge.upsert(lake, fetched)
+    assert Counter(values(changes, "outcome")) == {"inserted": 50, "updated": 50}
+    assert Counter(values(lake.requests(), "log_date")) == {DAY: 19_950, day(1): 100}
+    assert moved["shuffled_bytes"] < whole_store["shuffled_bytes"] / 5
+
+
+@pytest.mark.parametrize("words", [1, 500_000], ids=["crowded filter", "sparse filter"])
+def test_a_merge_is_exact_however_many_lone_rows_pass_its_filter(spark, lake, monkeypatch, words):
+    ids = [*map(str, [*range(60), *range(10)]), "", "", None, None]
+    lake.clean.append(requests(spark, *({"request_id": name} for name in ids)))
+    fetched = [line(request_id=str(n)) for n in [*range(50, 100), *range(90, 100)]]
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+
+    changes = merge.upsert(lake, lines(spark, {day(1): fetched}))
+    outcomes = [(str(n), "updated" if n < 60 else "inserted") for n in range(50, 100)]
+    assert tuples(changes) == outcomes
+    expected = sorted((str(n), day(n // 50)) for n in range(100))
+    assert tuples(lake.requests(), "request_id", "log_date") == expected
+    assert merge.rows_without_id(lake, merge.STORED).read().count() == 4
+
+
 def test_a_merge_that_crashes_while_swapping_a_day_loses_no_row(spark, lake, monkeypatch):
     lake.clean.append(requests(spark, {"request_id": "only copy"}))
     replace_requests = lake.replace_requests
